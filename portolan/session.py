@@ -3,18 +3,56 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Pandas UDFs and grouped maps refer to functions of this package, so the
+    package is zipped and handed to ``addPyFile``, which copies it to every
+    executor, as ``--py-files`` would.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    try:
+        import importlib.util
+
+        spec = importlib.util.find_spec("portolan")
+        if spec is not None and spec.origin and "site-packages" in spec.origin:
+            _SHIPPED.add(app)
+            return
+    except ImportError:
+        pass
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="portolan-pyfiles-")
+    archive = os.path.join(out_dir, "portolan.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session clock to UTC.
+    """Pin the session clock to UTC and ship this package to the workers.
 
     Log times are UTC instants and calendar dates (approval year, usage day,
     week start) must be UTC dates, so every job runs with a UTC session zone.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
