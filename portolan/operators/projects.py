@@ -92,9 +92,13 @@ def latest_records(bronze: DataFrame) -> DataFrame:
     )
 
 
-def type_records(records: DataFrame) -> DataFrame:
-    """Bronze text fields renamed and typed as silver columns (no dedup)."""
+def type_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Bronze text fields renamed and typed as silver columns (no dedup).
+
+    ``keep`` names extra bronze columns to carry along (e.g. merge keys).
+    """
     return records.select(
+        *keep,
         "project_id",
         "project_name",
         F.col("countryshortname").alias("country"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portolan.operators import audit
+from portolan.operators import approx, audit
 from portolan.sources.tables import read_input
 
 
@@ -64,3 +64,13 @@ def token_usage_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return audit.user_activity_summary(read_input(spark, root, "access_audit"), read_input(spark, root, "query_history"))
+
+
+def approx_distinct_users_by_service_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per audited service and day (HyperLogLog++)."""
+    return approx.approx_distinct_users_by_service_day(read_input(spark, root, "access_audit"))
+
+
+def approx_query_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 statement duration per user."""
+    return approx.approx_query_duration_quantiles(read_input(spark, root, "query_history"))
