@@ -244,18 +244,24 @@ def classification_report(df: DataFrame, label: str = "label", prediction: str =
         p1.alias("p1"), r1.alias("r1"), f1.alias("f1"), s1.alias("s1"),
         _safe_div(tp + tn, n).alias("acc"), n.alias("n"),
     )
+    def row(name, precision, recall, f1, support):
+        return F.struct(
+            F.lit(name).alias("name"), precision.cast("double").alias("precision"),
+            recall.cast("double").alias("recall"), f1.cast("double").alias("f1"),
+            support.cast("long").alias("support"),
+        )
+
+    none = F.lit(None).cast("double")
+    p0, r0, f0, s0 = F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")
+    p1, r1, f1, s1 = F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")
+    total = F.col("n")
     rows = F.array(
-        F.struct(F.lit(names[0]).alias("name"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit(names[1]), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), F.col("acc"), F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"),
-                 _safe_div(F.col("p0") * F.col("s0") + F.col("p1") * F.col("s1"), F.col("n")),
-                 _safe_div(F.col("r0") * F.col("s0") + F.col("r1") * F.col("s1"), F.col("n")),
-                 _safe_div(F.col("f0") * F.col("s0") + F.col("f1") * F.col("s1"), F.col("n")),
-                 F.col("n")),
+        row(names[0], p0, r0, f0, s0),
+        row(names[1], p1, r1, f1, s1),
+        row("accuracy", none, none, F.col("acc"), total),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
+        row("weighted avg", _safe_div(p0 * s0 + p1 * s1, total), _safe_div(r0 * s0 + r1 * s1, total),
+            _safe_div(f0 * s0 + f1 * s1, total), total),
     )
     return stats.select(F.inline(rows)).select(
         "name", F.col("precision").cast("double"), F.col("recall").cast("double"),

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from portolan.operators import ml
 from portolan.operators.projects import CATEGORY_COLUMNS, UNKNOWN
 from portolan.plans import project_jobs
-from portolan.session import state_path
+from portolan.session import materialize, state_path
 from portolan.sources.tables import path_exists
 
 # Hypothetical projects used to sanity-check the honest model's opinions:
@@ -41,6 +41,11 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
+# Saved models already loaded in this process, by path (a path names one
+# immutable model: it is keyed by the training rows and parameters).
+_LOADED: dict[str, PipelineModel] = {}
+
+
 class ModelRun:
     """One trained feature set: model, split and held-out metrics."""
 
@@ -50,26 +55,33 @@ class ModelRun:
         self.feature_set = feature_set
         self.features = ml.FEATURE_SETS[feature_set]
         self.params = {**ml.FOREST_DEFAULTS, **params}
-        self.table = project_jobs.features(spark, root)
-        self.split = ml.stratified_split(self.table)
+        self.table = materialize(project_jobs.features(spark, root))
+        self.split = materialize(ml.stratified_split(self.table))
         self.key = ml.fingerprint(self.table, feature_set, json.dumps(self.params, sort_keys=True))
         self.model_path = state_path(spark, "models", self.key)
         self._model: PipelineModel | None = None
+        self._scored: DataFrame | None = None
 
     @property
     def model(self) -> PipelineModel:
         if self._model is None:
-            if path_exists(self.spark, f"{self.model_path}/metadata"):
+            cached = _LOADED.get(self.model_path)
+            if cached is not None:
+                self._model = cached
+            elif path_exists(self.spark, f"{self.model_path}/metadata"):
                 self._model = PipelineModel.load(self.model_path)
             else:
                 train = self.split.where(~F.col("is_test"))
                 model = ml.train_forest(train, self.features, **self.params)
                 model.write().overwrite().save(self.model_path)
                 self._model = model
+            _LOADED[self.model_path] = self._model
         return self._model
 
     def scored_test(self) -> DataFrame:
-        return ml.score(self.model, self.split.where(F.col("is_test")))
+        if self._scored is None:
+            self._scored = materialize(ml.score(self.model, self.split.where(F.col("is_test"))))
+        return self._scored
 
     def metrics(self) -> DataFrame:
         """n_train, n_test, roc_auc and f1 of class 1 on the hold-out (3 dp)."""
@@ -119,22 +131,27 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 def train_outcome_model(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Train (or reuse) the honest forest, evaluate on the hold-out, record the run."""
     run = ModelRun(spark, root, "honest", **_forest_params(params))
-    metrics = run.metrics()
+    metrics = materialize(run.metrics())
     row = metrics.first()
     run.record("honest", row)
     return metrics.select(F.lit("honest").alias("run_name"), "*")
 
 
-def leakage_ablation(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
-    """Leaky eight-feature and honest four-feature forests on one split; flags AUC > 0.95."""
-    parts = []
+def _ablation(spark: SparkSession, root: str, params: dict | None = None) -> tuple[DataFrame, list[str]]:
+    parts, keys = [], []
     for name in ("leaky", "honest"):
         run = ModelRun(spark, root, name, **_forest_params(params))
-        metrics = run.metrics()
+        metrics = materialize(run.metrics())
         run.record(name, metrics.first())
+        keys.append(run.key)
         parts.append(metrics.select(F.lit(name).alias("feature_set"), "*"))
     out = parts[0].unionByName(parts[1])
-    return out.withColumn("flagged", F.col("roc_auc") > ml.MAX_PLAUSIBLE_AUC)
+    return out.withColumn("flagged", F.col("roc_auc") > ml.MAX_PLAUSIBLE_AUC), keys
+
+
+def leakage_ablation(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
+    """Leaky eight-feature and honest four-feature forests on one split; flags AUC > 0.95."""
+    return _ablation(spark, root, params)[0]
 
 
 def compare_runs_table(runs: DataFrame, max_auc: float = ml.MAX_PLAUSIBLE_AUC) -> DataFrame:
@@ -157,8 +174,7 @@ def compare_runs_table(runs: DataFrame, max_auc: float = ml.MAX_PLAUSIBLE_AUC) -
 
 def compare_runs(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Compare the runs the leakage ablation recorded and pick the champion."""
-    leakage_ablation(spark, root, params)
-    keys = [ModelRun(spark, root, name, **_forest_params(params)).key for name in ("leaky", "honest")]
+    _, keys = _ablation(spark, root, params)
     return compare_runs_table(read_runs(spark, root, keys))
 
 

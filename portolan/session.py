@@ -69,10 +69,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="portolan-state-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Cut a reused intermediate's lineage with a reliable checkpoint.
+
+    The rows go to the shared checkpoint folder, so later branches read them
+    instead of recomputing the plan, and a lost executor does not force a
+    recomputation from the raw inputs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def state_path(spark: SparkSession, job: str, *identity: str) -> str:
     """Stable per-job folder under the checkpoint root, keyed by the job's inputs.
 
