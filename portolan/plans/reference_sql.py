@@ -33,10 +33,12 @@ def query(name: str) -> str:
     if not uses:
         return text
     ctes = ",\n".join(_read(f"_{u}.sql").strip() for u in uses)
-    rest = "\n".join(body).strip()
+    comments = [line for line in body if line.startswith("--")]
+    rest = "\n".join(line for line in body if not line.startswith("--")).strip()
+    head = "\n".join(comments + [""]) if comments else ""
     if rest.upper().startswith("WITH "):
-        return f"WITH {ctes},\n{rest[5:]}"
-    return f"WITH {ctes}\n{rest}"
+        return f"{head}WITH {ctes},\n{rest[5:]}"
+    return f"{head}WITH {ctes}\n{rest}"
 
 
 def names() -> list[str]:

@@ -19,10 +19,18 @@ def job(name: str):
     raise LookupError(name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql.names())
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = job(name)(spark, sf001)
-    cols, expected = duckdb_rows(sf001, reference_sql.query(name))
+def test_job_matches_reference_sql(spark, name, folder):
+    import os
+
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    df = job(name)(spark, root)
+    cols, expected = duckdb_rows(root, reference_sql.query(name))
     assert df.columns == cols
     actual = df.collect()
     assert same_rows(actual, expected), (normalize(actual)[:5], normalize(expected)[:5])
