@@ -111,26 +111,67 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     )
 
 
+# Offsets per range when finding runs of dead offsets (a range is one window
+# partition; the ranges themselves are ordered on a table of four rows each).
+OFFSET_RANGE = 200 * 4096
+
+
+def _third_dead(df: DataFrame) -> DataFrame:
+    """Adds ``third_dead``: this offset and the two logged offsets before it are dead.
+
+    Offsets are ordered inside ranges of ``OFFSET_RANGE`` (one window partition
+    each, so the sort is spread over many tasks). Only the first two rows of a
+    range need rows of earlier ranges; those are fixed on a small table of the
+    first two and last two rows of every range, ordered per endpoint.
+    """
+    dead = ~F.col("succeeded")
+    ranged = df.withColumn("_range", F.floor(F.col("page_offset") / F.lit(OFFSET_RANGE)))
+    w = Window.partitionBy("endpoint", "_range").orderBy("page_offset")
+    w_desc = Window.partitionBy("endpoint", "_range").orderBy(F.col("page_offset").desc())
+    local = ranged.select(
+        "*",
+        F.lag(dead, 1).over(w).alias("_dead1"),
+        F.lag(dead, 2).over(w).alias("_dead2"),
+        F.row_number().over(w).alias("_head"),
+        F.row_number().over(w_desc).alias("_tail"),
+    )
+    ends = local.where((F.col("_head") <= 2) | (F.col("_tail") <= 2)).select("endpoint", "page_offset", "succeeded")
+    w_ends = Window.partitionBy("endpoint").orderBy("page_offset")
+    fixed = ends.select(
+        "endpoint",
+        "page_offset",
+        F.lag(dead, 1).over(w_ends).alias("_fix1"),
+        F.lag(dead, 2).over(w_ends).alias("_fix2"),
+    )
+    joined = local.join(fixed, ["endpoint", "page_offset"], "left")
+    head = F.col("_head") <= 2
+    dead1 = F.coalesce(F.when(head, F.col("_fix1")).otherwise(F.col("_dead1")), F.lit(False))
+    dead2 = F.coalesce(F.when(head, F.col("_fix2")).otherwise(F.col("_dead2")), F.lit(False))
+    return joined.withColumn("third_dead", dead & dead1 & dead2).drop(
+        "_range", "_dead1", "_dead2", "_head", "_tail", "_fix1", "_fix2"
+    )
+
+
 def scan_status(attempts: DataFrame, summaries: DataFrame, max_offset: int | None = None) -> DataFrame:
     """Adds ``kept`` under the paged-scan rule (per endpoint).
 
-    The consecutive-dead test runs on one row per logged offset (about one row
-    per 200 records, no bodies), ordered within each endpoint.
+    Runs on one row per logged offset (one row per 200 records, no bodies).
+    The stop offset is a per-endpoint minimum, joined back as one row per
+    endpoint.
     """
-    df = attempts.join(summaries, ["endpoint", "page_offset"], "left")
-    w = Window.partitionBy("endpoint").orderBy("page_offset")
-    dead = ~F.col("succeeded")
+    df = _third_dead(attempts.join(summaries, ["endpoint", "page_offset"], "left"))
     stop = (
-        (dead & F.coalesce(F.lag(dead, 1).over(w), F.lit(False)) & F.coalesce(F.lag(dead, 2).over(w), F.lit(False)))
+        F.col("third_dead")
         | (F.col("succeeded") & (F.col("records") == 0))
         | (F.col("succeeded") & F.col("total").isNotNull() & (F.col("page_offset") >= F.col("total")))
     )
     if max_offset is not None:
         stop = stop | (F.col("page_offset") > F.lit(max_offset))
-    stop_at = F.min(F.when(stop, F.col("page_offset"))).over(Window.partitionBy("endpoint"))
-    return df.withColumn(
-        "kept",
-        F.col("succeeded") & (stop_at.isNull() | (F.col("page_offset") < stop_at)),
+    stops = df.groupBy("endpoint").agg(F.min(F.when(stop, F.col("page_offset"))).alias("_stop_at"))
+    return (
+        df.join(F.broadcast(stops), "endpoint", "left")
+        .withColumn("kept", F.col("succeeded") & (F.col("_stop_at").isNull() | (F.col("page_offset") < F.col("_stop_at"))))
+        .drop("_stop_at", "third_dead")
     )
 
 

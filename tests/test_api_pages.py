@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from portolan.operators import projects
 from portolan.sources import api_pages
 
@@ -75,3 +77,27 @@ def test_silver_latest_fetch_wins(spark):
     assert len(silver) == 1 and silver[0]["status"] == "Closed" and silver[0]["commitment_usd"] == 2000.0
     issues = projects.silver_parse_issues(bronze).collect()
     assert [(r["field"], r["raw_value"]) for r in issues] == [("closingdate", "2/30/2019 12:00:00 AM")]
+
+
+@pytest.mark.parametrize("seed", [3, 7, 22])
+def test_dead_runs_across_offset_ranges(spark, monkeypatch, seed):
+    import random
+
+    # Ranges of three offsets, so dead runs cross range edges (seed 7: two ranges,
+    # 22: three, 3: no stop); some offsets are never logged.
+    monkeypatch.setattr(api_pages, "OFFSET_RANGE", 600)
+    rnd = random.Random(seed)
+    offsets = sorted(rnd.sample(range(0, 200 * 120, 200), 80))
+    rows = []
+    for i, off in enumerate(offsets):
+        ok = rnd.random() < 0.7
+        rows.append((i, "projects", off, 1, t(i % 60), 200 if ok else 503, None if ok else "HTTP 503",
+                     page(off, [f"P{off}"], total=10 ** 6) if ok else None))
+    got = {r["page_offset"]: r["kept"] for r in api_pages.page_fetch_status(log(spark, rows)).collect()}
+    # Brute force: walk the logged offsets in order and stop at the third dead one in a row.
+    expected, run, stopped = {}, 0, False
+    for _, _, off, _, _, status, _, _ in rows:
+        run = run + 1 if status != 200 else 0
+        stopped = stopped or run >= 3
+        expected[off] = status == 200 and not stopped
+    assert got == expected
