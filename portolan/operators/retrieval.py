@@ -124,6 +124,11 @@ def _blocks(n_rows: int, per_block: int) -> int:
     return max(1, math.ceil(n_rows / per_block))
 
 
+def block_count(n_questions: int, per_block: int = 512) -> int:
+    """Question blocks for a question table whose size the caller already knows."""
+    return _blocks(n_questions, per_block)
+
+
 def _grid(questions: DataFrame, chunks: DataFrame, q_block: int, c_block: int,
           q_blocks: int | None, c_blocks: int | None):
     """Replicate questions across chunk blocks and chunks across question blocks."""
@@ -152,18 +157,25 @@ def _merge(hits: DataFrame) -> DataFrame:
 
 
 def cosine_topk(questions: DataFrame, chunks: DataFrame, q_block: int = 512, c_block: int = 8192,
-                q_blocks: int | None = None, c_blocks: int | None = None) -> DataFrame:
+                q_blocks: int | None = None, c_blocks: int | None = None, scope: str | None = None) -> DataFrame:
     """Exact cosine top-k chunks per question.
 
     ``questions`` has (question_id, k, embedding), ``chunks`` has (chunk_id,
     project_id, embedding). Scores are double-precision cosine; a question
     gets its k best, ties by chunk id, fewer when fewer candidates; zero
     vectors and vectors of another length never match.
+
+    With ``scope`` (a column of both inputs), a question is scored only
+    against chunks of the same scope value: the scope is part of the block
+    key, so out-of-scope pairs are never formed. Block counts come from the
+    whole tables, so a scope holding most of the chunks is still cut into
+    bounded cells.
     """
     q, c = _grid(questions, chunks, q_block, c_block, q_blocks, c_blocks)
+    keys = ["qb", "cb"] if scope is None else [scope, "qb", "cb"]
     hits = (
-        q.groupBy("qb", "cb")
-        .cogroup(c.groupBy("qb", "cb"))
+        q.groupBy(*keys)
+        .cogroup(c.groupBy(*keys))
         .applyInPandas(lambda a, b: _score_cell(a, b), HITS_SCHEMA)
     )
     return _merge(hits)

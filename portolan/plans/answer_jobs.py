@@ -6,13 +6,14 @@ pass hosted-model clients with the same call signature to use real models.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.backends.models import ExtractiveAnswerer, HashingEmbedder, OverlapJudge
 from portolan.functions.text import normalize_question
-from portolan.operators import answers, documents, portfolio, retrieval
+from portolan.operators import answers, documents, portfolio, projects, retrieval
 from portolan.plans import document_jobs, project_jobs
+from portolan.session import materialize
 from portolan.sources.tables import read_input
 
 CURRENT_MODEL = "embed-large-v1"
@@ -129,8 +130,9 @@ MAX_SECTORS = 1000
 def hybrid_sector_report(spark: SparkSession, root: str, generator=None) -> DataFrame:
     """Per sector: completion statistics, weakest region, and an answer drawn from
     the reports of that sector's projects to the earliest logged question about it."""
-    feats = project_jobs.features(spark, root)
-    silver = project_jobs.silver(spark, root)
+    # Silver feeds the features, the sector list and the chunk links: built once.
+    silver = materialize(project_jobs.silver(spark, root))
+    feats = projects.build_features(silver)
     stats = feats.groupBy("primary_sector").agg(F.count("*").alias("n_projects"), F.sum("label").alias("closed"))
     weakest = portfolio.lowest_region_by_sector(feats).select(
         "primary_sector", F.col("region").alias("weakest_region"),
@@ -159,18 +161,20 @@ def hybrid_sector_report(spark: SparkSession, root: str, generator=None) -> Data
     )
     chunks = read_input(spark, root, "chunk_embeddings")
     linked = documents.link_chunks_to_projects(chunks, silver)
-    scoped_chunks = chunks.join(linked.select("chunk_id", F.col("primary_sector").alias("_sector")), "chunk_id")
-    # One retrieval per (sector, question): the question id is made unique per sector.
+    scoped_chunks = retrieval.candidate_chunks(chunks).join(
+        linked.where(F.col("primary_sector").isNotNull()).select("chunk_id", "primary_sector"), "chunk_id"
+    )
+    # One retrieval per (sector, question), over that sector's chunks only. The
+    # matched table has one row per sector (bounded above), so numbering it is cheap.
     per_sector_q = matched.join(eligible, "question_id").withColumn(
-        "_qid", F.xxhash64("primary_sector", "question_id")
+        "_qid", F.row_number().over(Window.orderBy("primary_sector")).cast("long")
     )
     hits = retrieval.cosine_topk(
-        per_sector_q.select(F.col("_qid").alias("question_id"), "k", "embedding"),
-        retrieval.candidate_chunks(scoped_chunks.select("chunk_id", "project_id", "embedding")),
+        per_sector_q.select(F.col("_qid").alias("question_id"), "k", "embedding", "primary_sector"),
+        scoped_chunks.select("chunk_id", "project_id", "embedding", "primary_sector"),
+        scope="primary_sector",
+        q_blocks=retrieval.block_count(len(names)),
     )
-    hits = hits.join(per_sector_q.select(F.col("_qid").alias("question_id"), "primary_sector"), "question_id").join(
-        linked.select("chunk_id", F.col("primary_sector").alias("_sector")), "chunk_id"
-    ).where(F.col("_sector") == F.col("primary_sector")).drop("_sector", "primary_sector")
     contexts = retrieval.assemble_context(hits, chunks)
     qtext = per_sector_q.join(texts.select("question_id", "question"), "question_id").select(
         F.col("_qid").alias("question_id"), "question"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portolan.operators import documents, projects, retrieval
 from portolan.plans import project_jobs
 from portolan.sources import api_pages as pages
+from portolan.session import materialize
 from portolan.sources.tables import read_input
 
 SCOPED_SECTOR = "Social Protection"
@@ -111,7 +112,8 @@ def approx_topk_chunks(spark: SparkSession, root: str) -> DataFrame:
 def sector_scoped_topk(spark: SparkSession, root: str, sector: str = SCOPED_SECTOR) -> DataFrame:
     """Top-k restricted to chunks of one sector's projects."""
     emb = read_input(spark, root, "chunk_embeddings")
-    linked = documents.link_chunks_to_projects(emb, project_jobs.silver(spark, root))
+    # Block sizing counts the scoped chunks before the search reads them: silver is built once.
+    linked = documents.link_chunks_to_projects(emb, materialize(project_jobs.silver(spark, root)))
     in_sector = linked.where(F.col("primary_sector") == F.lit(sector)).select("chunk_id")
     scoped = retrieval.candidate_chunks(emb).join(in_sector, "chunk_id", "left_semi")
     return retrieval.cosine_topk(retrieval.eligible_questions(read_input(spark, root, "questions")), scoped)

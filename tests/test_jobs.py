@@ -77,3 +77,17 @@ def test_model_laws(spark, sf001):
     assert scores.where((F.col("p_closed") < 0) | (F.col("p_closed") > 1)).count() == 0
     importance = model_jobs.feature_importance(spark, sf001, params=params).collect()
     assert len(importance) <= 15 and sum(r["importance"] for r in importance) <= 1 + 1e-9
+
+
+def test_hybrid_report_cites_only_its_sector(spark, sf001):
+    report = answer_jobs.hybrid_sector_report(spark, sf001).collect()
+    feats = project_jobs.build_project_features(spark, sf001)
+    per_sector = {r["primary_sector"]: r["n"] for r in feats.groupBy("primary_sector").agg(F.count("*").alias("n")).collect()}
+    assert {r["primary_sector"]: r["n_projects"] for r in report} == per_sector
+    sector_of = {r["project_id"]: r["primary_sector"]
+                 for r in project_jobs.build_silver_projects(spark, sf001).select("project_id", "primary_sector").collect()}
+    answered = [r for r in report if r["sources"]]
+    assert answered
+    for r in answered:
+        assert r["question_id"] is not None
+        assert all(sector_of.get(p) == r["primary_sector"] for p in r["sources"])

@@ -45,3 +45,24 @@ def test_topk_matches_brute_force(spark):
     approx = retrieval.approx_cosine_topk(qdf, cdf).collect()
     top1 = {h["question_id"]: h["chunk_id"] for h in approx if h["rank"] == 1}
     assert top1[1] == "c003" and top1[3] == expected[3][0]
+
+
+def test_scoped_topk_matches_brute_force_per_scope(spark):
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(30, 8)).astype(np.float32)
+    # Scope "a" holds most chunks (a hot scope); "c" has a question but no chunks.
+    scopes = ["a"] * 20 + ["b"] * 10
+    chunks = [(f"c{i:03d}", "P", base[i].tolist(), scopes[i]) for i in range(30)]
+    questions = [(1, 4, base[2].tolist(), "a"), (2, 4, base[2].tolist(), "b"), (3, 15, base[25].tolist(), "b"),
+                 (4, 3, base[0].tolist(), "c")]
+    qdf = spark.createDataFrame(questions, "question_id long, k int, embedding array<float>, scope string")
+    cdf = spark.createDataFrame(chunks, "chunk_id string, project_id string, embedding array<float>, scope string")
+    for blocks in [(1, 1), (2, 3)]:
+        hits = retrieval.cosine_topk(qdf, cdf, q_blocks=blocks[0], c_blocks=blocks[1], scope="scope").collect()
+        got = {}
+        for h in sorted(hits, key=lambda h: (h["question_id"], h["rank"])):
+            got.setdefault(h["question_id"], []).append(h["chunk_id"])
+        for qid, k, q, sc in questions:
+            expected = brute_force([(qid, k, q)], [(c, p, v) for c, p, v, s in chunks if s == sc])
+            assert got.get(qid, []) == expected[qid]
+        assert len(got[3]) == 10 and 4 not in got
