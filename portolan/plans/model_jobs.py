@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portolan.operators import ml
+from portolan.operators import ml, projects
 from portolan.operators.projects import CATEGORY_COLUMNS, UNKNOWN
 from portolan.plans import project_jobs
 from portolan.session import materialize, state_path
@@ -49,19 +49,29 @@ _LOADED: dict[str, PipelineModel] = {}
 class ModelRun:
     """One trained feature set: model, split and held-out metrics."""
 
-    def __init__(self, spark: SparkSession, root: str, feature_set: str = "honest", **params):
+    def __init__(self, spark: SparkSession, root: str, feature_set: str = "honest",
+                 table: DataFrame | None = None, split: DataFrame | None = None, **params):
+        """``table`` (materialized feature rows) and ``split`` may be shared by
+        several runs over the same inputs; otherwise they are built here."""
         self.spark = spark
         self.root = root
         self.feature_set = feature_set
         self.features = ml.FEATURE_SETS[feature_set]
         self.params = {**ml.FOREST_DEFAULTS, **params}
-        self.table = materialize(project_jobs.features(spark, root))
-        self.split = materialize(ml.stratified_split(self.table))
+        self.table = table if table is not None else materialize(project_jobs.features(spark, root))
+        self._split = split
         self.key = ml.fingerprint(self.table, feature_set, json.dumps(self.params, sort_keys=True))
         self.model_path = state_path(spark, "models", self.key)
         self._model: PipelineModel | None = None
         self._scored: DataFrame | None = None
 
+    @property
+    def split(self) -> DataFrame:
+        """The hold-out split, built on first use (scoring a saved model needs none)."""
+        if self._split is None:
+            self._split = materialize(ml.stratified_split(self.table))
+        return self._split
+
     @property
     def model(self) -> PipelineModel:
         if self._model is None:
@@ -139,8 +149,11 @@ def train_outcome_model(spark: SparkSession, root: str, params: dict | None = No
 
 def _ablation(spark: SparkSession, root: str, params: dict | None = None) -> tuple[DataFrame, list[str]]:
     parts, keys = [], []
+    # Both feature sets train on the same rows and the same split.
+    table = materialize(project_jobs.features(spark, root))
+    split = materialize(ml.stratified_split(table))
     for name in ("leaky", "honest"):
-        run = ModelRun(spark, root, name, **_forest_params(params))
+        run = ModelRun(spark, root, name, table=table, split=split, **_forest_params(params))
         metrics = materialize(run.metrics())
         run.record(name, metrics.first())
         keys.append(run.key)
@@ -197,8 +210,9 @@ def _fill_categories(df: DataFrame) -> DataFrame:
 
 def score_projects_batch(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Score Active and Pipeline projects with the saved honest model."""
-    run = ModelRun(spark, root, "honest", **_forest_params(params))
-    open_projects = project_jobs.silver(spark, root).where(
+    silver = materialize(project_jobs.silver(spark, root))
+    run = ModelRun(spark, root, "honest", table=materialize(projects.build_features(silver)), **_forest_params(params))
+    open_projects = silver.where(
         F.col("status").isin("Active", "Pipeline") & F.col("commitment_usd").isNotNull()
     ).select("project_id", *CATEGORY_COLUMNS, "commitment_usd")
     scored = ml.score(run.model, _fill_categories(open_projects))
