@@ -21,7 +21,11 @@ def _read(name: str) -> str:
 
 def query(name: str) -> str:
     """The reference SQL of job ``name``, fragments expanded."""
-    text = _read(f"{name}.sql")
+    return expand(_read(f"{name}.sql"))
+
+
+def expand(text: str) -> str:
+    """Expands the ``-- uses:`` fragments of a SQL text into leading CTEs."""
     lines = text.splitlines()
     uses = []
     body = []
