@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.session import materialize
+
 PROJECTS = "projects"
 DOCUMENTS = "documents"
 
@@ -156,10 +158,13 @@ def scan_status(attempts: DataFrame, summaries: DataFrame, max_offset: int | Non
     """Adds ``kept`` under the paged-scan rule (per endpoint).
 
     Runs on one row per logged offset (one row per 200 records, no bodies).
-    The stop offset is a per-endpoint minimum, joined back as one row per
-    endpoint.
+    That table is checkpointed once, because the run test and the stop
+    minimum read it in several branches, each of which would otherwise redo
+    the fetch aggregation and the page parse. The stop offset is a
+    per-endpoint minimum, joined back as one row per endpoint.
     """
-    df = _third_dead(attempts.join(summaries, ["endpoint", "page_offset"], "left"))
+    per_offset = materialize(attempts.join(summaries, ["endpoint", "page_offset"], "left"))
+    df = _third_dead(per_offset)
     stop = (
         F.col("third_dead")
         | (F.col("succeeded") & (F.col("records") == 0))
