@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from portolan.backends.models import HashingEmbedder
 from portolan.operators import answers, documents, portfolio, projects
 from portolan.plans import answer_jobs, document_jobs, model_jobs, project_jobs
-from portolan.session import state_path
+from portolan.session import materialize, state_path
 from portolan.sources import api_pages as pages
 from portolan.sources.tables import Warehouse, land_jsonl, read_input, read_text_file, write_text_file
 
@@ -91,13 +91,11 @@ def upsert_silver_projects(spark: SparkSession, root: str, pages_per_batch: int
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Headline row count of each table the refresh writes."""
-    bronze = project_jobs.bronze(spark, root)
-    silver = projects.build_silver(bronze)
+    # Each table feeds the counts of the ones after it, so the shared steps are built once.
+    bronze = materialize(project_jobs.bronze(spark, root))
+    silver = materialize(projects.build_silver(bronze))
     meta = document_jobs.metadata(spark, root)
-    chunks = documents.chunk_text(documents.extract_text(read_input(spark, root, "report_files"), meta))
-    embeddings = answers.refresh_embeddings(
-        chunks, read_input(spark, root, "chunk_embeddings"), HashingEmbedder(answer_jobs.CURRENT_MODEL)
-    )
+    chunks = materialize(documents.chunk_text(documents.extract_text(read_input(spark, root, "report_files"), meta)))
     return portfolio.table_counts({
         "bronze.projects_raw": bronze,
         "silver.projects": silver,
@@ -105,7 +103,9 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
         "ml.project_features": projects.build_features(silver),
         "docs.icr_metadata": meta,
         "docs.icr_chunks": chunks,
-        "docs.icr_embeddings": embeddings.select("chunk_id"),
+        # The embedding refresh writes exactly one row per current chunk, so
+        # its count needs no embedding calls.
+        "docs.icr_embeddings": chunks,
     })
 
 
