@@ -54,8 +54,24 @@ def _merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str, pages_per_batch: int = 8) -> DataFrame:
-    """Merge kept pages into silver batch by batch (fetch order); returns silver."""
+# Hash buckets of the upserted silver table; a batch rewrites only the buckets
+# its project ids fall in.
+SILVER_BUCKETS = 64
+
+
+def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str, pages_per_batch: int = 8,
+                  n_buckets: int = SILVER_BUCKETS) -> DataFrame:
+    """Merge kept pages into silver batch by batch (fetch order); returns silver.
+
+    Silver is stored partitioned by a hash bucket of project_id. A batch reads
+    the stored rows of the buckets it touches, merges them with its records
+    (latest fetch wins, then highest offset) and replaces just those bucket
+    partitions (dynamic partition overwrite), so the work per batch follows
+    the batch, not the table. The merged rows are checkpointed before the
+    write, so the write never reads the partitions it replaces. A finished
+    batch is recorded in a pointer file; a restart resumes after it, and
+    replaying a batch changes nothing.
+    """
     kept = pages.kept_project_pages(api_pages)
     order = Window.orderBy("fetched_at", "page_offset")
     # One row per kept page: the batch plan is small metadata.
@@ -64,25 +80,34 @@ def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str, pa
     )
     last_batch = plan.agg(F.max("batch")).first()[0]
     n_batches = 0 if last_batch is None else int(last_batch) + 1
+    data = f"{table_root}/data"
     pointer = f"{table_root}/_CURRENT"
-    state = json.loads(read_text_file(spark, pointer) or '{"version": null, "merged": -1}')
+    state = json.loads(read_text_file(spark, pointer) or '{"merged": -1}')
+    bucket = F.pmod(F.xxhash64("project_id"), F.lit(n_buckets)).cast("int")
     for b in range(state["merged"] + 1, n_batches):
         batch_pages = kept.join(plan.where(F.col("batch") == b).select("page_offset"), "page_offset", "left_semi")
-        batch = projects.type_records(pages.project_records(batch_pages), *_MERGE_KEYS)
-        current = spark.read.parquet(state["version"]) if state["version"] else None
-        version = f"{table_root}/v{b:06d}"
-        _merge(current, batch).write.mode("overwrite").parquet(version)
-        state = {"version": version, "merged": b}
+        batch = projects.type_records(pages.project_records(batch_pages), *_MERGE_KEYS).withColumn("_bucket", bucket)
+        # At most n_buckets values.
+        touched = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
+        current = None
+        if state["merged"] >= 0:
+            current = spark.read.parquet(data).where(F.col("_bucket").isin(touched)).withColumn(
+                "_bucket", F.col("_bucket").cast("int")
+            ).select(*batch.columns)
+        merged = materialize(_merge(current, batch))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(data))
+        state = {"merged": b}
         write_text_file(spark, pointer, json.dumps(state))
-    if state["version"] is None:
+    if state["merged"] < 0:
         return spark.createDataFrame([], projects.build_silver(projects.ingest_bronze(api_pages)).schema)
-    return spark.read.parquet(state["version"]).select(*projects.SILVER_COLUMNS)
+    return spark.read.parquet(data).select(*projects.SILVER_COLUMNS)
 
 
 def upsert_silver_projects(spark: SparkSession, root: str, pages_per_batch: int = 8) -> DataFrame:
     """Silver maintained incrementally by merging page batches by project id."""
     api = read_input(spark, root, "api_pages")
-    table_root = state_path(spark, "silver_upsert", root, str(pages_per_batch))
+    table_root = state_path(spark, "silver_upsert_buckets", root, str(pages_per_batch))
     return upsert_silver(spark, api, table_root, pages_per_batch)
 
 
