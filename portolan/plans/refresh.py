@@ -17,6 +17,7 @@ batch changes nothing.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from portolan.operators import answers, documents, portfolio, projects
 from portolan.plans import answer_jobs, document_jobs, model_jobs, project_jobs
 from portolan.session import materialize, state_path
 from portolan.sources import api_pages as pages
-from portolan.sources.tables import Warehouse, land_jsonl, read_input, read_text_file, write_text_file
+from portolan.sources.tables import (Warehouse, land_jsonl, read_input, read_text_file, remove_own_folder,
+                                     write_text_file)
 
 REFRESH_TABLES = (
     "bronze.projects_raw",
@@ -67,10 +69,14 @@ def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str, pa
     the stored rows of the buckets it touches, merges them with its records
     (latest fetch wins, then highest offset) and replaces just those bucket
     partitions (dynamic partition overwrite), so the work per batch follows
-    the batch, not the table. The merged rows are checkpointed before the
-    write, so the write never reads the partitions it replaces. A finished
-    batch is recorded in a pointer file; a restart resumes after it, and
-    replaying a batch changes nothing.
+    the batch, not the table.
+
+    The merged rows are first written to a staging table and the pointer file
+    records the batch as pending; the partition overwrite then reads only the
+    staging copy, never the partitions it replaces. If a stop interrupts the
+    overwrite, the next run redoes it from the staging copy before going on, so
+    no bucket is lost. A finished batch is recorded as merged; replaying a
+    batch changes nothing.
     """
     kept = pages.kept_project_pages(api_pages)
     order = Window.orderBy("fetched_at", "page_offset")
@@ -83,6 +89,15 @@ def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str, pa
     data = f"{table_root}/data"
     pointer = f"{table_root}/_CURRENT"
     state = json.loads(read_text_file(spark, pointer) or '{"merged": -1}')
+
+    def replace_buckets(staging: str) -> None:
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(data))
+
+    if state.get("pending") is not None:
+        replace_buckets(state["staging"])
+        state = {"merged": state["pending"]}
+        write_text_file(spark, pointer, json.dumps(state))
     bucket = F.pmod(F.xxhash64("project_id"), F.lit(n_buckets)).cast("int")
     for b in range(state["merged"] + 1, n_batches):
         batch_pages = kept.join(plan.where(F.col("batch") == b).select("page_offset"), "page_offset", "left_semi")
@@ -94,11 +109,13 @@ def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str, pa
             current = spark.read.parquet(data).where(F.col("_bucket").isin(touched)).withColumn(
                 "_bucket", F.col("_bucket").cast("int")
             ).select(*batch.columns)
-        merged = materialize(_merge(current, batch))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(data))
+        staging = f"{table_root}/staging/b{b:06d}-{uuid.uuid4().hex}"
+        _merge(current, batch).write.parquet(staging)
+        write_text_file(spark, pointer, json.dumps({"merged": state["merged"], "pending": b, "staging": staging}))
+        replace_buckets(staging)
         state = {"merged": b}
         write_text_file(spark, pointer, json.dumps(state))
+        remove_own_folder(spark, staging)
     if state["merged"] < 0:
         return spark.createDataFrame([], projects.build_silver(projects.ingest_bronze(api_pages)).schema)
     return spark.read.parquet(data).select(*projects.SILVER_COLUMNS)

@@ -47,6 +47,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, jpath)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote itself (a staging copy); never call it on inputs."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from portolan.backends.models import HashingEmbedder
@@ -91,3 +92,24 @@ def test_hybrid_report_cites_only_its_sector(spark, sf001):
     for r in answered:
         assert r["question_id"] is not None
         assert all(sector_of.get(p) == r["primary_sector"] for p in r["sources"])
+
+
+def test_upsert_resumes_a_pending_batch(spark, sf001, monkeypatch, tmp_path):
+    import json
+
+    real_write = refresh.write_text_file
+
+    def stop_after_pending(sess, path, text):
+        real_write(sess, path, text)
+        if json.loads(text).get("pending") == 1:
+            raise RuntimeError("stopped before the bucket overwrite")
+
+    api = read_input(spark, sf001, "api_pages")
+    table_root = str(tmp_path / "silver")
+    monkeypatch.setattr(refresh, "write_text_file", stop_after_pending)
+    with pytest.raises(RuntimeError):
+        refresh.upsert_silver(spark, api, table_root, pages_per_batch=2)
+    monkeypatch.setattr(refresh, "write_text_file", real_write)
+    resumed = refresh.upsert_silver(spark, api, table_root, pages_per_batch=2)
+    rebuilt = project_jobs.build_silver_projects(spark, sf001)
+    assert resumed.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(resumed).count() == 0
