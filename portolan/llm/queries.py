@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import fingerprints, packing, pieces, quality_rules, token_files, url_filter
+from portolan.llm import (
+    fingerprints, near_duplicates as near, packing, passages, pieces, quality_rules, token_files, url_filter)
 from portolan.session import checkpoint_root
 from portolan.sources.tables import read_input
 
@@ -60,3 +61,17 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     return packing.pack(read_input(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier text of 100 bytes or more, and the hash of the rest."""
+    found = passages.remove_repeats(read_input(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs; the first of each group is kept."""
+    return near.near_duplicates(read_input(spark, root, "documents"), width=2)
