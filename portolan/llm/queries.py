@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm import (
-    fingerprints, near_duplicates as near, packing, passages, pieces, quality_rules, token_files, url_filter)
+    fingerprints, near_duplicates as near, packing, passages, pieces, quality_rules, repeated_lines, site_quality,
+    token_files, url_filter)
 from portolan.session import checkpoint_root
 from portolan.sources.tables import read_input
 
@@ -75,3 +76,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs; the first of each group is kept."""
     return near.near_duplicates(read_input(spark, root, "documents"), width=2)
+
+
+def line_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier one."""
+    return repeated_lines.drop_repeated_lines(read_input(spark, root, "documents")).select("doc_id", "n_removed_lines", "text")
+
+
+def site_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by its text, its source and its language there."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    labels = read_input(spark, root, "labels").select("doc_id", good.alias("good"))
+    return site_quality.judge_documents(read_input(spark, root, "documents"), labels)

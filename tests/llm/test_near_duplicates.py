@@ -40,8 +40,9 @@ def edited(text, n, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("width", "percent"), [(2, 80), (5, 80)])
-def test_components_equal_all_pairs(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "block"), [(2, 80, 1000), (5, 80, 2)])
+def test_components_equal_all_pairs(spark, monkeypatch, width, percent, block):
+    monkeypatch.setattr("portolan.llm.near_duplicates.BLOCK", block)
     texts = [t for t in ODD if not isinstance(t, tuple)]
     texts += [prose(50 + i, 150) for i in range(15)]
     texts += [edited(prose(50 + i % 5, 150), i % 12, i) for i in range(90)]  # families with links of every strength
