@@ -4,30 +4,36 @@ A document's signature holds 72 symbols of 16 bits, each the smallest of its shi
 symbols estimates the Jaccard similarity. The signature is split into 12 chunks of 6 symbols. Two signatures that
 differ in at most 23 symbols have, by pigeonhole, a chunk with at most one error. So every document is listed under
 each chunk with each one symbol left out, and such pairs always meet. A pair at similarity 0.8 is missed with a
-probability of 3 in a million, more similar ones far more rarely. Every link is confirmed on the full sets.
+probability of some ten in a million, more similar ones far more rarely. Every link is confirmed on the full sets.
 
 Large groups of copies cost no more than their size. Documents with equal sets are one class from the start. In each
-list, all classes are first compared with the smallest one; only those that end up outside its component are then
+list, all classes are first compared with the one that meets the most others; only those that end up outside its component are then
 compared with the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.links import components
+from portolan.llm.stored import stored
 from portolan.llm.words import mix, shingles
-from portolan.session import materialize, prepare
+from portolan.session import prepare
 
 CHUNKS, SYMBOLS = 12, 6
-#: Of 128 sketch bits, about 13 differ at similarity 0.8 and 64 between unrelated documents. 40 is 6 deviations away from the former.
-SKETCH_ERRORS = 40
+#: Four bits of each of 64 symbols are compared before any texts are. At similarity 0.8 about 12 symbols differ there,
+#: and more than this with a probability of a few in a million; at 0.4 it is 36.
+SKETCH_ERRORS = 26
+SKETCH = ["s0", "s1", "s2", "s3"]
 TEXT_BYTES = 2_000_000
+#: Documents of a group that one task compares with as many others.
+BLOCK = 1000
 _MULTIPLIERS = mix(np.arange(1, CHUNKS * SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -104,21 +110,24 @@ def _list(classes: DataFrame) -> DataFrame:
 
 
 def _sketches(classes: DataFrame) -> DataFrame:
-    """Two bits of each of the first 64 symbols, in two numbers."""
+    """Set size, and one number for each of the four lowest bits of the first 64 symbols."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(len(batch), -1)[:, :64]
-                bits = [np.packbits((symbols >> i & 1).astype(bool), axis=1).view("<i8").ravel() for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([batch.column("node"), *map(pa.array, bits)], ["node", "s0", "s1"])
+                bits = [np.packbits((symbols >> i & 1).astype(bool), axis=1).view("<i8").ravel() for i in range(len(SKETCH))]
+                yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("n_shingles"), *map(pa.array, bits)], ["node", "size", *SKETCH])
 
-    return classes.select("node", "signature").mapInArrow(sketch, "node long, s0 long, s1 long")
+    return classes.select("node", "n_shingles", "signature").mapInArrow(
+        sketch, "node long, size long, " + ", ".join(f"{s} long" for s in SKETCH))
 
 
-def _alike(a: str, b: str):
-    return (F.bit_count(F.col(f"{a}.s0").bitwiseXOR(F.col(f"{b}.s0")))
-            + F.bit_count(F.col(f"{a}.s1").bitwiseXOR(F.col(f"{b}.s1")))) <= SKETCH_ERRORS
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches allow two sets to have ``percent`` of their union in common."""
+    differing = reduce(Column.bitwiseOR, [F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}")) for s in SKETCH])
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (F.bit_count(differing) <= SKETCH_ERRORS)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -141,6 +150,64 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _compare_outside(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links a, b between the ``outside`` nodes of each pivot and all its nodes.
+
+    Both sides are dealt into blocks, and each pair of blocks is one matrix product, so that neither a task nor the
+    number of rows grows with the square of a group.
+    """
+    sizes = groups.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if("outside").alias("n_outside")).where("n > 1 and n_outside > 0")
+    blocks = {n: F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n", "n_outside")}
+    sized = groups.join(sizes, "pivot").select("*", F.xxhash64("node").alias("hash"))
+    numbers = {n: F.pmod("hash", blocks[n]).cast("int") for n in blocks}
+    every = {n: F.explode(F.sequence(F.lit(0), blocks[n] - 1)) for n in blocks}
+    left = sized.where("outside").select("pivot", numbers["n_outside"].alias("i"), every["n"].alias("j"), F.lit(True).alias("left"), "node")
+    right = sized.select("pivot", every["n_outside"].alias("i"), numbers["n"].alias("j"), F.lit(False).alias("left"), "node")
+
+    def links(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        runs, lengths = shingle_sets(rows["text"].to_pylist(), width)
+        nodes, on_left = rows["node"].to_numpy(), rows["left"].to_numpy()
+        keys = np.stack([rows[c].to_numpy() for c in ("pivot", "i", "j")], 1)
+        edges = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        for low, high in zip(edges, np.append(edges[1:], len(nodes))):
+            side, size = on_left[low:high], lengths[low:high]
+            owner = np.repeat(np.arange(high - low), size)
+            _, member = np.unique(runs[ends[low] : ends[high]], return_inverse=True)
+            common = np.zeros((side.sum(), (~side).sum()), np.float32)
+            for at in range(0, member.max(initial=-1) + 1, 5000):
+                part = (member >= at) & (member < at + 5000)
+                held = np.zeros((high - low, 5000), np.float32)
+                held[owner[part], member[part] - at] = 1
+                common += held[side] @ held[~side].T
+            x, y = np.nonzero((100 * common >= percent * (size[side][:, None] + size[~side] - common)) & (common > 0))
+            yield nodes[low:high][side][x], nodes[low:high][~side][y]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finish(rows: pa.Table) -> pa.RecordBatch:
+            a, b = (np.concatenate(x) for x in zip(*links(rows)))
+            new = a != b
+            return pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new])], ["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for whole in batches:
+            for batch in _slices(whole, "text") if len(whole) else ():
+                held.append(batch)
+                rows = pa.Table.from_batches(held)
+                last = [rows[c].to_numpy() == rows[c][-1].as_py() for c in ("pivot", "i", "j")]
+                cut = int(np.argmax(last[0] & last[1] & last[2]))  # the last pair of blocks may go on
+                if cut:
+                    yield finish(rows.slice(0, cut))
+                    held = rows.slice(cut).to_batches()
+        if held:
+            yield finish(pa.Table.from_batches(held))
+
+    key = ["pivot", "i", "j"]
+    return (
+        left.union(right).join(texts.toDF("node", "text"), "node").select(*key, "left", "node", "text")
+        .repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``n_shingles`` (size of its set), ``component_id`` and ``kept``.
 
@@ -151,38 +218,37 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     prepare(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    described = materialize(_describe(rows, width))
+    described = stored(_describe(rows, width))
     by_set = ["n_shingles", "h0", "h1"]
-    classes = materialize(
+    classes = stored(
         described.where("doc_id is not null and n_shingles > 0")
         .groupBy(by_set).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
 
     listed = _list(classes)
     # Most keys name one class only and go at once.
-    shared = listed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    met = materialize(listed.join(shared.drop("last"), "key"))
-    sketches = materialize(_sketches(classes).join(met.select("node").distinct(), "node"))
-    texts = materialize(rows.join(sketches.select(F.col("node").alias("doc_id")).distinct(), "doc_id").distinct())
-
-    stars = met.where("node > pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    shared = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(listed.join(shared, "key"))
+    # The original of many edited copies is closer to them than they are to each other. It shares the most places.
+    places = met.groupBy("node").agg(F.sum("n").alias("places"))
+    pivots = met.join(places, "node").groupBy("key").agg(F.max(F.struct("places", (-F.col("node")).alias("low"))).alias("hub"))
+    met = stored(met.select("key", "node").join(pivots.select("key", (-F.col("hub.low")).alias("pivot")), "key"))
+    sketches = stored(_sketches(classes).join(met.select("node").distinct(), "node"))
+    texts = stored(rows.join(sketches.select(F.col("node").alias("doc_id")).distinct(), "doc_id").distinct())
+
+    stars = met.where("node != pivot").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
     near = (
-        stars.join(sketches.toDF("a", "s0", "s1").alias("x"), "a").join(sketches.toDF("b", "s0", "s1").alias("y"), "b")
-        .where(_alike("x", "y")).select("a", "b"))
-    links = materialize(_confirm(near, texts, width, percent))
+        stars.join(sketches.withColumnRenamed("node", "a").alias("x"), "a").join(sketches.withColumnRenamed("node", "b").alias("y"), "b")
+        .where(_alike("x", "y", percent)).select("a", "b"))
+    links = stored(_confirm(near, texts, width, percent))
 
-    # Whoever is outside the component of a list's pivot is compared with everybody else there.
+    # Whoever met a pivot and is outside its component is compared with everybody else who met it.
     roots = components(links)
-    placed = (
-        met.join(sketches, "node").join(roots, "node", "left")
-        .join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
-        .select("key", "node", "pivot", "s0", "s1", F.coalesce("root", "node").alias("root"),
-                F.coalesce("pivot_root", "pivot").alias("pivot_root")))
-    outside = placed.where("root != pivot_root")
-    x, y = outside.alias("x"), placed.alias("y")
-    others = (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & (F.col("y.node") != F.col("x.pivot")) & _alike("x", "y"))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    more = materialize(_confirm(others, texts, width, percent))
+    stars = stars.union(stars.select("b", "a")).join(met.select("pivot").distinct(), F.col("a") == F.col("pivot"))
+    groups = stars.select("pivot", F.col("b").alias("node"))
+    placed = stored(
+        groups.join(roots, "node", "left").join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
+        .select("pivot", "node", (F.coalesce("root", "node") != F.coalesce("pivot_root", "pivot")).alias("outside")))
+    more = stored(_compare_outside(placed, texts, width, percent))
     if not more.isEmpty():
         roots = components(links.union(more))
 
