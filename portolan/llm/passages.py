@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.llm.stored import stored
 from portolan.llm.words import mix
-from portolan.session import materialize, prepare
+from portolan.session import prepare
 
 LENGTH = 100
 ANCHOR = 32
@@ -217,9 +218,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     found = texts.mapInArrow(_find, "anchor long, whole long, doc_id long, start long, count int")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeated = materialize(found.join(shared, "anchor"))
+    repeated = stored(found.join(shared, "anchor"))
     place = F.struct("doc_id", "start")
-    firsts = materialize(repeated.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.first("count").alias("count")))
+    firsts = stored(repeated.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.first("count").alias("count")))
     again = (
         repeated.join(firsts.select("anchor", "whole", "first"), ["anchor", "whole"]).where(place != F.col("first"))
         .select("doc_id", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("stop")))
@@ -232,7 +233,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         .select("doc_id", "text", F.explode("edges").alias("e"))
         .select(F.col("e.anchor").alias("anchor"), F.col("e.n").alias("n"), "doc_id", F.col("e.start").alias("start"),
                 F.substring("text", (F.col("e.start") + 1).cast("int"), F.col("e.count") + LENGTH - 1).alias("context")))
-    contexts = materialize(contexts)
+    contexts = stored(contexts)
     at_edges = (
         contexts.where(F.col("n") <= CROWD).drop("n").repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_sort, "doc_id long, start long, stop long"))
@@ -250,6 +251,15 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         _merge, "doc_id long, spans array<struct<start:long,stop:long>>")
 
 
+def first_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of doc_id and text with one text for each doc_id; and the ids that had several, with the ``own`` text's hash."""
+    text = F.xxhash64("text")
+    clashing = stored(rows.groupBy("doc_id").agg(F.min(text).alias("own"), F.max(text).alias("last")).where("own < last"))
+    if clashing.isEmpty():
+        return rows, clashing
+    return rows.join(clashing, "doc_id", "left").where("own is null or own = xxhash64(text)").select("doc_id", "text"), clashing
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans``, the byte ranges that repeat, and ``kept``, the other bytes of the UTF-8 text.
 
@@ -260,13 +270,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"))
     ids = rows.where("doc_id is not null")
-    clashing = materialize(ids.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("own"), F.max(F.xxhash64("text")).alias("last")).where("own < last"))
-    texts = ids
-    if not clashing.isEmpty():
-        texts = ids.join(clashing, "doc_id", "left").where("own is null or own = xxhash64(text)").select("doc_id", "text")
+    texts, clashing = first_texts(ids)
     spans = repeated_spans(texts).withColumnRenamed("doc_id", "_id")
-    nested = docs.select(F.col("doc_id").cast("long").alias("_id"), body.alias("_text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    nested = docs.select(F.col("doc_id").cast("long").alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     found = nested.join(spans, "_id", "left").join(clashing.select(F.col("doc_id").alias("_id"), "own"), "_id", "left")
+    found = found.withColumn("_text", F.coalesce("_row.text", F.lit("")).cast("binary"))  # after the shuffle, which moves texts once
     spans = F.when(F.col("own").isNull() | (F.col("own") == F.xxhash64("_text")), F.col("spans"))
     whole = found.select("_row", "_text", F.coalesce(spans, F.array().cast("array<struct<start:bigint,stop:bigint>>")).alias("spans"))
 
@@ -286,13 +294,10 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Characters that lose some of their bytes go whole (in texts that hold U+FFFD already, they become that).
     Documents of which nothing is left go too; those that were empty stay.
     """
-    names = [f"c{i}" for i in range(len(docs.columns))]  # so that no column clashes with the new ones
-    text = names[docs.columns.index("text")]
-    plain = docs.toDF(*names)
-    held = plain.select(F.col(names[docs.columns.index("doc_id")]).alias("doc_id"), F.col(text).alias("text"), F.struct(*names).alias("row"))
+    others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}  # so that none clashes with the new ones
+    held = docs.withColumnsRenamed(others)
     found = remove_repeats(held).where("length(kept) > 0 or size(spans) = 0")
     valid = F.make_valid_utf8(F.col("kept").cast("string"))  # a cut may fall inside a character
     shorter = F.when(F.contains("text", F.lit("\ufffd")), valid).otherwise(F.replace(valid, F.lit("\ufffd"), F.lit("")))
-    return found.select(*[
-        (F.when(F.size("spans") > 0, shorter).otherwise(F.col("text")) if n == text else F.col(f"row.{n}")).alias(c)
-        for n, c in zip(names, docs.columns)])
+    cut = found.withColumn("text", F.when(F.size("spans") > 0, shorter).otherwise(F.col("text")))
+    return cut.select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portolan.llm.passages import first_texts
 from portolan.llm.stored import stored
 from portolan.session import prepare
 
@@ -44,79 +45,99 @@ def _ordered(words: Column, frequency: Column) -> Column:
         F.element_at(frequency, (F.pmod(h, F.lit(SLOTS)) + 1).cast("int")), 56).bitwiseOR(h.bitwiseAND((1 << 56) - 1))))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """``place`` (document, line number, hash of the line) and ``line``."""
-    rows = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return rows.select(F.struct("doc_id", "number", F.xxhash64("line").alias("hash")).alias("place"), "line")
+def _bitmap(hashes: Column, half: int) -> Column:
+    """One bit set for each word, for the words of one half of all hashes."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(F.when(
+        F.shiftright(h, 6).bitwiseAND(1) == half, F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))).otherwise(0)))
 
 
 def _may_match(a: str, b: str) -> Column:
     """Whether sizes, and the words before and after a shared one, leave enough words to have in common."""
     n_a, n_b, at_a, at_b = (F.col(c) for c in (f"{a}.n", f"{b}.n", f"{a}.at", f"{b}.at"))
-    most = F.least(at_a, at_b) + 1 + F.least(n_a - at_a, n_b - at_b) - 1
+    most = F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b)
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * most >= PERCENT * (n_a + n_b))
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of places whose bitmaps allow enough words in common: a bit that only one has is a word that only it has."""
+    one, other = (sets.select(F.struct("doc_id", "number").alias(c), F.struct("n", "low", "high").alias(f"{c}_set")) for c in ("earlier", "later"))
+    both = pairs.join(one, "earlier").join(other, "later")
+
+    def only(x: str, y: str) -> Column:
+        return sum(F.bit_count(F.col(f"{x}_set.{h}").bitwiseAND(F.bitwise_not(F.col(f"{y}_set.{h}")))) for h in ("low", "high"))
+
+    n_a, n_b = F.col("earlier_set.n"), F.col("later_set.n")
+    most = F.least(n_a - only("earlier", "later"), n_b - only("later", "earlier"))
+    return stored(both.where((100 + PERCENT) * most >= PERCENT * (n_a + n_b)).select("earlier", "later"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The distinct ``later`` places whose words match those of an ``earlier`` one."""
-    both = pairs.join(lines.toDF("earlier", "a"), "earlier").join(lines.toDF("later", "b"), "later")
-    sized = both.select("later", F.size(_words(F.col("a"))).alias("n_a"), F.size(_words(F.col("b"))).alias("n_b"),
-                        F.size(F.array_intersect(_words(F.col("a")), _words(F.col("b")))).alias("common"))
-    return sized.where((100 + PERCENT) * F.col("common") >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("later").distinct()
+    places = pairs.select("earlier").union(pairs.select("later")).toDF("place").distinct()
+    wanted = places.groupBy("place.doc_id").agg(F.collect_set("place.number").alias("numbers"))
+    lines = texts.join(wanted, "doc_id").select("doc_id", F.explode(F.transform("numbers", lambda i: F.struct(
+        i.alias("number"), F.get(F.split("text", "\n"), i).alias("line")))).alias("l"))
+    words = stored(lines.select(F.struct("doc_id", "l.number").alias("place"), _words(F.col("l.line")).alias("words")))
+    both = pairs.join(words.toDF("earlier", "a"), "earlier").join(words.toDF("later", "b"), "later")
+    common = F.size(F.array_intersect("a", "b"))
+    return both.where((100 + PERCENT) * common >= PERCENT * (F.size("a") + F.size("b"))).select("later").distinct()
 
 
 def repeated_lines(texts: DataFrame) -> DataFrame:
-    """``place`` of every line that has an earlier similar one. ``texts`` has doc_id (not null) and text (not null)."""
+    """doc_id and ``number`` (from 0) of every line that has an earlier similar one.
+
+    ``texts`` has doc_id (not null, each once or with equal texts) and text (not null).
+    """
     frequency = _frequency(texts)
-    words = F.size(F.col("words"))
-    sets = (
-        _lines(texts).withColumn("words", _words(F.col("line"))).where(words >= MIN_WORDS)
-        .select("place", words.alias("n"), _ordered(F.col("words"), frequency).alias("words")))
-    first_words = F.slice("words", 1, (F.floor(F.col("n") * (100 - PERCENT) / 100) + 1).cast("int"))
-    sets = stored(sets.select("place", "n", F.xxhash64("words").alias("key"), first_words.alias("words")))
-
-    firsts = sets.groupBy("key", "n").agg(F.min("place").alias("place"), F.first("words").alias("words"))
-    copies = sets.select("place", "key", "n").join(firsts.select("key", "n", F.col("place").alias("first")), ["key", "n"])
-    copies = copies.where("place != first").select("place")
-
-    entries = firsts.select("place", "n", F.posexplode("words").alias("at", "word"))
-    earliest = entries.groupBy("word").agg(F.count("*").alias("lines"), F.min(F.struct("place", "n", "at")).alias("first")).where("lines > 1")
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    sets = lines.select("doc_id", "number", _ordered(_words(F.col("line")), frequency).alias("words")).where(F.size("words") >= MIN_WORDS)
+    first_words = F.slice("words", 1, (F.floor(F.size("words") * (100 - PERCENT) / 100) + 1).cast("int"))
+    sets = stored(sets.select("doc_id", "number", F.size("words").alias("n"), F.xxhash64("words").alias("key"),
+                              _bitmap(F.col("words"), 0).alias("low"), _bitmap(F.col("words"), 1).alias("high"), first_words.alias("words")))
+
+    place = F.struct("doc_id", "number").alias("place")
+    firsts = sets.groupBy("key").agg(F.min(place).alias("first"))
+    marked = stored(sets.join(firsts, "key").withColumn("copy", F.struct("doc_id", "number") != F.col("first")).drop("first", "key"))
+    copies, distinct = marked.where("copy").select(place), marked.where("not copy")
+
+    entries = distinct.select("doc_id", "number", "n", "low", F.posexplode("words").alias("at", "word"))
+    earliest = entries.groupBy("word").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "number", "n", "at")).alias("first")).where("lines > 1")
     met = stored(entries.join(earliest.drop("lines"), "word"))
-    # The text of the lines that met another, fetched once.
-    wanted = met.select("place").distinct().groupBy("place.doc_id").agg(F.collect_list("place").alias("places"))
-    lines = stored(
-        texts.join(wanted, "doc_id").select("doc_id", "places", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select(F.struct("doc_id", "number", F.xxhash64("line").alias("hash")).alias("place"), "line", "places")
-        .where(F.array_contains("places", F.col("place"))).select("place", "line").distinct())
-
-    a = met.where("place != first.place").select(F.struct("place", "n", "at").alias("x"), "first")
-    pairs = a.where(_may_match("x", "first")).select(F.col("first.place").alias("earlier"), F.col("x.place").alias("later")).distinct()
-    gone = stored(_confirmed(pairs, lines))
-
-    staying = met.join(gone.withColumnRenamed("later", "place"), "place", "left_anti").where("place != first.place")
-    x, y = staying.alias("x"), met.alias("y")
-    others = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("y.place") < F.col("x.place")) & (F.col("y.place") != F.col("x.first.place"))
-                    & _may_match("x", "y")).select(F.col("y.place").alias("earlier"), F.col("x.place").alias("later")).distinct()
-    return copies.union(gone).union(_confirmed(others, lines))
+    first = F.struct("first.doc_id", "first.number")
+    later = met.where(place != first).select(F.struct("n", "at").alias("x"), "first", place)
+    pairs = _plausible(later.where(_may_match("x", "first")).select(first.alias("earlier"), F.col("place").alias("later")).distinct(), distinct)
+    gone = stored(_confirmed(pairs, texts))
+
+    # Whoever stays although something earlier shares a word is compared with all that is earlier.
+    staying = met.where(place != first).join(gone.select("later.*"), ["doc_id", "number"], "left_anti")
+    x, y = staying.alias("x"), met.drop("first").alias("y")
+    earlier, later = (F.struct(f"{t}.doc_id", f"{t}.number") for t in "yx")
+    # Half of the bitmap rules nearly all of these pairs out before anything is made of them.
+    only_x, only_y = (F.bit_count(F.col(f"{a}.low").bitwiseAND(F.bitwise_not(F.col(f"{b}.low")))) for a, b in ("xy", "yx"))
+    enough = (100 + PERCENT) * F.least(F.col("x.n") - only_x, F.col("y.n") - only_y) >= PERCENT * (F.col("x.n") + F.col("y.n"))
+    others = x.join(y, (F.col("x.word") == F.col("y.word")) & (earlier < later) & _may_match("x", "y") & enough).select(
+        earlier.alias("earlier"), later.alias("later")).distinct()
+    more = _confirmed(_plausible(others, distinct), texts)
+    return copies.union(gone).union(more).select("place.*")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number in the new column ``n_removed_lines``.
 
     Lines end at U+000A. Earlier means a smaller doc_id, or the same document and a line further up; what counts is the
-    input, not what is left of it. Null texts and rows without a doc_id stay as they are. Rows that repeat a doc_id
-    are compared like parts of one document, line number by line number; equal lines there don't remove each other.
+    input, not what is left of it. Null texts and rows without a doc_id stay as they are. Rows that repeat a doc_id and
+    its text are one document; where the texts differ, one text is that document, and the other rows stay whole.
     """
     prepare(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    gone = repeated_lines(texts).groupBy(F.col("place.doc_id").alias("_id")).agg(
-        F.collect_set(F.struct("place.number", "place.hash")).alias("_gone"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    texts, clashing = first_texts(rows)
+    gone = repeated_lines(texts).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("number").alias("_gone"))
+    gone = gone.join(clashing.select(F.col("doc_id").alias("_id"), "own"), "_id", "left")
     nested = docs.select(F.col("doc_id").cast("long").alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     found = nested.join(gone, "_id", "left")
-    lines = F.split("_row.text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("_gone", F.struct(i.alias("number"), F.xxhash64(line).alias("hash"))))
-    changed = found.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
-    text = F.when(F.col("_gone").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("_row.text"))
-    removed = F.when(F.col("_gone").isNotNull(), F.size(lines) - F.size("_kept")).otherwise(0).cast("long")
-    return changed.select(*[(text if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns if c != "n_removed_lines"],
-                          removed.alias("n_removed_lines"))
+    changed = F.col("_gone").isNotNull() & (F.col("own").isNull() | (F.col("own") == F.xxhash64("_row.text")))
+    kept = F.filter(F.split("_row.text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
+    text = F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("_row.text"))
+    removed = F.when(changed, F.size("_gone")).otherwise(0).cast("long")
+    return found.select(*[(text if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns if c != "n_removed_lines"],
+                        removed.alias("n_removed_lines"))

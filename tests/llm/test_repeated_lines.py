@@ -39,7 +39,10 @@ def test_kept_lines_equal_all_pairs(spark):
 
 def test_repeated_missing_and_no_rows(spark):
     line, other = "one two three four five six", "seven eight nine ten eleven"
-    docs = documents(spark, [(1, line), (1, line), (2, f"{other}\n{line}\n\n"), (2, f"x\n{line}"), (None, line), (3, None), (4, "")])
+    twice = [f"{other}\n{line}\n\n", f"x\n{line}"]
+    docs = documents(spark, [(1, line), (1, line), (2, twice[0]), (2, twice[1]), (None, line), (3, None), (4, "")])
     found = sorted((str(r["doc_id"]), str(r["text"]), r["n_removed_lines"]) for r in drop_repeated_lines(docs).collect())
-    assert found == sorted([("1", line, 0), ("1", line, 0), ("2", f"{other}\n\n", 1), ("2", "x", 1), ("None", line, 0), ("3", "None", 0), ("4", "", 0)])
+    one, both = ("2", f"{other}\n\n", 1), ("2", "x", 1)  # either text may stand for the repeated id
+    rest = [("1", line, 0), ("1", line, 0), ("None", line, 0), ("3", "None", 0), ("4", "", 0)]
+    assert found in (sorted([*rest, one, ("2", twice[1], 0)]), sorted([*rest, both, ("2", twice[0], 0)]))
     assert drop_repeated_lines(docs.limit(0)).count() == 0
