@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from portolan.llm.stored import stored
 from portolan.llm.words import mix, shingles
-from portolan.session import materialize, prepare
+from portolan.session import prepare
 
 BITS = 128
 WIDTH = 5
@@ -172,7 +173,7 @@ def count_similar(prints: DataFrame, queries: Column, radius: int = 3) -> DataFr
 
 def fingerprint_report(docs: DataFrame, queries: Column, radius: int = 3) -> DataFrame:
     """``fingerprint_documents`` with hexadecimal fingerprints and, for rows where ``queries`` holds, ``n_similar``."""
-    prints = materialize(fingerprint_documents(docs))
+    prints = stored(fingerprint_documents(docs))
     found = count_similar(prints, queries, radius)
     # Only queries look their count up, so equal fingerprints of other rows are not shuffled to one place.
     asked = prints.where(queries).join(found, ["f0", "f1"])

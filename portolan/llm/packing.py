@@ -15,8 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.llm.stored import stored
 from portolan.llm.tokens import encoded, read_spec
-from portolan.session import materialize, prepare
+from portolan.session import prepare
 
 #: Tokens packed together in one task. Enough windows that the few half-empty ones at the end hardly count.
 GROUP_TOKENS = 8_000_000
@@ -94,7 +95,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096) -
     Sequence ids are unique but not consecutive.
     """
     spark = prepare(docs.sparkSession)
-    pieces = materialize(cut_documents(docs, read_spec(spark, tokenizer), end_id, window))
+    pieces = stored(cut_documents(docs, read_spec(spark, tokenizer), end_id, window))
     total = pieces.agg(F.sum("length")).head()[0] or 0
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
