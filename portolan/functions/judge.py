@@ -63,12 +63,16 @@ def parse_judge_reply(reply: str | None) -> tuple[int | None, int | None, str |
         return None, None, reply[:RATIONALE_PREVIEW]
     try:
         obj = json.loads(span, parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None, None, None
     if not isinstance(obj, dict):
         return None, None, None
     rationale = obj.get("rationale")
-    return _score(obj.get("relevance")), _score(obj.get("correctness")), rationale if isinstance(rationale, str) else None
+    if isinstance(rationale, str):  # escapes can name half a character, which no text can hold
+        rationale = rationale.encode("utf-8", "replace").decode()
+    else:
+        rationale = None
+    return _score(obj.get("relevance")), _score(obj.get("correctness")), rationale
 
 
 @F.pandas_udf(JUDGE_SCHEMA)

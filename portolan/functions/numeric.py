@@ -23,12 +23,13 @@ def parse_amount(text: Column) -> Column:
     Empty text, NaN, infinities and any other text give null.
     """
     bare = F.regexp_replace(text, ",", "")
-    return F.when(bare.rlike(_DECIMAL_NUMBER), bare.try_cast("double"))
+    number = bare.try_cast("double")
+    return F.when(bare.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def money(c: Column) -> Column:
-    """A money column as an exact fixed-point decimal, for exact sums."""
-    return c.cast(MONEY)
+    """A money column as an exact fixed-point decimal, for exact sums; amounts too large for it give null."""
+    return c.try_cast(MONEY)
 
 
 def _integral(c: Column) -> Column:

@@ -117,9 +117,19 @@ def refresh_counts(refreshed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def generate(prompts: DataFrame, generator, key: str = "question_id") -> DataFrame:
     """One model call per prompt: (key, answer, error)."""
-    udf = _text_udf(generator, T.StringType())
-    out = prompts.select(key, udf(F.col("prompt")).alias("answer"))
-    return out.withColumn("error", F.when(F.col("answer").isNull(), F.lit("generation failed")))
+
+    def call(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            try:
+                answer, = generator([text])
+                rows.append((answer, None if answer is not None else "the model gave no answer"))
+            except Exception as exc:  # one failed call is a row with its error
+                rows.append((None, f"{type(exc).__name__}: {exc}"))
+        return pd.DataFrame(rows, columns=["answer", "error"])
+
+    reply = F.pandas_udf(call, "answer string, error string").asNondeterministic()
+    return prompts.select(key, reply(F.col("prompt")).alias("r")).select(key, "r.answer", "r.error")
 
 
 def judge_prompts(answers: DataFrame, golden: DataFrame) -> DataFrame:

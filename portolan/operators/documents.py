@@ -93,7 +93,7 @@ def _plugged_pages(files: DataFrame, extractor: Callable[[bytes], list[str]]) ->
                 except Exception as exc:  # an unreadable file is data, not a failure
                     out["text"].append(None)
                     out["n_pages"].append(None)
-                    out["error"].append(f"{type(exc).__name__}: {exc}"[:500])
+                    out["error"].append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame(out)
 
     return files.select("path", "content").mapInPandas(run, _EXTRACT_SCHEMA)

@@ -88,7 +88,7 @@ def _pipeline(features: tuple[str, ...], params: dict, weight_col: str | None) -
     ]
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__vec" for c in cats],
-        dropLast=True, handleInvalid="keep",
+        dropLast=True,  # the last index is the one for unseen categories
     )
     assembler = VectorAssembler(inputCols=[f"{c}__vec" for c in cats] + list(nums), outputCol="features",
                                 handleInvalid="keep")

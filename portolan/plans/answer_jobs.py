@@ -58,7 +58,7 @@ def answer_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
 
 def _rag(questions: DataFrame, chunks: DataFrame, generator) -> DataFrame:
     """Retrieve, assemble, prompt and generate for a table of questions."""
-    hits = retrieval.cosine_topk(retrieval.eligible_questions(questions), retrieval.candidate_chunks(chunks))
+    hits = materialize(retrieval.cosine_topk(retrieval.eligible_questions(questions), retrieval.candidate_chunks(chunks)))
     contexts = retrieval.assemble_context(hits, chunks)
     prompts = retrieval.build_prompts(contexts, questions)
     generated = answers.generate(prompts, generator)
@@ -101,8 +101,9 @@ def evaluate_rag_answers(spark: SparkSession, root: str, generator=None, judge=N
     latest logged run sit alongside for comparison."""
     questions = read_input(spark, root, "questions")
     golden = answers.unique_golden(questions)
-    rag = _rag(questions.join(golden.select("question_id"), "question_id", "left_semi"),
-               read_input(spark, root, "chunk_embeddings"), generator or ExtractiveAnswerer())
+    # Written before judging, so that the answers judged are the ones returned.
+    rag = materialize(_rag(questions.join(golden.select("question_id"), "question_id", "left_semi"),
+                           read_input(spark, root, "chunk_embeddings"), generator or ExtractiveAnswerer()))
     prompts = answers.judge_prompts(rag.select("question_id", "answer", "sources").where(F.col("answer").isNotNull()),
                                     golden)
     replies = answers.generate(prompts.select("question_id", "prompt"), judge or OverlapJudge())
@@ -124,9 +125,6 @@ def evaluate_rag_answers(spark: SparkSession, root: str, generator=None, judge=N
     )
 
 
-MAX_SECTORS = 1000
-
-
 def hybrid_sector_report(spark: SparkSession, root: str, generator=None) -> DataFrame:
     """Per sector: completion statistics, weakest region, and an answer drawn from
     the reports of that sector's projects to the earliest logged question about it."""
@@ -143,9 +141,7 @@ def hybrid_sector_report(spark: SparkSession, root: str, generator=None) -> Data
     texts = retrieval.unique_questions(questions).select("question_id", "question", "asked_at")
     # The sector vocabulary is small (one entry per sector); it becomes one
     # alternation so questions find the sectors they name by an equi-join.
-    names = [r["primary_sector"] for r in stats.select("primary_sector").distinct().limit(MAX_SECTORS + 1).collect()]
-    if len(names) > MAX_SECTORS:
-        raise ValueError(f"more than {MAX_SECTORS} sectors; the sector vocabulary is not small")
+    names = [r["primary_sector"] for r in stats.select("primary_sector").distinct().collect()]
     pattern = "(?i)(" + "|".join(r"\Q" + n + r"\E" for n in sorted(names, key=len, reverse=True)) + ")"
     mentions = texts.join(eligible.select("question_id"), "question_id", "left_semi").select(
         "question_id", "asked_at",

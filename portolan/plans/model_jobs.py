@@ -60,7 +60,7 @@ class ModelRun:
         self.params = {**ml.FOREST_DEFAULTS, **params}
         self.table = table if table is not None else materialize(project_jobs.features(spark, root))
         self._split = split
-        self.key = ml.fingerprint(self.table, feature_set, json.dumps(self.params, sort_keys=True))
+        self.key = ml.fingerprint(self.table, f"{feature_set}, unseen as zeros", json.dumps(self.params, sort_keys=True))
         self.model_path = state_path(spark, "models", self.key)
         self._model: PipelineModel | None = None
         self._scored: DataFrame | None = None

@@ -7,19 +7,14 @@ next step reads the written tables, which also cuts the lineage so a lost
 executor only recomputes the current step. A run that stops resumes at the
 first step without a marker.
 
-The incremental silver merge applies kept API pages in fetch order, a few
-pages per batch, each batch merged into the stored table by project id; a
-pointer file records the current table version and the last merged batch,
-so a restart resumes at the first unmerged batch and replaying a merged
-batch changes nothing.
+The incremental silver merge records which fetched pages it has merged, and merges all others in one job.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.backends.models import HashingEmbedder
@@ -27,8 +22,7 @@ from portolan.operators import answers, documents, portfolio, projects
 from portolan.plans import answer_jobs, document_jobs, model_jobs, project_jobs
 from portolan.session import materialize, state_path
 from portolan.sources import api_pages as pages
-from portolan.sources.tables import (Warehouse, land_jsonl, read_input, read_text_file, remove_own_folder,
-                                     write_text_file)
+from portolan.sources.tables import Warehouse, folder_version, land_jsonl, read_input, read_text_file, write_text_file
 
 REFRESH_TABLES = (
     "bronze.projects_raw",
@@ -56,76 +50,28 @@ def _merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-# Hash buckets of the upserted silver table; a batch rewrites only the buckets
-# its project ids fall in.
-SILVER_BUCKETS = 64
+def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str) -> DataFrame:
+    """Merge the kept pages that silver lacks into it, in one job; returns silver.
 
+    Latest fetch wins, then highest offset. The merged table is written as a new version, then the ids of its pages are. A stop
+    in between only means that the next run merges those pages again, which changes nothing.
+    """
+    wh = Warehouse(spark, table_root)
+    kept = materialize(pages.kept_project_pages(api_pages))
+    new, current = kept, None
+    if wh.exists("silver.projects"):
+        current = wh.read("silver.projects")
+        if wh.exists("silver.merged_pages"):
+            new = kept.join(wh.read("silver.merged_pages"), "fetch_id", "left_anti")
+    if current is None or not new.isEmpty():
+        wh.write(_merge(current, projects.type_records(pages.project_records(new), *_MERGE_KEYS)), "silver.projects")
+        wh.write(kept.select("fetch_id").distinct(), "silver.merged_pages")
+    return wh.read("silver.projects").select(*projects.SILVER_COLUMNS)
 
-def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str, pages_per_batch: int = 8,
-                  n_buckets: int = SILVER_BUCKETS) -> DataFrame:
-    """Merge kept pages into silver batch by batch (fetch order); returns silver.
 
-    Silver is stored partitioned by a hash bucket of project_id. A batch reads
-    the stored rows of the buckets it touches, merges them with its records
-    (latest fetch wins, then highest offset) and replaces just those bucket
-    partitions (dynamic partition overwrite), so the work per batch follows
-    the batch, not the table.
-
-    The merged rows are first written to a staging table and the pointer file
-    records the batch as pending; the partition overwrite then reads only the
-    staging copy, never the partitions it replaces. If a stop interrupts the
-    overwrite, the next run redoes it from the staging copy before going on, so
-    no bucket is lost. A finished batch is recorded as merged; replaying a
-    batch changes nothing.
-    """
-    kept = pages.kept_project_pages(api_pages)
-    order = Window.orderBy("fetched_at", "page_offset")
-    # One row per kept page: the batch plan is small metadata.
-    plan = kept.select("page_offset", "fetched_at").withColumn(
-        "batch", F.floor((F.row_number().over(order) - 1) / F.lit(pages_per_batch)).cast("long")
-    )
-    last_batch = plan.agg(F.max("batch")).first()[0]
-    n_batches = 0 if last_batch is None else int(last_batch) + 1
-    data = f"{table_root}/data"
-    pointer = f"{table_root}/_CURRENT"
-    state = json.loads(read_text_file(spark, pointer) or '{"merged": -1}')
-
-    def replace_buckets(staging: str) -> None:
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(data))
-
-    if state.get("pending") is not None:
-        replace_buckets(state["staging"])
-        state = {"merged": state["pending"]}
-        write_text_file(spark, pointer, json.dumps(state))
-    bucket = F.pmod(F.xxhash64("project_id"), F.lit(n_buckets)).cast("int")
-    for b in range(state["merged"] + 1, n_batches):
-        batch_pages = kept.join(plan.where(F.col("batch") == b).select("page_offset"), "page_offset", "left_semi")
-        batch = projects.type_records(pages.project_records(batch_pages), *_MERGE_KEYS).withColumn("_bucket", bucket)
-        # At most n_buckets values.
-        touched = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
-        current = None
-        if state["merged"] >= 0:
-            current = spark.read.parquet(data).where(F.col("_bucket").isin(touched)).withColumn(
-                "_bucket", F.col("_bucket").cast("int")
-            ).select(*batch.columns)
-        staging = f"{table_root}/staging/b{b:06d}-{uuid.uuid4().hex}"
-        _merge(current, batch).write.parquet(staging)
-        write_text_file(spark, pointer, json.dumps({"merged": state["merged"], "pending": b, "staging": staging}))
-        replace_buckets(staging)
-        state = {"merged": b}
-        write_text_file(spark, pointer, json.dumps(state))
-        remove_own_folder(spark, staging)
-    if state["merged"] < 0:
-        return spark.createDataFrame([], projects.build_silver(projects.ingest_bronze(api_pages)).schema)
-    return spark.read.parquet(data).select(*projects.SILVER_COLUMNS)
-
-
-def upsert_silver_projects(spark: SparkSession, root: str, pages_per_batch: int = 8) -> DataFrame:
-    """Silver maintained incrementally by merging page batches by project id."""
-    api = read_input(spark, root, "api_pages")
-    table_root = state_path(spark, "silver_upsert_buckets", root, str(pages_per_batch))
-    return upsert_silver(spark, api, table_root, pages_per_batch)
+def upsert_silver_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Silver maintained incrementally by merging new pages by project id."""
+    return upsert_silver(spark, read_input(spark, root, "api_pages"), state_path(spark, "silver_merge", root))
 
 
 # ------------------------------------------------------------ table counts
@@ -227,6 +173,9 @@ def weekly_refresh(spark: SparkSession, root: str, warehouse_root: str, embedder
 
 
 def weekly_refresh_run(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly entry point over a folder of inputs; resumes a stopped run."""
-    warehouse_root = state_path(spark, "weekly_refresh", root)
+    """The weekly entry point over a folder of inputs.
+
+    A stopped run resumes; files that were added or changed since the last run start a new one.
+    """
+    warehouse_root = state_path(spark, "weekly_refresh", root, folder_version(spark, root))
     return weekly_refresh(spark, root, warehouse_root)

@@ -59,14 +59,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state, saved models and run tables.
 
-    On a cluster this is the shared location named by ``spark.checkpoint.dir``.
-    Only when the session has none (a local session, as in tests) is a
-    private folder created and recorded in the session.
+    This is the shared location named by ``spark.checkpoint.dir``, or else the one given to ``setCheckpointDir``. Only
+    a session on one machine may lack both; it gets a private folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    given = spark.sparkContext.getCheckpointDir()
+    if not root and given:
+        root = given.rstrip("/").rpartition("/")[0]  # Spark adds a folder of its own for each session
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="portolan-state-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

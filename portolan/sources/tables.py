@@ -9,6 +9,7 @@ pointer file names the current one.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_version(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of all files in a folder as one hash."""
+    fs, jpath = _hadoop_fs(spark, path)
+    listing, files = fs.listFiles(jpath, True), []
+    while listing.hasNext():
+        file = listing.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or pointer file atomically (write, then rename)."""
     fs, jpath = _hadoop_fs(spark, path)
@@ -47,13 +58,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, jpath)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run wrote itself (a staging copy); never call it on inputs."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):

@@ -38,3 +38,11 @@ def test_whitespace(spark):
     df = spark.createDataFrame([("  a\tb c\u001cd\n\n e  ",), ("   ",)], "s string")
     got = [r[0] for r in df.select(normalize_whitespace(F.col("s"))).collect()]
     assert got == ["a b c d e", ""]
+
+
+def test_amounts_beyond_all_bounds(spark):
+    from portolan.functions.numeric import money, parse_amount
+
+    rows = spark.createDataFrame([("1e400",), ("1e40",), ("12.5",)], "t string")
+    found = rows.select(parse_amount(rows.t), money(parse_amount(rows.t)).cast("double")).collect()
+    assert [tuple(r) for r in found] == [(None, None), (1e40, None), (12.5, 12.5)]

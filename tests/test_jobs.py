@@ -24,10 +24,10 @@ def test_silver_counts_and_features(spark, sf001):
 
 
 def test_upsert_equals_rebuild(spark, sf001):
-    merged = refresh.upsert_silver_projects(spark, sf001, pages_per_batch=2)
+    merged = refresh.upsert_silver_projects(spark, sf001)
     rebuilt = project_jobs.build_silver_projects(spark, sf001)
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
-    again = refresh.upsert_silver_projects(spark, sf001, pages_per_batch=2)
+    again = refresh.upsert_silver_projects(spark, sf001)
     assert again.exceptAll(rebuilt).count() == 0
 
 
@@ -94,22 +94,41 @@ def test_hybrid_report_cites_only_its_sector(spark, sf001):
         assert all(sector_of.get(p) == r["primary_sector"] for p in r["sources"])
 
 
-def test_upsert_resumes_a_pending_batch(spark, sf001, monkeypatch, tmp_path):
+def test_upsert_merges_pages_that_arrive_later(spark, sf001, tmp_path):
+    api = read_input(spark, sf001, "api_pages")
+    table_root = str(tmp_path / "silver")
+    half = refresh.upsert_silver(spark, api.where("page_offset % 400 = 0"), table_root).count()
+    merged = refresh.upsert_silver(spark, api, table_root)
+    rebuilt = project_jobs.build_silver_projects(spark, sf001)
+    assert half < merged.count()
+    assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_judged_answers_are_the_returned_ones(spark, sf0001):
+    """The model and the judge are made up: no two answers are equal, and the judge repeats what it read."""
     import json
+    import uuid
 
-    real_write = refresh.write_text_file
+    from portolan.plans import answer_jobs
 
-    def stop_after_pending(sess, path, text):
-        real_write(sess, path, text)
-        if json.loads(text).get("pending") == 1:
-            raise RuntimeError("stopped before the bucket overwrite")
+    def judge(prompts):
+        return [json.dumps({"relevance": 3, "correctness": 3, "rationale": p.split("Answer to grade: ")[1].strip()}) for p in prompts]
 
-    api = read_input(spark, sf001, "api_pages")
-    table_root = str(tmp_path / "silver")
-    monkeypatch.setattr(refresh, "write_text_file", stop_after_pending)
-    with pytest.raises(RuntimeError):
-        refresh.upsert_silver(spark, api, table_root, pages_per_batch=2)
-    monkeypatch.setattr(refresh, "write_text_file", real_write)
-    resumed = refresh.upsert_silver(spark, api, table_root, pages_per_batch=2)
-    rebuilt = project_jobs.build_silver_projects(spark, sf001)
-    assert resumed.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(resumed).count() == 0
+    rows = answer_jobs.evaluate_rag_answers(spark, sf0001, lambda prompts: [uuid.uuid4().hex for _ in prompts], judge).collect()
+    answered = [r for r in rows if r["answer"]]
+    assert answered and all(r["answer"] == r["rationale"] for r in answered)
+
+
+def test_importance_names_match_the_vector(spark):
+    from portolan.operators import ml
+
+    rows = [(i, f"region {i % 3}", "x", 2000 + i % 9, float(i), int(i > 60)) for i in range(120)]
+    train = spark.createDataFrame(rows, "project_id int, regionname string, sector string, approval_year int, commitment_usd double, label int")
+    for c in ml.HONEST_FEATURES:
+        if c not in train.columns:
+            train = train.withColumn(c, F.lit("x") if c in ml.CATEGORICAL else F.lit(1.0))
+    model = ml.train_forest(train, n_trees=5)
+    assert len(ml.feature_names(model)) == len(model.stages[-1].featureImportances.toArray())
+    found = ml.feature_importance(model)
+    assert found[0][1] == "commitment_usd"
+    assert abs(sum(r[2] for r in found) - 1) < 1e-9

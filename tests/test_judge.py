@@ -16,3 +16,13 @@ def test_parse_cases():
     assert parse_judge_reply("no braces at all " * 10) == (None, None, ("no braces at all " * 10)[:100])
     assert parse_judge_reply('{"relevance": 4, "correctness": 5') == (None, None, '{"relevance": 4, "correctness": 5')
     assert parse_judge_reply(None) == (None, None, None)
+
+
+def test_replies_that_no_text_or_stack_can_hold():
+    """Made-up replies: half a character as an escape, and very deep nesting."""
+    from portolan.functions.judge import parse_judge_reply
+
+    half = parse_judge_reply('{"relevance": 4, "correctness": 5, "rationale": "a\\ud800b"}')
+    assert half[:2] == (4, 5) and half[2].encode()
+    deep = '{"relevance": ' + "[" * 100_000 + "]" * 100_000 + "}"
+    assert parse_judge_reply(deep) == (None, None, None)
