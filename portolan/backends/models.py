@@ -10,7 +10,7 @@ The backends here run offline and deterministically, so the data flow can be
 tested end to end without network access:
 
 * ``HashingEmbedder``   signed feature hashing of word tokens to unit vectors
-* ``ExtractiveAnswerer`` answers with the opening of the best-ranked passage
+* ``ExtractiveAnswerer`` answers by quoting the passages it was given
 * ``OverlapJudge``      scores an answer by word overlap with the reference
 
 They say nothing about answer quality; swap in real models for that.
@@ -51,23 +51,20 @@ class HashingEmbedder:
         return [self.embed_one(t) if isinstance(t, str) else None for t in texts]
 
 
-_PASSAGE = re.compile(r"\[Project ([^\]]*)\]\n(.*?)(?:\n\n---\n\n|\n\nQuestion: )", re.DOTALL)
+_PASSAGE = re.compile(r"\[Project ([^\]]*)\]\n(.*?)(?=\n\n---\n\n|\n\nQuestion: )", re.DOTALL)
 
 
 class ExtractiveAnswerer:
-    """Answers a grounded prompt with the opening of its first passage, cited."""
+    """Answers a grounded prompt with its passages, each cited."""
 
-    def __init__(self, model: str = "extractive-v1", max_chars: int = 600):
+    def __init__(self, model: str = "extractive-v1"):
         self.model = model
-        self.max_chars = max_chars
 
     def answer(self, prompt: str) -> str:
-        match = _PASSAGE.search(prompt)
-        if match is None:
+        passages = _PASSAGE.findall(prompt)
+        if not passages:
             return "The reports in the context are insufficient to answer this question."
-        project, passage = match.group(1), match.group(2).strip()
-        snippet = passage[: self.max_chars].rsplit(" ", 1)[0] if len(passage) > self.max_chars else passage
-        return f"According to [Project {project}]: {snippet}"
+        return "\n".join(f"According to [Project {project}]: {passage.strip()}" for project, passage in passages)
 
     def __call__(self, prompts: list[str]) -> list[str | None]:
         return [self.answer(p) if isinstance(p, str) else None for p in prompts]

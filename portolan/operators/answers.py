@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from portolan.backends.models import JUDGE_INSTRUCTION
 from portolan.functions.judge import judge_scores
+from portolan.functions.text import is_blank
 from portolan.operators.retrieval import unique_questions
 
 VECTOR = T.ArrayType(T.FloatType())
@@ -45,11 +46,12 @@ def _text_udf(backend, return_type):
 
 
 def embed_texts(df: DataFrame, embedder, text_col: str = "text", out_col: str = "embedding") -> DataFrame:
-    """Adds one vector per row; each distinct text is embedded once."""
+    """Adds one vector per row; each distinct text is embedded once. Vectors come back by a hash of the text."""
     udf = _text_udf(embedder, VECTOR)
-    distinct = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    vectors = distinct.select(text_col, udf(F.col(text_col)).alias(out_col))
-    return df.join(vectors, text_col, "left")
+    keyed = df.withColumn("_text_key", F.sha2(text_col, 256))
+    distinct = keyed.where(F.col(text_col).isNotNull()).groupBy("_text_key").agg(F.first(text_col).alias("_text"))
+    vectors = distinct.select("_text_key", udf(F.col("_text")).alias(out_col))
+    return keyed.join(vectors, "_text_key", "left").drop("_text_key")
 
 
 def embed_all(chunks: DataFrame, embedder) -> DataFrame:
@@ -103,15 +105,34 @@ def refresh_plan(current: DataFrame, stored: DataFrame, model: str, dim: int) ->
 
 
 def refresh_counts(refreshed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Kept, embedded and dropped chunk counts of one refresh."""
-    kept_ids = refreshed.where(F.col("status") == KEPT).select("chunk_id")
-    dropped = stored.join(kept_ids, "chunk_id", "left_anti").agg(F.count("*").alias("dropped"))
+    """Chunks that one refresh kept and embedded, and stored chunks that no longer exist."""
+    dropped = stored.join(refreshed.select("chunk_id"), "chunk_id", "left_anti").agg(F.count("*").alias("n_dropped"))
     counts = refreshed.agg(
-        F.count_if(F.col("status") == KEPT).alias("kept"), F.count_if(F.col("status") == EMBEDDED).alias("embedded")
+        F.count_if(F.col("status") == KEPT).alias("n_kept"), F.count_if(F.col("status") == EMBEDDED).alias("n_embedded")
     )
     return counts.crossJoin(dropped)
 
 
+def embed_questions(questions: DataFrame, embedder, reuse: bool = True) -> DataFrame:
+    """Every question that isn't blank with a vector: the stored one where usable, else the embedder's.
+
+    With ``reuse`` off all questions are embedded anew, for an embedder other than the one that made the stored vectors.
+    """
+    asked = unique_questions(questions.where(F.col("question").isNotNull() & ~is_blank(F.col("question"))))
+    usable = F.lit(reuse) & (F.size("embedding") == embedder.dim) & F.exists("embedding", lambda x: x != 0)
+    rows = asked.withColumn("status", F.when(usable, KEPT).otherwise(EMBEDDED))
+    fresh = embed_texts(rows.where(F.col("status") == EMBEDDED).drop("embedding"), embedder, "question")
+    return rows.where(F.col("status") == KEPT).unionByName(fresh)
+
+
+def with_vectors(chunks: DataFrame, embedder) -> DataFrame:
+    """Stored chunks with vectors of one embedder: the stored ones if it made them, else new ones."""
+    usable = F.coalesce((F.col("model") == embedder.model) & (F.size("embedding") == embedder.dim), F.lit(False))
+    rows = chunks.select("chunk_id", "project_id", "text", "embedding", usable.alias("_usable"))
+    fresh = embed_texts(rows.where(~F.col("_usable")).drop("embedding"), embedder)
+    return rows.where("_usable").unionByName(fresh).drop("_usable")
+
+
 # ------------------------------------------------------------ answering
 
 
@@ -210,3 +231,17 @@ def passages_column(hits: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("rank", "chunk_id", "project_id", "score"))).alias("passages")
     )
 
+
+def citation_audit(model_replies: DataFrame, sources: DataFrame) -> DataFrame:
+    """The project ids each logged answer cites, and those among them that were not retrieved for its question.
+
+    An answer is grounded if it cites something and all of it was retrieved. Nothing is known about the last two columns
+    where the question has no retrieved passages.
+    """
+    ids = F.regexp_extract_all("reply", F.lit(r"(?<![A-Za-z0-9])P[0-9]+(?![A-Za-z0-9])"), F.lit(0))
+    cited = model_replies.where((F.col("kind") == "answer") & F.col("reply").isNotNull()).select(
+        "reply_id", "question_id", "run_name", F.array_sort(F.array_distinct(ids)).alias("cited"))
+    return cited.join(sources.select("question_id", "sources"), "question_id", "left").select(
+        "reply_id", "question_id", "run_name", "cited", F.array_except("cited", "sources").alias("unsupported"),
+        F.when(F.col("sources").isNotNull(), (F.size("cited") > 0) & (F.size(F.array_except("cited", "sources")) == 0)).alias("grounded"),
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import exact_epoch_seconds, whole_epoch_seconds
-from portolan.functions.numeric import pct_half_up, round_half_up_quotient
+from portolan.functions.numeric import money, pct_half_up, round_half_up_quotient
 
 REFRESH_JOB_ID = "731904455210386"
 ETL_USER = "etl-owner@corp.example"
@@ -257,3 +257,29 @@ def user_activity_summary(audit: DataFrame, history: DataFrame) -> DataFrame:
         F.least("a_first", "q_first").alias("first_seen"),
         F.greatest("a_last", "q_last").alias("last_seen"),
     )
+
+
+def job_billed_usage(billing: DataFrame, job_runs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Billed usage per job, month and unit, and the part of it spent on runs that did not succeed.
+
+    Retractions carry negative quantities, so they cancel the rows they take back. Usage is first added up per run, which
+    keeps a run's hour slices from multiplying it and leaves few rows for the joins.
+    """
+    run = F.col("usage_metadata.job_run_id").alias("run_id")
+    per_run = (
+        billing.where(F.col("usage_metadata.job_id").isNotNull())
+        .groupBy(F.col("usage_metadata.job_id").alias("job_id"), F.trunc("usage_date", "month").alias("month"), "usage_unit", run)
+        .agg(F.sum(money(F.col("usage_quantity"))).alias("used"))
+    )
+    failed = job_run_summary(job_runs).where(F.col("final_state") != "SUCCEEDED").select("run_id", F.lit(True).alias("failed"))
+    names = jobs.groupBy("job_id").agg(F.max("name").alias("job_name"))
+    total = per_run.join(failed, "run_id", "left").groupBy("job_id", "month", "usage_unit").agg(
+        F.count("run_id").alias("n_runs"),
+        F.sum("used").alias("quantity"),
+        F.coalesce(F.sum(F.when(F.col("failed"), F.col("used"))), F.lit(0)).alias("unsuccessful"),
+    )
+    return total.join(names, "job_id", "left").select(
+        "job_id", "month", "usage_unit", "job_name", "n_runs",
+        F.round("quantity", 4).cast("double").alias("quantity"),
+        F.round("unsuccessful", 4).cast("double").alias("unsuccessful_quantity"),
+    )

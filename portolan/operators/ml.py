@@ -152,15 +152,10 @@ def _score_counts(df: DataFrame, label: str, score_col: str, parts: list[str]) -
     d = df.groupBy(*parts, F.col(score_col).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    span = d.groupBy(*parts).agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi"))
-    buckets = 1024
-    width = F.col("_hi") - F.col("_lo")
-    d = d.join(span, parts) if parts else d.crossJoin(F.broadcast(span))
-    d = d.withColumn(
-        "_bk",
-        F.when(width > 0, F.least(F.floor((F.col("_s") - F.col("_lo")) / width * buckets), F.lit(buckets - 1)))
-        .otherwise(F.lit(0)).cast("int"),
-    )
+    # Buckets hold about equally many distinct scores, however the scores are spread.
+    cuts = d.groupBy(*parts).agg(F.percentile_approx("_s", [i / 256 for i in range(1, 256)]).alias("_cuts"))
+    d = d.join(cuts, parts) if parts else d.crossJoin(F.broadcast(cuts))
+    d = d.withColumn("_bk", F.size(F.filter("_cuts", lambda c: c < F.col("_s")))).drop("_cuts")
     per_bucket = d.groupBy(*parts, "_bk").agg(F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg"))
     before = Window.partitionBy(*parts).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(
@@ -180,11 +175,11 @@ def ranking_metrics(df: DataFrame, label: str = "label", score_col: str = "score
                     parts: list[str] | None = None) -> DataFrame:
     """ROC AUC (ties half) and average precision per partition; null if a class is absent."""
     parts = parts or []
+    df = df.where(F.col(score_col).isNotNull())
     c = _score_counts(df, label, score_col, parts)
     big = "decimal(38,0)"
-    pos_total = F.sum("_pos").over(Window.partitionBy(*parts)) if parts else F.sum("_pos").over(Window.partitionBy())
-    neg_total = F.sum("_neg").over(Window.partitionBy(*parts)) if parts else F.sum("_neg").over(Window.partitionBy())
-    c = c.withColumn("_P", pos_total).withColumn("_N", neg_total)
+    totals = df.groupBy(*parts).agg(F.count_if(F.col(label) == 1).alias("_P"), F.count_if(F.col(label) == 0).alias("_N"))
+    c = c.join(totals, parts) if parts else c.crossJoin(F.broadcast(totals))
     tp = F.col("_P") - F.col("_pos_below")
     fp = F.col("_N") - F.col("_neg_below")
     agg = c.groupBy(*parts).agg(

@@ -231,6 +231,17 @@ def sector_completion(features: DataFrame, sector: str = "Social Protection") ->
     )
 
 
+def regions_by_sector(features: DataFrame) -> DataFrame:
+    """Per sector, what ``sector_completion`` says of it, as one array with the worst region first."""
+    row = F.struct(
+        "rate", "region", "n_projects",
+        pct_half_up(F.col("closed"), F.col("n_projects")).alias("completion_rate_pct"),
+        round_half_up_quotient(F.col("commitment"), F.col("n_projects") * F.lit(MILLION), 1).alias("avg_commitment_musd"),
+    )
+    ranked = _region_rates(features, ["primary_sector"]).groupBy("primary_sector").agg(F.array_sort(F.collect_list(row)).alias("r"))
+    return ranked.select("primary_sector", F.transform("r", lambda x: x.dropFields("rate")).alias("regions"))
+
+
 def lowest_region_by_sector(features: DataFrame) -> DataFrame:
     """For every sector, the known region with the lowest completion rate.
 

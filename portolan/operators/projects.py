@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import parse_mixed_date
@@ -61,17 +61,27 @@ PARSED_FIELDS = (
 )
 
 
+# The bronze columns silver is made of. Long texts such as abstracts stay out of its shuffle.
+SILVER_SOURCES = (
+    "project_id", "fetched_at", "page_offset", "project_name", "countryshortname", "regionname", "sector_name", "lendinginstr",
+    "status", "boardapprovaldate", "closingdate", "totalamt",
+)
+
+
 def ingest_bronze(
     api_pages: DataFrame,
     ingest_time: _dt.datetime | None = None,
     max_offset: int | None = None,
+    kept: DataFrame | None = None,
 ) -> DataFrame:
     """Bronze rows: every record of every page the replayed scan keeps.
 
     ``_ingested_at`` is ``ingest_time``; when not given, the time of the last
-    logged project fetch, so a replay of the same log is reproducible.
+    logged project fetch, so a replay of the same log is reproducible. ``kept``
+    holds the kept pages if the caller has them already.
     """
-    kept = pages.kept_project_pages(api_pages, max_offset)
+    if kept is None:
+        kept = pages.kept_project_pages(api_pages, max_offset)
     records = pages.project_records(kept)
     if ingest_time is None:
         stamp = (
@@ -118,12 +128,31 @@ def build_silver(bronze: DataFrame) -> DataFrame:
     Text columns are kept exactly as given; dates accept the ISO and US forms;
     amounts drop commas and reject NaN, infinities and junk.
     """
-    return type_records(latest_records(bronze))
+    return type_records(latest_records(bronze.select(*SILVER_SOURCES)))
+
+
+def project_history(bronze: DataFrame) -> DataFrame:
+    """Every version of each project's silver values, numbered from 1, with the time it was valid.
+
+    A record that repeats the values before it continues their version, so values that change and change back give three.
+    A project has one record per fetched page it was on, so ordering them per project stays small.
+    """
+    values = [c for c in SILVER_COLUMNS if c != "project_id"]
+    in_order = Window.partitionBy("project_id").orderBy("fetched_at", "page_offset")
+    records = type_records(bronze.select(*SILVER_SOURCES), "fetched_at", "page_offset")
+    before = F.lag(F.struct(*values)).over(in_order)
+    starts = records.withColumn("_new", before.isNull() | ~before.eqNullSafe(F.struct(*values))).where("_new")
+    valid_to = F.lead("fetched_at").over(in_order)
+    return starts.select(
+        "project_id", F.row_number().over(in_order).alias("version"), *values,
+        F.col("fetched_at").alias("valid_from"), valid_to.alias("valid_to"),
+        F.lead(F.lit(1)).over(in_order).isNull().alias("is_current"),
+    )
 
 
 def silver_parse_issues(bronze: DataFrame) -> DataFrame:
     """Quarantine: raw date and amount texts of surviving records that did not parse."""
-    latest = latest_records(bronze)
+    latest = latest_records(bronze.select(*SILVER_SOURCES))
     typed = type_records(latest).select("project_id", *[c for _, c in PARSED_FIELDS])
     joined = latest.select("project_id", *[f for f, _ in PARSED_FIELDS]).join(typed, "project_id")
     issues = F.array(*[

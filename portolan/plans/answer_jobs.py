@@ -2,21 +2,23 @@
 
 Backends default to the offline stand-ins of ``portolan.backends.models``;
 pass hosted-model clients with the same call signature to use real models.
+Stored vectors are searched only if the embedder's model made them; otherwise
+questions and chunks are both embedded anew, so that their vectors compare.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.backends.models import ExtractiveAnswerer, HashingEmbedder, OverlapJudge
-from portolan.functions.text import normalize_question
-from portolan.operators import answers, documents, portfolio, projects, retrieval
+from portolan.operators import answers, portfolio, retrieval
 from portolan.plans import document_jobs, project_jobs
 from portolan.session import materialize
-from portolan.sources.tables import read_input
+from portolan.sources.tables import pipeline_tables, read_input
 
 CURRENT_MODEL = "embed-large-v1"
+NO_PASSAGES = "no report passages were found"
 
 
 def _embedder(embedder=None):
@@ -25,14 +27,31 @@ def _embedder(embedder=None):
 
 def refresh_chunk_embeddings(spark: SparkSession, root: str, embedder=None, force: bool = False) -> DataFrame:
     """Current chunks with stored vectors kept where valid, the rest embedded."""
-    return answers.refresh_embeddings(
+    return pipeline_tables(spark, root).replace(answers.refresh_embeddings(
         document_jobs.chunks(spark, root), read_input(spark, root, "chunk_embeddings"), _embedder(embedder), force
-    )
+    ), "docs.icr_embeddings")
+
+
+def embedding_refresh_counts(spark: SparkSession, root: str, embedder=None) -> DataFrame:
+    """How many chunks one embedding refresh kept, embedded and dropped."""
+    return answers.refresh_counts(refresh_chunk_embeddings(spark, root, embedder), read_input(spark, root, "chunk_embeddings"))
+
+
+def embed_questions(spark: SparkSession, root: str, embedder=None) -> DataFrame:
+    """Every question that isn't blank with a vector."""
+    return answers.embed_questions(read_input(spark, root, "questions"), _embedder(embedder)).select(
+        "question_id", "question", "status", "embedding")
+
+
+def answer_citation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether logged answers cite projects, and only those retrieved for the question."""
+    return answers.citation_audit(read_input(spark, root, "model_replies"), document_jobs.cited_sources(spark, root))
 
 
 def embed_all_chunks(spark: SparkSession, root: str, embedder=None) -> DataFrame:
     """Every current chunk embedded with the configured model."""
-    return answers.embed_all(document_jobs.chunks(spark, root), _embedder(embedder))
+    return pipeline_tables(spark, root).replace(
+        answers.embed_all(document_jobs.chunks(spark, root), _embedder(embedder)), "docs.icr_embeddings")
 
 
 def embedding_refresh_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -56,17 +75,20 @@ def answer_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _rag(questions: DataFrame, chunks: DataFrame, generator) -> DataFrame:
+def _search_embedder(embedder=None):
+    return embedder or HashingEmbedder("hashed-words-v1", 1024)
+
+
+def _rag(questions: DataFrame, chunks: DataFrame, embedder, generator) -> DataFrame:
     """Retrieve, assemble, prompt and generate for a table of questions."""
-    hits = materialize(retrieval.cosine_topk(retrieval.eligible_questions(questions), retrieval.candidate_chunks(chunks)))
-    contexts = retrieval.assemble_context(hits, chunks)
-    prompts = retrieval.build_prompts(contexts, questions)
-    generated = answers.generate(prompts, generator)
-    return (
-        generated.join(retrieval.cited_sources(hits), "question_id")
-        .join(answers.passages_column(hits), "question_id")
-        .join(retrieval.unique_questions(questions).select("question_id", "question"), "question_id")
-        .select("question_id", "question", "answer", "error", "sources", "passages")
+    asked = materialize(answers.embed_questions(questions, embedder, reuse=embedder.model == CURRENT_MODEL))
+    vectors = materialize(answers.with_vectors(chunks, embedder))
+    hits = materialize(retrieval.cosine_topk(retrieval.eligible_questions(asked), retrieval.candidate_chunks(vectors)))
+    generated = answers.generate(retrieval.build_prompts(retrieval.assemble_context(hits, chunks), asked), generator)
+    found = generated.join(retrieval.cited_sources(hits), "question_id").join(answers.passages_column(hits), "question_id")
+    return asked.select("question_id", "question").join(found, "question_id", "left").select(
+        "question_id", "question", "answer",
+        F.when(F.col("answer").isNull(), F.coalesce("error", F.lit(NO_PASSAGES))).alias("error"), "sources", "passages",
     )
 
 
@@ -76,9 +98,9 @@ def generate_answers(spark: SparkSession, root: str, generator=None) -> DataFram
     return answers.generate(prompts, generator or ExtractiveAnswerer())
 
 
-def rag_answer_questions(spark: SparkSession, root: str, generator=None) -> DataFrame:
-    """Answer, sources and passages for every eligible question."""
-    return _rag(read_input(spark, root, "questions"), read_input(spark, root, "chunk_embeddings"),
+def rag_answer_questions(spark: SparkSession, root: str, generator=None, embedder=None) -> DataFrame:
+    """Answer, sources and passages for every question that isn't blank."""
+    return _rag(read_input(spark, root, "questions"), read_input(spark, root, "chunk_embeddings"), _search_embedder(embedder),
                 generator or ExtractiveAnswerer())
 
 
@@ -96,19 +118,24 @@ def judge_answers(spark: SparkSession, root: str, judge=None) -> DataFrame:
     )
 
 
-def evaluate_rag_answers(spark: SparkSession, root: str, generator=None, judge=None) -> DataFrame:
+def evaluate_rag_answers(spark: SparkSession, root: str, generator=None, judge=None, embedder=None) -> DataFrame:
     """Answer and judge every golden question; recorded judge scores of the
     latest logged run sit alongside for comparison."""
-    questions = read_input(spark, root, "questions")
+    return evaluation(*(read_input(spark, root, t) for t in ("questions", "chunk_embeddings", "model_replies")),
+                      generator, judge, embedder)
+
+
+def evaluation(questions: DataFrame, chunks: DataFrame, replies_log: DataFrame, generator=None, judge=None,
+               embedder=None) -> DataFrame:
+    """One row per golden question with its answer, scores, rationale and sources."""
     golden = answers.unique_golden(questions)
     # Written before judging, so that the answers judged are the ones returned.
     rag = materialize(_rag(questions.join(golden.select("question_id"), "question_id", "left_semi"),
-                           read_input(spark, root, "chunk_embeddings"), generator or ExtractiveAnswerer()))
+                           chunks, _search_embedder(embedder), generator or ExtractiveAnswerer()))
     prompts = answers.judge_prompts(rag.select("question_id", "answer", "sources").where(F.col("answer").isNotNull()),
                                     golden)
     replies = answers.generate(prompts.select("question_id", "prompt"), judge or OverlapJudge())
     scored = answers.parse_replies(replies.withColumnRenamed("answer", "reply").select("question_id", "reply"))
-    replies_log = read_input(spark, root, "model_replies")
     logged = answers.judge_reply_scores(replies_log)
     latest_run = replies_log.where(F.col("kind") == "judge").agg(F.max_by("run_name", "requested_at").alias("run_name"))
     recorded = logged.join(latest_run, "run_name", "left_semi").groupBy("question_id").agg(
@@ -125,71 +152,26 @@ def evaluate_rag_answers(spark: SparkSession, root: str, generator=None, judge=N
     )
 
 
-def hybrid_sector_report(spark: SparkSession, root: str, generator=None) -> DataFrame:
-    """Per sector: completion statistics, weakest region, and an answer drawn from
-    the reports of that sector's projects to the earliest logged question about it."""
-    # Silver feeds the features, the sector list and the chunk links: built once.
-    silver = materialize(project_jobs.silver(spark, root))
-    feats = projects.build_features(silver)
-    stats = feats.groupBy("primary_sector").agg(F.count("*").alias("n_projects"), F.sum("label").alias("closed"))
-    weakest = portfolio.lowest_region_by_sector(feats).select(
-        "primary_sector", F.col("region").alias("weakest_region"),
-        F.col("completion_rate_pct").alias("weakest_region_rate_pct"),
-    )
-    questions = read_input(spark, root, "questions")
-    eligible = retrieval.eligible_questions(questions)
-    texts = retrieval.unique_questions(questions).select("question_id", "question", "asked_at")
-    # The sector vocabulary is small (one entry per sector); it becomes one
-    # alternation so questions find the sectors they name by an equi-join.
-    names = [r["primary_sector"] for r in stats.select("primary_sector").distinct().collect()]
-    pattern = "(?i)(" + "|".join(r"\Q" + n + r"\E" for n in sorted(names, key=len, reverse=True)) + ")"
-    mentions = texts.join(eligible.select("question_id"), "question_id", "left_semi").select(
-        "question_id", "asked_at",
-        F.explode(F.array_distinct(F.transform(
-            F.regexp_extract_all(normalize_question(F.col("question")), F.lit(pattern), 1), lambda m: F.lower(m)
-        ))).alias("_sector_key"),
-    )
-    sectors = stats.select("primary_sector", F.lower("primary_sector").alias("_sector_key"))
-    matched = (
-        mentions.join(sectors, "_sector_key")
-        .groupBy("primary_sector")
-        .agg(F.min_by("question_id", F.struct("asked_at", "question_id")).alias("question_id"))
-    )
+def hybrid_sector_report(spark: SparkSession, root: str, generator=None, embedder=None) -> DataFrame:
+    """Per sector: completion by region, the weakest region, and what the reports say about challenges and lessons."""
+    embedder = _search_embedder(embedder)
+    feats = materialize(project_jobs.features(spark, root))
+    question = F.concat(F.lit("What challenges and lessons are reported in "), F.col("primary_sector"), F.lit(" projects?"))
+    sectors = materialize(feats.select("primary_sector").distinct().select(
+        "primary_sector", question.alias("question"), F.monotonically_increasing_id().alias("question_id"), F.lit(5).alias("k")))
     chunks = read_input(spark, root, "chunk_embeddings")
-    linked = documents.link_chunks_to_projects(chunks, silver)
-    scoped_chunks = retrieval.candidate_chunks(chunks).join(
-        linked.where(F.col("primary_sector").isNotNull()).select("chunk_id", "primary_sector"), "chunk_id"
-    )
-    # One retrieval per (sector, question), over that sector's chunks only. The
-    # matched table has one row per sector (bounded above), so numbering it is cheap.
-    per_sector_q = matched.join(eligible, "question_id").withColumn(
-        "_qid", F.row_number().over(Window.orderBy("primary_sector")).cast("long")
-    )
-    hits = retrieval.cosine_topk(
-        per_sector_q.select(F.col("_qid").alias("question_id"), "k", "embedding", "primary_sector"),
-        scoped_chunks.select("chunk_id", "project_id", "embedding", "primary_sector"),
-        scope="primary_sector",
-        q_blocks=retrieval.block_count(len(names)),
-    )
-    contexts = retrieval.assemble_context(hits, chunks)
-    qtext = per_sector_q.join(texts.select("question_id", "question"), "question_id").select(
-        F.col("_qid").alias("question_id"), "question"
-    )
-    prompts = retrieval.build_prompts(contexts, qtext)
-    generated = answers.generate(prompts, generator or ExtractiveAnswerer())
-    answered = per_sector_q.select("primary_sector", F.col("question_id").alias("source_question_id"),
-                                   F.col("_qid").alias("question_id")).join(
-        generated, "question_id", "left").join(retrieval.cited_sources(hits), "question_id", "left")
-    from portolan.functions.numeric import pct_half_up
-
+    asked = materialize(answers.embed_texts(sectors, embedder, "question"))
+    vectors = materialize(answers.with_vectors(chunks, embedder))
+    hits = materialize(retrieval.cosine_topk(retrieval.eligible_questions(asked), retrieval.candidate_chunks(vectors)))
+    generated = answers.generate(retrieval.build_prompts(retrieval.assemble_context(hits, chunks), sectors),
+                                 generator or ExtractiveAnswerer())
     return (
-        stats.join(weakest, "primary_sector", "left")
-        .join(answered, "primary_sector", "left")
+        sectors.join(portfolio.regions_by_sector(feats), "primary_sector", "left")
+        .join(generated, "question_id", "left")
+        .join(retrieval.cited_sources(hits), "question_id", "left")
         .select(
-            "primary_sector", "n_projects",
-            pct_half_up(F.col("closed"), F.col("n_projects")).alias("completion_rate_pct"),
-            "weakest_region", "weakest_region_rate_pct",
-            F.col("source_question_id").alias("question_id"),
-            "answer", "sources",
+            "primary_sector", F.coalesce("regions", F.array()).alias("regions"), F.get("regions", F.lit(0))["region"].alias("lowest_region"),
+            "question", "answer", F.when(F.col("answer").isNull(), F.coalesce("error", F.lit(NO_PASSAGES))).alias("error"),
+            F.coalesce("sources", F.array()).alias("sources"),
         )
     )

@@ -46,6 +46,16 @@ def table_history_report(spark: SparkSession, root: str) -> DataFrame:
     return audit.table_history_report(read_input(spark, root, "table_history"))
 
 
+def recent_billing(spark: SparkSession, root: str) -> DataFrame:
+    """The latest billing rows of the period, all columns."""
+    return audit.recent_billing(read_input(spark, root, "billing"), tie_break=("record_id",))
+
+
+def job_billed_usage(spark: SparkSession, root: str) -> DataFrame:
+    """What each job costs per month, and how much of it went into runs that did not succeed."""
+    return audit.job_billed_usage(*(read_input(spark, root, t) for t in ("billing", "job_runs", "jobs")))
+
+
 def job_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return audit.job_run_summary(read_input(spark, root, "job_runs"))
 

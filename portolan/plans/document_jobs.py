@@ -9,7 +9,7 @@ from portolan.operators import documents, projects, retrieval
 from portolan.plans import project_jobs
 from portolan.sources import api_pages as pages
 from portolan.session import materialize
-from portolan.sources.tables import read_input
+from portolan.sources.tables import pipeline_tables, read_input
 
 SCOPED_SECTOR = "Social Protection"
 
@@ -36,8 +36,10 @@ def report_listing_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_report_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Report metadata: manifest entries whose file was downloaded."""
-    return metadata(spark, root)
+    """Report metadata: manifest entries whose file was downloaded. Failed downloads go to a table of their own."""
+    wh = pipeline_tables(spark, root)
+    wh.write(missing_report_files(spark, root), "docs.missing_reports")
+    return wh.replace(metadata(spark, root), "docs.icr_metadata")
 
 
 def missing_report_files(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +52,8 @@ def extract_report_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_reports(spark: SparkSession, root: str) -> DataFrame:
-    return chunks(spark, root)
+    """Overlapping chunks of all report texts."""
+    return pipeline_tables(spark, root).replace(chunks(spark, root), "docs.icr_chunks")
 
 
 def chunk_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from portolan.functions.numeric import money
 from portolan.operators import ml, projects
 from portolan.operators.projects import CATEGORY_COLUMNS, UNKNOWN
 from portolan.plans import project_jobs
 from portolan.session import materialize, state_path
-from portolan.sources.tables import path_exists
+from portolan.sources.tables import path_exists, pipeline_tables, write_text_file
 
 # Hypothetical projects used to sanity-check the honest model's opinions:
 # (scenario_id, region, primary_sector, lending_instrument, commitment_usd).
@@ -78,12 +79,13 @@ class ModelRun:
             cached = _LOADED.get(self.model_path)
             if cached is not None:
                 self._model = cached
-            elif path_exists(self.spark, f"{self.model_path}/metadata"):
+            elif path_exists(self.spark, f"{self.model_path}.saved"):
                 self._model = PipelineModel.load(self.model_path)
             else:
                 train = self.split.where(~F.col("is_test"))
                 model = ml.train_forest(train, self.features, **self.params)
                 model.write().overwrite().save(self.model_path)
+                write_text_file(self.spark, f"{self.model_path}.saved", self.key)  # only a whole model is loaded later
                 self._model = model
             _LOADED[self.model_path] = self._model
         return self._model
@@ -144,6 +146,7 @@ def train_outcome_model(spark: SparkSession, root: str, params: dict | None = No
     metrics = materialize(run.metrics())
     row = metrics.first()
     run.record("honest", row)
+    pipeline_tables(spark, root).write(run.scored_test(), "ml.scored_test")
     return metrics.select(F.lit("honest").alias("run_name"), "*")
 
 
@@ -210,13 +213,33 @@ def _fill_categories(df: DataFrame) -> DataFrame:
 
 def score_projects_batch(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Score Active and Pipeline projects with the saved honest model."""
+    return _scored_open_projects(spark, root, params).select("project_id", "prediction", "p_closed")
+
+
+def _scored_open_projects(spark: SparkSession, root: str, params: dict | None) -> DataFrame:
     silver = materialize(project_jobs.silver(spark, root))
     run = ModelRun(spark, root, "honest", table=materialize(projects.build_features(silver)), **_forest_params(params))
     open_projects = silver.where(
         F.col("status").isin("Active", "Pipeline") & F.col("commitment_usd").isNotNull()
     ).select("project_id", *CATEGORY_COLUMNS, "commitment_usd")
-    scored = ml.score(run.model, _fill_categories(open_projects))
-    return scored.select("project_id", "prediction", "p_closed")
+    return ml.score(run.model, _fill_categories(open_projects))
+
+
+def portfolio_at_risk(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
+    """Open commitments per region and sector, and how much of them the honest model expects to be dropped."""
+    usd = F.col("commitment_usd")
+    return _scored_open_projects(spark, root, params).groupBy("region", "primary_sector").agg(
+        F.count("*").alias("n_projects"),
+        F.sum(money(usd)).cast("double").alias("total_commitment_usd"),
+        F.count_if(F.col("prediction") == 0).alias("n_predicted_dropped"),
+        F.sum(usd * (1 - F.col("p_closed"))).alias("expected_dropped_usd"),
+    )
+
+
+def scored_test_metrics(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
+    """Metric summary of the honest model on the held-out rows."""
+    run = ModelRun(spark, root, "honest", **_forest_params(params))
+    return ml.classification_metrics(run.scored_test(), "label", "p_closed", "prediction")
 
 
 def what_if_scores(spark: SparkSession, root: str, scenarios=WHAT_IF_SCENARIOS, params: dict | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Project-side jobs over a folder of input tables.
 
 Each job takes a session and the folder holding the input tables and returns
-the DataFrame it computes; nothing is collected. The plan functions that
-persist results (bronze, silver, gold, features) live in ``refresh``.
+the DataFrame it computes. Those that build a table of the pipeline (bronze,
+silver, gold, features) write it and return the written table.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.operators import portfolio, projects
 from portolan.sources import api_pages as pages
-from portolan.sources.tables import read_input
+from portolan.session import materialize
+from portolan.sources.tables import Warehouse, land_jsonl, pipeline_tables, read_input
 
 
 def bronze(spark: SparkSession, root: str, max_offset: int | None = None) -> DataFrame:
@@ -31,8 +32,31 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_project_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze: one row per project record of every page the replayed scan keeps."""
-    return bronze(spark, root)
+    """Bronze: one row per project record of every page the replayed scan keeps.
+
+    Also lands the raw records as JSON Lines and writes one status row per logged offset.
+    """
+    return ingest(pipeline_tables(spark, root), read_input(spark, root, "api_pages"))
+
+
+def ingest(wh: Warehouse, api_pages: DataFrame) -> DataFrame:
+    """Write the raw landing, the page status and the bronze table; returns bronze."""
+    kept = materialize(pages.kept_project_pages(api_pages))
+    land_jsonl(pages.raw_project_records(kept), wh, "landing.projects")
+    wh.write(pages.page_fetch_status(api_pages), "bronze.page_fetch_status")
+    return wh.replace(projects.ingest_bronze(api_pages, kept=kept), "bronze.projects_raw")
+
+
+def landed_field_types(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types of the landed project records, to notice when the API changes them."""
+    wh = pipeline_tables(spark, root)
+    kept = pages.kept_project_pages(read_input(spark, root, "api_pages"))
+    return pages.field_types(land_jsonl(pages.raw_project_records(kept), wh, "landing.projects"))
+
+
+def build_project_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each project with the time it was valid."""
+    return projects.project_history(bronze(spark, root))
 
 
 def page_fetch_status(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +65,11 @@ def page_fetch_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_silver_projects(spark: SparkSession, root: str) -> DataFrame:
-    """Silver projects: cleaned, typed, one row per project."""
-    return silver(spark, root)
+    """Silver projects: cleaned, typed, one row per project. Values that can't be parsed go to a table of their own."""
+    wh = pipeline_tables(spark, root)
+    records = materialize(projects.latest_records(bronze(spark, root).select(*projects.SILVER_SOURCES)))
+    wh.write(projects.silver_parse_issues(records), "silver.parse_issues")
+    return wh.replace(projects.build_silver(records), "silver.projects")
 
 
 def silver_parse_issues(spark: SparkSession, root: str) -> DataFrame:
@@ -52,12 +79,14 @@ def silver_parse_issues(spark: SparkSession, root: str) -> DataFrame:
 
 def build_gold_commitments(spark: SparkSession, root: str) -> DataFrame:
     """Gold: total commitment and project count per (region, primary sector)."""
-    return gold(spark, root)
+    return pipeline_tables(spark, root).replace(gold(spark, root), "gold.commitments_by_sector")
 
 
 def build_project_features(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome-model feature table."""
-    return features(spark, root)
+    """Outcome-model feature table; fails if a class has vanished from it."""
+    written = pipeline_tables(spark, root).replace(features(spark, root), "ml.project_features")
+    projects.assert_both_classes(written)
+    return written
 
 
 def non_null_counts(spark: SparkSession, root: str) -> DataFrame:

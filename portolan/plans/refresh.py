@@ -2,10 +2,9 @@
 
 The weekly refresh runs ingest, silver, gold, features and model, then
 documents, chunks, embeddings and evaluation. Every step writes its tables
-under a warehouse folder on shared storage and then a completion marker; the
+under a warehouse folder on shared storage and then notes that it is done; the
 next step reads the written tables, which also cuts the lineage so a lost
-executor only recomputes the current step. A run that stops resumes at the
-first step without a marker.
+executor only recomputes the current step.
 
 The incremental silver merge records which fetched pages it has merged, and merges all others in one job.
 """
@@ -22,7 +21,7 @@ from portolan.operators import answers, documents, portfolio, projects
 from portolan.plans import answer_jobs, document_jobs, model_jobs, project_jobs
 from portolan.session import materialize, state_path
 from portolan.sources import api_pages as pages
-from portolan.sources.tables import Warehouse, folder_version, land_jsonl, read_input, read_text_file, write_text_file
+from portolan.sources.tables import Warehouse, folder_version, read_input, read_text_file, write_text_file
 
 REFRESH_TABLES = (
     "bronze.projects_raw",
@@ -102,80 +101,84 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_refresh(spark: SparkSession, root: str, warehouse_root: str, embedder=None,
                    model_params: dict | None = None) -> DataFrame:
-    """Run (or resume) the weekly refresh; one status row per step."""
+    """Run (or resume) the weekly refresh; one status row per written table.
+
+    One small file holds the version of the inputs and the steps finished on them. A stopped run goes on after its last
+    finished step; inputs that changed since start a new run, which replaces every table.
+    """
     wh = Warehouse(spark, warehouse_root)
-    embedder = embedder or HashingEmbedder(answer_jobs.CURRENT_MODEL)
-    api = read_input(spark, root, "api_pages")
-    files = read_input(spark, root, "report_files")
+    embedder = embedder or HashingEmbedder("hashed-words-v1")
+    api, files, questions, replies, stored = (
+        read_input(spark, root, t) for t in ("api_pages", "report_files", "questions", "model_replies", "chunk_embeddings"))
 
     def ingest_projects():
-        bronze = projects.ingest_bronze(api)
-        land_jsonl(bronze, f"{warehouse_root}/landing/projects")
-        return {"bronze.projects_raw": bronze}
+        project_jobs.ingest(wh, api)
+        return "bronze.projects_raw", "bronze.page_fetch_status", "landing.projects"
 
     def transform_projects():
-        silver = projects.build_silver(wh.read("bronze.projects_raw"))
-        out = {"silver.projects": silver, "gold.commitments_by_sector": projects.commitments_by_sector(silver)}
-        return out
+        bronze = wh.read("bronze.projects_raw")
+        silver = wh.replace(projects.build_silver(bronze), "silver.projects")
+        wh.write(projects.silver_parse_issues(bronze), "silver.parse_issues")
+        wh.write(projects.commitments_by_sector(silver), "gold.commitments_by_sector")
+        return "silver.projects", "silver.parse_issues", "gold.commitments_by_sector"
 
     def build_features():
-        features = projects.build_features(wh.read("silver.projects"))
-        projects.assert_both_classes(features)
-        return {"ml.project_features": features}
+        projects.assert_both_classes(wh.replace(projects.build_features(wh.read("silver.projects")), "ml.project_features"))
+        return "ml.project_features",
 
     def train_model():
-        run = model_jobs.ModelRun(spark, root, "honest", **(model_params or {}))
-        metrics = run.metrics()
-        run.record("honest", metrics.first())
-        return {"ml.scored_test": run.scored_test(), "ml.honest_metrics": metrics}
+        run = model_jobs.ModelRun(spark, root, "honest", table=wh.read("ml.project_features"), **(model_params or {}))
+        run.record("honest", wh.replace(run.metrics(), "ml.honest_metrics").first())
+        wh.write(run.scored_test(), "ml.scored_test")
+        return "ml.honest_metrics", "ml.scored_test"
 
     def ingest_documents():
-        manifest = documents.report_manifest(pages.listing_entries(api))
-        return {"docs.icr_metadata": documents.downloaded_reports(manifest, files),
-                "docs.missing_reports": documents.missing_reports(manifest, files)}
+        manifest = materialize(documents.report_manifest(pages.listing_entries(api)))
+        wh.write(documents.downloaded_reports(manifest, files), "docs.icr_metadata")
+        wh.write(documents.missing_reports(manifest, files), "docs.missing_reports")
+        return "docs.icr_metadata", "docs.missing_reports"
 
     def chunk_documents():
-        texts = documents.extract_text(files, wh.read("docs.icr_metadata"))
-        return {"docs.icr_chunks": documents.chunk_text(texts)}
+        wh.write(documents.chunk_text(documents.extract_text(files, wh.read("docs.icr_metadata"))), "docs.icr_chunks")
+        return "docs.icr_chunks",
 
     def embed_chunks():
-        stored = read_input(spark, root, "chunk_embeddings")
-        return {"docs.icr_embeddings": answers.refresh_embeddings(wh.read("docs.icr_chunks"), stored, embedder)}
+        before = wh.read("docs.icr_embeddings") if wh.exists("docs.icr_embeddings") else stored
+        now = wh.replace(answers.refresh_embeddings(wh.read("docs.icr_chunks"), before, embedder), "docs.icr_embeddings")
+        wh.write(answers.refresh_counts(now, before), "docs.embedding_refresh_counts")
+        return "docs.icr_embeddings", "docs.embedding_refresh_counts"
 
     def evaluate():
-        return {"ml.rag_eval_results": answer_jobs.evaluate_rag_answers(spark, root)}
-
-    steps = [
-        ("ingest_projects", ingest_projects),
-        ("transform_projects", transform_projects),
-        ("build_features", build_features),
-        ("train_model", train_model),
-        ("ingest_documents", ingest_documents),
-        ("chunk_documents", chunk_documents),
-        ("embed_chunks", embed_chunks),
-        ("evaluate", evaluate),
-    ]
+        wh.write(answer_jobs.evaluation(questions, wh.read("docs.icr_embeddings"), replies, embedder=embedder), "ml.rag_eval_results")
+        return "ml.rag_eval_results",
+
+    steps = (ingest_projects, transform_projects, build_features, train_model, ingest_documents, chunk_documents, embed_chunks,
+             evaluate)
+    progress, version = f"{wh.root}/_PROGRESS", folder_version(spark, root)
+    done = json.loads(read_text_file(spark, progress) or "{}")
+    if done.get("inputs") != version:
+        done = {"inputs": version, "steps": {}}
     status = []
-    for name, step in steps:
-        marker = f"{warehouse_root}/_steps/{name}.json"
-        done = read_text_file(spark, marker)
-        if done is not None:
-            for table, n in json.loads(done).items():
-                status.append((name, table, n, "resumed"))
-            continue
-        written = {}
-        for table, df in step().items():
-            wh.write(df, table)
-            written[table] = wh.read(table).count()
-        write_text_file(spark, marker, json.dumps(written))
-        status.extend((name, table, n, "ran") for table, n in written.items())
+    for step in steps:
+        name, state = step.__name__, "resumed"
+        if name not in done["steps"]:
+            done["steps"][name], state = {table: _read_back(wh, table).count() for table in step()}, "ran"
+            write_text_file(spark, progress, json.dumps(done))
+        status.extend((name, table, n, state) for table, n in done["steps"][name].items())
     return spark.createDataFrame(status, "step string, table_name string, n_rows bigint, status string")
 
 
+def _read_back(wh: Warehouse, table: str) -> DataFrame:
+    return (Warehouse(wh.spark, wh.root, "text") if table.startswith("landing.") else wh).read(table)
+
+
 def weekly_refresh_run(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly entry point over a folder of inputs.
+    """The weekly entry point over a folder of inputs."""
+    return weekly_refresh(spark, root, state_path(spark, "weekly_refresh", root))
 
-    A stopped run resumes; files that were added or changed since the last run start a new one.
-    """
-    warehouse_root = state_path(spark, "weekly_refresh", root, folder_version(spark, root))
-    return weekly_refresh(spark, root, warehouse_root)
+
+def weekly_refresh_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the tables that a finished weekly refresh wrote."""
+    weekly_refresh_run(spark, root)
+    wh = Warehouse(spark, state_path(spark, "weekly_refresh", root))
+    return portfolio.table_counts({name: wh.read(name) for name in (*REFRESH_TABLES, "ml.rag_eval_results")})

@@ -188,6 +188,22 @@ def kept_project_pages(api_pages: DataFrame, max_offset: int | None = None) -> D
     return pages.join(status.select("endpoint", "page_offset"), ["endpoint", "page_offset"], "left_semi")
 
 
+def raw_project_records(pages: DataFrame) -> DataFrame:
+    """The JSON text of every project record of each page, with all the fields the API delivered."""
+    return pages.select(F.explode(F.map_values(F.from_json("body", _PAGE_SCHEMA)["projects"])).alias("value")).where("value is not null")
+
+
+def field_types(records: DataFrame) -> DataFrame:
+    """How many JSON records (column ``value``) hold each top-level field with each JSON type."""
+    kind = F.schema_of_variant("v")
+    json_type = (
+        F.when(F.col("v").isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    )
+    fields = records.select(F.explode(F.from_json("value", "map<string,variant>")).alias("field", "v"))
+    return fields.groupBy("field", json_type.alias("json_type")).agg(F.count("*").alias("n_records"))
+
+
 def project_records(pages: DataFrame) -> DataFrame:
     """One row per project record of each page, every field as text.
 

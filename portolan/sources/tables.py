@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portolan.session import prepare
+from portolan.session import prepare, state_path
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,9 +53,11 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    hadoop = jvm.org.apache.hadoop.fs
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.makeQualified(jpath).toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(tmp), fs.makeQualified(jpath), replace)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -94,6 +96,11 @@ class Warehouse:
         write_text_file(self.spark, self._pointer(name), version)
         return version
 
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with ``df`` and return the written table."""
+        self.write(df, name)
+        return self.read(name)
+
     def exists(self, name: str) -> bool:
         return read_text_file(self.spark, self._pointer(name)) is not None
 
@@ -104,6 +111,11 @@ class Warehouse:
         return self.spark.read.format(self.fmt).load(version.strip())
 
 
-def land_jsonl(df: DataFrame, path: str) -> None:
-    """Land raw records as JSON Lines, replacing the previous landing."""
-    df.write.mode("overwrite").json(path)
+def pipeline_tables(spark: SparkSession, root: str) -> Warehouse:
+    """The tables that the single jobs over the inputs in ``root`` write."""
+    return Warehouse(spark, state_path(spark, "tables", root))
+
+
+def land_jsonl(records: DataFrame, wh: Warehouse, name: str) -> DataFrame:
+    """Land JSON texts as JSON Lines, replacing the previous landing, and read them back (column ``value``)."""
+    return Warehouse(wh.spark, wh.root, "text").replace(records, name)

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan.operators import retrieval
-from portolan.session import prepare, state_path
+from portolan.session import materialize, prepare, state_path
 from portolan.sources.tables import path_exists, read_input
 
 HOUR = "1 hour"
 FAILED_STATES = ("FAILED", "TIMED_OUT")
 
 
-def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> tuple[DataFrame, str]:
+def _stream(spark: SparkSession, root: str, name: str, bytes_per_batch: int = 64 << 30) -> tuple[DataFrame, str]:
     prepare(spark)
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
@@ -35,7 +35,7 @@ def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1)
     # streamed through a glob matching only itself.
     fs, jpath = _fs(spark, path)
     source = path if fs.getFileStatus(jpath).isDirectory() else path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source), path
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source), path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,9 +58,11 @@ def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFram
 def _run_batches(stream: DataFrame, checkpoint: str, sink: str, transform) -> None:
     """Run ``transform`` on every new micro-batch; each writes ``sink/batch=<id>``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch, batch_id).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+    _start(stream, checkpoint, lambda batch, batch_id: transform(batch, batch_id).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}"))
 
+
+def _start(stream: DataFrame, checkpoint: str, write) -> None:
+    """Hand every new micro-batch to ``write`` until none is left."""
     query = (
         stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
@@ -147,30 +149,35 @@ def stream_failed_queries_by_user_hour(spark: SparkSession, root: str) -> DataFr
 
 # ------------------------------------------------------------ audit dedup
 
-AUDIT_LATENESS = "3 days"
+def audit_events(events: DataFrame) -> DataFrame:
+    """Access events with repeated deliveries dropped and the e-mail flattened."""
+    return events.dropDuplicates(["event_id"]).select(
+        "event_id", "event_time", "event_date", F.col("user_identity.email").alias("email"),
+        "service_name", "action_name", "status_code")
 
 
-def audit_events(stream: DataFrame) -> DataFrame:
-    """Access events with repeated deliveries dropped and the e-mail flattened.
+def _append_new_events(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Append the events of a batch that no earlier batch wrote.
 
-    Copies share their event time, so the dedup state of an event is kept
-    until the watermark passes it; events arrive at most two days late.
+    Copies of an event share its date, so only the table's partitions of the dates in the batch are compared. That needs no
+    state and no bound on how late a copy may come. A batch that is run again replaces its own folder.
     """
-    return (
-        stream.withWatermark("event_time", AUDIT_LATENESS)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select("event_id", "event_time", "event_date", F.col("user_identity.email").alias("email"),
-                "service_name", "action_name", "status_code")
-    )
+    spark = batch.sparkSession
+    events = materialize(audit_events(batch))
+    if path_exists(spark, sink):
+        dates = [r[0] for r in events.select("event_date").distinct().collect()]
+        written = spark.read.schema("event_id string, batch int, event_date date").parquet(sink)
+        earlier = written.where((F.col("batch") < batch_id) & F.col("event_date").isin(dates))
+        events = events.join(earlier.select("event_id"), "event_id", "left_anti")
+    events.write.mode("overwrite").partitionBy("event_date").parquet(f"{sink}/batch={batch_id}")
 
 
 def stream_audit_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated audit table appended by a stream, each event exactly once."""
     stream, path = _stream(spark, root, "access_audit")
-    checkpoint, sink = _dirs(spark, "audit_dedup", path)
-    out = audit_events(stream)
-    _run_append(out, checkpoint, sink)
-    return _read_sink(spark, sink, out.schema)
+    checkpoint, sink = _dirs(spark, "audit_dedup_by_date", path)
+    _start(stream, checkpoint, lambda batch, batch_id: _append_new_events(batch, batch_id, sink))
+    return _read_sink(spark, sink, audit_events(spark.read.schema(stream.schema).parquet(path)).schema)
 
 
 # ------------------------------------------------------------ job alerts

@@ -80,18 +80,85 @@ def test_model_laws(spark, sf001):
     assert len(importance) <= 15 and sum(r["importance"] for r in importance) <= 1 + 1e-9
 
 
-def test_hybrid_report_cites_only_its_sector(spark, sf001):
-    report = answer_jobs.hybrid_sector_report(spark, sf001).collect()
+def test_hybrid_report_answers_every_sector(spark, sf001):
+    """The model is made up and fails for one sector."""
+
+    def model(prompts):
+        if "reported in Education projects?" in prompts[0]:
+            raise ValueError("no reply")
+        return ["yes"] * len(prompts)
+
+    report = {r["primary_sector"]: r for r in answer_jobs.hybrid_sector_report(spark, sf001, model).collect()}
     feats = project_jobs.build_project_features(spark, sf001)
-    per_sector = {r["primary_sector"]: r["n"] for r in feats.groupBy("primary_sector").agg(F.count("*").alias("n")).collect()}
-    assert {r["primary_sector"]: r["n_projects"] for r in report} == per_sector
-    sector_of = {r["project_id"]: r["primary_sector"]
-                 for r in project_jobs.build_silver_projects(spark, sf001).select("project_id", "primary_sector").collect()}
-    answered = [r for r in report if r["sources"]]
-    assert answered
-    for r in answered:
-        assert r["question_id"] is not None
-        assert all(sector_of.get(p) == r["primary_sector"] for p in r["sources"])
+    assert set(report) == {r[0] for r in feats.select("primary_sector").distinct().collect()}
+    assert all((r["answer"] is None) == (r["error"] is not None) for r in report.values())
+    assert all(r["answer"] == "yes" and r["sources"] for s, r in report.items() if s != "Education")
+    assert "Education" not in report or report["Education"]["error"] == "ValueError: no reply"
+    one = project_jobs.sector_completion(spark, sf001).orderBy("rank").drop("rank").collect()
+    assert [tuple(r) for r in report["Social Protection"]["regions"]] == [tuple(r) for r in one]
+
+
+def test_every_question_gets_a_vector_and_an_answer(spark, sf0001):
+    asked = answer_jobs.embed_questions(spark, sf0001)
+    assert asked.where("embedding is null or size(embedding) != 1024").count() == 0
+    assert {r[0] for r in asked.select("question_id").collect()} == {
+        r["question_id"] for r in answer_jobs.rag_answer_questions(spark, sf0001).collect() if r["answer"]}
+
+
+def test_weekly_refresh_resumes_and_follows_its_inputs(spark, sf001, tmp_path):
+    root, out, params = str(tmp_path / "in"), str(tmp_path / "out"), {"n_trees": 5, "max_depth": 3}
+    for name in ("report_files", "chunk_embeddings", "questions", "model_replies"):
+        read_input(spark, sf001, name).write.parquet(f"{root}/{name}.parquet")
+    api = read_input(spark, sf001, "api_pages")
+    half = F.expr("endpoint = 'documents' or page_offset % 400 = 0")
+    api.where(half).write.parquet(f"{root}/api_pages.parquet")
+
+    def run():
+        rows = refresh.weekly_refresh(spark, root, out, model_params=params).collect()
+        return {r["table_name"]: r["n_rows"] for r in rows}, {r["status"] for r in rows}
+
+    first, status = run()
+    assert status == {"ran"} and first["docs.embedding_refresh_counts"] == 1
+    assert run() == (first, {"resumed"})
+    api.where(~half).write.mode("append").parquet(f"{root}/api_pages.parquet")
+    second, status = run()
+    assert status == {"ran"} and second["silver.projects"] > first["silver.projects"]
+    wh = refresh.Warehouse(spark, out)
+    rebuilt = project_jobs.silver(spark, root)
+    assert wh.read("silver.projects").exceptAll(rebuilt).count() == 0 and second["silver.projects"] == rebuilt.count()
+    counts = wh.read("docs.embedding_refresh_counts").first()
+    assert counts["n_embedded"] == 0 and counts["n_kept"] == second["docs.icr_chunks"]  # the last run's vectors are kept
+
+
+def test_late_copies_of_an_event_are_dropped(spark, tmp_path):
+    """Made-up events: a copy arrives in a later file, 90 days of newer events after the first."""
+    folder = f"{tmp_path}/access_audit.parquet"
+    columns = "event_id string, event_time timestamp, event_date date, user_identity struct<email string>, service_name string, action_name string, status_code int"
+
+    def add(*events):
+        rows = spark.createDataFrame(events, "event_id string, day string")
+        rows.selectExpr("event_id", "cast(day as timestamp) event_time", "cast(day as date) event_date", "struct('a@b.example' email) user_identity",
+                        "'s' service_name", "'x' action_name", "200 status_code").to(spark.createDataFrame([], columns).schema).coalesce(1).write.mode(
+                            "append").parquet(folder)
+        return sorted(r["event_id"] for r in streams.stream_audit_dedup(spark, str(tmp_path)).collect())
+
+    assert add(("a", "2026-01-01"), ("a", "2026-01-01"), ("b", "2026-04-01")) == ["a", "b"]
+    assert add(("a", "2026-01-01"), ("c", "2026-01-01")) == ["a", "b", "c"]
+
+
+def test_history_counts_a_change_and_its_return_as_versions(spark):
+    from portolan.operators import projects
+
+    def record(day, offset, status, amount="5"):
+        return dict.fromkeys(projects.SILVER_SOURCES) | {"project_id": "P1", "fetched_at": day, "page_offset": offset, "status": status, "totalamt": amount}
+
+    schema = ", ".join(f"{c} {'bigint' if c == 'page_offset' else 'string'}" for c in projects.SILVER_SOURCES)
+    rows = [record("2026-01-01", 0, "Active"), record("2026-01-02", 0, "Active", "5.0"), record("2026-01-03", 0, None),
+            record("2026-01-03", 200, "Active")]
+    bronze = spark.createDataFrame([tuple(r.values()) for r in rows], schema).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    found = projects.project_history(bronze).orderBy("version").collect()
+    assert [(r["version"], r["status"], r["is_current"]) for r in found] == [(1, "Active", False), (2, None, False), (3, "Active", True)]
+    assert found[0]["valid_to"] == found[1]["valid_from"] and found[2]["valid_to"] is None
 
 
 def test_upsert_merges_pages_that_arrive_later(spark, sf001, tmp_path):
