@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("api_pages", "report_files", "chunk_embeddings", "questions", "model_replies", "jobs", "job_runs",
-          "task_runs", "query_history", "access_audit", "endpoint_usage", "table_history")
+          "task_runs", "query_history", "access_audit", "endpoint_usage", "table_history", "billing")
 
 
 def _norm(v, digits: int = 6):
