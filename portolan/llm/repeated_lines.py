@@ -90,7 +90,9 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     """
     frequency = _frequency(texts)
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    sets = lines.select("doc_id", "number", _ordered(_words(F.col("line")), frequency).alias("words")).where(F.size("words") >= MIN_WORDS)
+    # Short lines go before their words are put in order: Spark would work the order out twice to test its length.
+    long_lines = lines.select("doc_id", "number", _words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS)
+    sets = long_lines.select("doc_id", "number", _ordered(F.col("words"), frequency).alias("words"))
     first_words = F.slice("words", 1, (F.floor(F.size("words") * (100 - PERCENT) / 100) + 1).cast("int"))
     sets = stored(sets.select("doc_id", "number", F.size("words").alias("n"), F.xxhash64("words").alias("key"),
                               _bitmap(F.col("words"), 0).alias("low"), _bitmap(F.col("words"), 1).alias("high"), first_words.alias("words")))
