@@ -5,8 +5,8 @@ among the first few of either, in any common order. Ordering words by rarity mak
 meet. Pairs that the sizes or the places of the shared word rule out are dropped, and the rest compare all their words.
 
 A line goes if any earlier line is that similar, so one such line is enough. Lines are first compared with the earliest
-line under each of their words; only those that stay are then compared with all earlier ones. Families of copies
-therefore cost no more than their size. Everything is DataFrame expressions.
+line under each of their rarest words; only those that stay are then compared with all earlier ones. That keeps the
+cost of large families of copies near their size. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,63 +21,80 @@ from portolan.session import prepare
 PERCENT = 80
 #: Lines with fewer distinct words are common phrases, headings or single words; they always stay.
 MIN_WORDS = 5
-#: Words are counted in this many slots. Sharing a slot only makes a word look more frequent than it is.
-SLOTS = 16_384
+#: Words are counted in this many slots, a byte each. Sharing a slot only makes a word look more frequent than it is.
+SLOTS = 1 << 20
+#: The rarest words of a line under which it is first compared with one earlier line.
+LEADING = 3
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(text, _SPACE), ""))
+def _words(line: Column) -> Column:
+    """64-bit hashes of a line's distinct words."""
+    hashes = F.transform(F.split(line, _SPACE), lambda w: F.xxhash64(w))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
+def _slot(word_hash: Column) -> Column:
+    return F.pmod(word_hash, F.lit(SLOTS))
 
 
 def _frequency(texts: DataFrame) -> Column:
-    """An array literal with the magnitude of each slot's count."""
-    words = texts.select(F.explode(F.split("text", _SPACE)).alias("word"))
-    slot = F.pmod(F.xxhash64("word"), F.lit(SLOTS)).cast("int").alias("slot")
-    counts = dict(words.groupBy(slot).agg(F.count("*")).collect())  # SLOTS rows at most
-    return F.split(F.lit(",".join(str(counts.get(i, 0).bit_length()) for i in range(SLOTS))), ",").cast("array<bigint>")
+    """A binary literal with the magnitude of each slot's count, from 1."""
+    # The outer form spares a filter that would split every text a second time.
+    words = texts.select(F.explode_outer(F.split("text", _SPACE)).alias("word")).select(_slot(F.xxhash64("word")).alias("slot"))
+    counts = words.union(texts.sparkSession.range(SLOTS)).groupBy("slot").agg(F.length(F.bin(F.count("*"))).alias("size"))
+    block = F.floor(F.col("slot") / 1024).alias("block")
+    sizes = F.transform(F.array_sort(F.collect_list(F.struct("slot", "size"))), lambda s: F.char(s["size"]))
+    blocks = sorted(counts.groupBy(block).agg(F.array_join(sizes, "").alias("sizes")).collect())  # SLOTS bytes in all
+    return F.lit(bytearray("".join(b["sizes"] for b in blocks).encode()))
 
 
-def _ordered(words: Column, frequency: Column) -> Column:
-    """Numbers for words, rare ones first: the magnitude of their frequency above 56 bits of their hash."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(
-        F.element_at(frequency, (F.pmod(h, F.lit(SLOTS)) + 1).cast("int")), 56).bitwiseOR(h.bitwiseAND((1 << 56) - 1))))
+def _ordered(line: Column, frequency: Column) -> Column:
+    """Numbers for a line's distinct words, rare ones first: the magnitude of their frequency above 56 bits of their hash."""
 
+    def number(h: Column) -> Column:
+        size = F.ascii(F.substring(frequency, (_slot(h) + 1).cast("int"), 1).cast("string"))
+        return F.shiftleft(size.cast("long"), 56).bitwiseOR(h.bitwiseAND((1 << 56) - 1))
 
-def _bitmap(hashes: Column, half: int) -> Column:
-    """One bit set for each word, for the words of one half of all hashes."""
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(F.when(
-        F.shiftright(h, 6).bitwiseAND(1) == half, F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))).otherwise(0)))
+    return F.sort_array(F.transform(_words(line), number))
 
 
-def _may_match(a: str, b: str) -> Column:
-    """Whether sizes, and the words before and after a shared one, leave enough words to have in common."""
-    n_a, n_b, at_a, at_b = (F.col(c) for c in (f"{a}.n", f"{b}.n", f"{a}.at", f"{b}.at"))
-    most = F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b)
-    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * most >= PERCENT * (n_a + n_b))
+def _bitmap(words: Column, half: int) -> Column:
+    """64 bits, with one set for each word of one half of all words."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(F.filter(words, lambda w: w.bitwiseAND(64) == 64 * half), F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(
+        F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
+
 
+def _may_match(later: str, earlier: str) -> Column:
+    """Whether sizes, the words before and after a shared one, and bitmaps leave enough words to have in common.
 
-def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of places whose bitmaps allow enough words in common: a bit that only one has is a word that only it has."""
-    one, other = (sets.select(F.struct("doc_id", "number").alias(c), F.struct("n", "low", "high").alias(f"{c}_set")) for c in ("earlier", "later"))
-    both = pairs.join(one, "earlier").join(other, "later")
+    A bit that only one line has is a word that only it has. A negative size rules out the later line.
+    """
+    n_a, n_b = F.col(f"{later}.n"), F.abs(F.col(f"{earlier}.n"))
+    at_a, at_b = F.col(f"{later}.at"), F.col(f"{earlier}.at")
 
     def only(x: str, y: str) -> Column:
-        return sum(F.bit_count(F.col(f"{x}_set.{h}").bitwiseAND(F.bitwise_not(F.col(f"{y}_set.{h}")))) for h in ("low", "high"))
+        low, high = (F.bit_count(F.col(f"{x}.{half}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{half}")))) for half in ("low", "high"))
+        return low + high
+
+    most = F.least(F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b), n_a - only(later, earlier), n_b - only(earlier, later))
+    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * most >= PERCENT * (n_a + n_b))
+
 
-    n_a, n_b = F.col("earlier_set.n"), F.col("later_set.n")
-    most = F.least(n_a - only("earlier", "later"), n_b - only("later", "earlier"))
-    return stored(both.where((100 + PERCENT) * most >= PERCENT * (n_a + n_b)).select("earlier", "later"))
+def _places(pairs: DataFrame, earlier: str, later: str) -> DataFrame:
+    """The distinct pairs of places of two lines."""
+    return stored(pairs.select(*[F.struct(f"{line}.doc_id", f"{line}.number").alias(name) for line, name in (
+        (earlier, "earlier"), (later, "later"))]).distinct())
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The distinct ``later`` places whose words match those of an ``earlier`` one."""
     places = pairs.select("earlier").union(pairs.select("later")).toDF("place").distinct()
     wanted = places.groupBy("place.doc_id").agg(F.collect_set("place.number").alias("numbers"))
-    lines = texts.join(wanted, "doc_id").select("doc_id", F.explode(F.transform("numbers", lambda i: F.struct(
-        i.alias("number"), F.get(F.split("text", "\n"), i).alias("line")))).alias("l"))
-    words = stored(lines.select(F.struct("doc_id", "l.number").alias("place"), _words(F.col("l.line")).alias("words")))
+    lines = texts.join(wanted, "doc_id").select("doc_id", "numbers", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    words = stored(lines.where(F.array_contains("numbers", F.col("number"))).select(
+        F.struct("doc_id", "number").alias("place"), _words(F.col("line")).alias("words")))
     both = pairs.join(words.toDF("earlier", "a"), "earlier").join(words.toDF("later", "b"), "later")
     common = F.size(F.array_intersect("a", "b"))
     return both.where((100 + PERCENT) * common >= PERCENT * (F.size("a") + F.size("b"))).select("later").distinct()
@@ -89,38 +106,38 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     ``texts`` has doc_id (not null, each once or with equal texts) and text (not null).
     """
     frequency = _frequency(texts)
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    # Short lines go before their words are put in order: Spark would work the order out twice to test its length.
-    long_lines = lines.select("doc_id", "number", _words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS)
-    sets = long_lines.select("doc_id", "number", _ordered(F.col("words"), frequency).alias("words"))
-    first_words = F.slice("words", 1, (F.floor(F.size("words") * (100 - PERCENT) / 100) + 1).cast("int"))
-    sets = stored(sets.select("doc_id", "number", F.size("words").alias("n"), F.xxhash64("words").alias("key"),
-                              _bitmap(F.col("words"), 0).alias("low"), _bitmap(F.col("words"), 1).alias("high"), first_words.alias("words")))
-
-    place = F.struct("doc_id", "number").alias("place")
+    lines = texts.select("doc_id", F.posexplode_outer(
+        F.transform(F.split("text", "\n"), lambda line: _ordered(line, frequency))).alias("number", "words"))
+    size = F.size("words")
+    first_words = F.slice("words", 1, (F.floor(size * (100 - PERCENT) / 100) + 1).cast("int"))
+    # 32 bits name a word well enough to find lines; what they find is compared word by word.
+    names = F.transform(first_words, lambda w: (w.bitwiseAND((1 << 32) - 1) - (1 << 31)).cast("int"))
+    sets = stored(lines.where(size >= MIN_WORDS).select(
+        "doc_id", "number", size.alias("n"), F.xxhash64("words").alias("key"),
+        *[_bitmap(F.col("words"), half).alias(name) for half, name in enumerate(("low", "high"))], names.alias("words")))
+
+    place = F.struct("doc_id", "number")
     firsts = sets.groupBy("key").agg(F.min(place).alias("first"))
-    marked = stored(sets.join(firsts, "key").withColumn("copy", F.struct("doc_id", "number") != F.col("first")).drop("first", "key"))
-    copies, distinct = marked.where("copy").select(place), marked.where("not copy")
-
-    entries = distinct.select("doc_id", "number", "n", "low", F.posexplode("words").alias("at", "word"))
-    earliest = entries.groupBy("word").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "number", "n", "at")).alias("first")).where("lines > 1")
-    met = stored(entries.join(earliest.drop("lines"), "word"))
-    first = F.struct("first.doc_id", "first.number")
-    later = met.where(place != first).select(F.struct("n", "at").alias("x"), "first", place)
-    pairs = _plausible(later.where(_may_match("x", "first")).select(first.alias("earlier"), F.col("place").alias("later")).distinct(), distinct)
-    gone = stored(_confirmed(pairs, texts))
-
-    # Whoever stays although something earlier shares a word is compared with all that is earlier.
-    staying = met.where(place != first).join(gone.select("later.*"), ["doc_id", "number"], "left_anti")
-    x, y = staying.alias("x"), met.drop("first").alias("y")
-    earlier, later = (F.struct(f"{t}.doc_id", f"{t}.number") for t in "yx")
-    # Half of the bitmap rules nearly all of these pairs out before anything is made of them.
-    only_x, only_y = (F.bit_count(F.col(f"{a}.low").bitwiseAND(F.bitwise_not(F.col(f"{b}.low")))) for a, b in ("xy", "yx"))
-    enough = (100 + PERCENT) * F.least(F.col("x.n") - only_x, F.col("y.n") - only_y) >= PERCENT * (F.col("x.n") + F.col("y.n"))
-    others = x.join(y, (F.col("x.word") == F.col("y.word")) & (earlier < later) & _may_match("x", "y") & enough).select(
-        earlier.alias("earlier"), later.alias("later")).distinct()
-    more = _confirmed(_plausible(others, distinct), texts)
-    return copies.union(gone).union(more).select("place.*")
+    marked = stored(sets.join(firsts, "key").withColumn("copy", place != F.col("first")).drop("first", "key"))
+    copies, distinct = marked.where("copy").select(place.alias("place")), marked.where("not copy").drop("copy")
+
+    # Most members of a family of near-copies go here, each by one comparison or a few.
+    line = F.struct("doc_id", "number", "n", "at", "low", "high").alias("line")
+    leading = distinct.select("*", F.posexplode(F.slice("words", 1, LEADING)).alias("at", "word")).select("word", line)
+    earliest = leading.groupBy("word").agg(F.min("line").alias("first"))
+    pairs = leading.join(earliest, "word").where((F.col("line") > F.col("first")) & _may_match("line", "first"))
+    gone = stored(_confirmed(_places(pairs, "first", "line"), texts))
+
+    # Whoever stays is compared with all earlier lines under all its first words. Lines that are gone only serve as
+    # earlier ones. Their negative size says so, and lets both sides of the join read the same shuffled rows.
+    known = distinct.join(gone.select("later.*", F.lit(-1).alias("sign")), ["doc_id", "number"], "left")
+    entries = known.withColumn("n", F.col("n") * F.coalesce("sign", F.lit(1))).select(
+        "doc_id", "number", "n", "low", "high", F.posexplode("words").alias("at", "word"))
+    x, y = entries.alias("x"), entries.alias("y")
+    earlier = F.struct("y.doc_id", "y.number") < F.struct("x.doc_id", "x.number")
+    others = x.join(y, (F.col("x.word") == F.col("y.word")) & earlier & _may_match("x", "y"))
+    more = _confirmed(_places(others, "y", "x"), texts)
+    return stored(copies.union(gone).union(more).select("place.*"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
