@@ -6,7 +6,8 @@ meet. Pairs that the sizes or the places of the shared word rule out are dropped
 
 A line goes if any earlier line is that similar, so one such line is enough. Lines are first compared with the earliest
 line under each of their rarest words; only those that stay are then compared with all earlier ones. That keeps the
-cost of large families of copies near their size. Everything is DataFrame expressions.
+cost of large families of copies near their size. Lines of up to three words are only similar to lines of the same words,
+which are found without the join. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from portolan.llm.stored import stored
 from portolan.session import prepare
 
 PERCENT = 80
-#: Lines with fewer distinct words are common phrases, headings or single words; they always stay.
-MIN_WORDS = 5
+#: A set of fewer words than this is only similar to an equal one, as a single further word brings it below PERCENT.
+JOINED_WORDS = -(-PERCENT // (100 - PERCENT))
 #: Words are counted in this many slots, a byte each. Sharing a slot only makes a word look more frequent than it is.
 SLOTS = 1 << 20
 #: The rarest words of a line under which it is first compared with one earlier line.
@@ -112,14 +113,14 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     first_words = F.slice("words", 1, (F.floor(size * (100 - PERCENT) / 100) + 1).cast("int"))
     # 32 bits name a word well enough to find lines; what they find is compared word by word.
     names = F.transform(first_words, lambda w: (w.bitwiseAND((1 << 32) - 1) - (1 << 31)).cast("int"))
-    sets = stored(lines.where(size >= MIN_WORDS).select(
+    sets = stored(lines.where(size > 0).select(
         "doc_id", "number", size.alias("n"), F.xxhash64("words").alias("key"),
         *[_bitmap(F.col("words"), half).alias(name) for half, name in enumerate(("low", "high"))], names.alias("words")))
 
     place = F.struct("doc_id", "number")
     firsts = sets.groupBy("key").agg(F.min(place).alias("first"))
     marked = stored(sets.join(firsts, "key").withColumn("copy", place != F.col("first")).drop("first", "key"))
-    copies, distinct = marked.where("copy").select(place.alias("place")), marked.where("not copy").drop("copy")
+    copies, distinct = marked.where("copy").select(place.alias("place")), marked.where(~F.col("copy") & (F.col("n") >= JOINED_WORDS)).drop("copy")
 
     # Most members of a family of near-copies go here, each by one comparison or a few.
     line = F.struct("doc_id", "number", "n", "at", "low", "high").alias("line")
@@ -143,7 +144,8 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number in the new column ``n_removed_lines``.
 
-    Lines end at U+000A. Earlier means a smaller doc_id, or the same document and a line further up; what counts is the
+    Words are what spaces separate, so a line in a script without spaces is one word and goes if it repeats exactly. Lines
+    without words stay, as they repeat nothing. Lines end at U+000A. Earlier means a smaller doc_id, or the same document and a line further up; what counts is the
     input, not what is left of it. Null texts and rows without a doc_id stay as they are. Rows that repeat a doc_id and
     its text are one document; where the texts differ, one text is that document, and the other rows stay whole.
     """

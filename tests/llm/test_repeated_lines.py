@@ -12,7 +12,7 @@ def brute(rows):
     lines = [(i, n, line, set(line.encode().split())) for i, text in sorted(rows) if text is not None for n, line in enumerate(text.split("\n"))]
     kept = {i: [] for i, text in rows if text is not None}
     for k, (i, _, line, words) in enumerate(lines):
-        if len(words) < 5 or not any(100 * len(words & w) >= 80 * len(words | w) for *_, w in lines[:k]):
+        if not any(words & w and 100 * len(words & w) >= 80 * len(words | w) for *_, w in lines[:k]):
             kept[i].append(line)
     return {i: None if text is None else "\n".join(kept[i]) for i, text in rows}
 
@@ -37,6 +37,13 @@ def test_kept_lines_equal_all_pairs(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == brute(rows)
 
 
+def test_short_lines_go_too(spark):
+    lines = ["All rights reserved.", "one", "版权所有，保留所有权利。", "a b c d", "a b c"]
+    again = ["reserved. All rights", "one", "版权所有，保留所有权利。", "a b c d e", "a b", "", ""]
+    found = drop_repeated_lines(documents(spark, ["\n".join(lines), "\n".join(again)])).orderBy("doc_id").collect()
+    assert [(r["text"], r["n_removed_lines"]) for r in found] == [("\n".join(lines), 0), ("a b\n\n", 4)]
+
+
 def test_repeated_missing_and_no_rows(spark):
     line, other = "one two three four five six", "seven eight nine ten eleven"
     twice = [f"{other}\n{line}\n\n", f"x\n{line}"]
