@@ -24,6 +24,8 @@ BITS = 128
 WIDTH = 5
 #: Runs whose votes are counted at once, and bytes of text that are fingerprinted at once.
 SLICE, TEXT_BYTES = 50_000, 2_000_000
+#: Fingerprints of each side that one task compares, and pairs that are compared at once.
+BLOCK, PAIRS = 1 << 16, 1 << 17
 
 
 def fingerprints(texts: list[bytes]) -> np.ndarray:
@@ -140,41 +142,54 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         _compare, "doc_id long, n_chars long, edited_sha256 string, f0 long, f1 long, e0 long, e1 long, near_edited double, near_next double")
 
 
-def count_similar(prints: DataFrame, queries: Column, radius: int = 3) -> DataFrame:
-    """For each fingerprint (f0, f1) of the rows where ``queries`` holds: ``n_similar``, the rows within ``radius`` bits.
+def reach(percent: int) -> int:
+    """Bits within which all but about one in a thousand pairs stay whose sets of word runs share ``percent`` of their union."""
+    share = np.arccos(2 * percent / (100 + percent)) / np.pi  # of differing bits, for the least cosine that such sets can have
+    return int(BITS * share + 3 * np.sqrt(BITS * share * (1 - share)))
 
-    Two fingerprints that differ in at most ``radius`` bits agree on one of radius + 1 blocks of bits. So there is a
-    table for each block, keyed by that block's bits, and a pair is taken from the first table that holds it. Equal fingerprints are
-    counted once before the search, so copies cost nothing. The count includes the query's own row.
-    """
-    if not 0 <= radius <= 15:
-        raise ValueError("radius must lie between 0 and 15")
-    per_half = (radius + 2) // 2
-    width = 64 // per_half
-
-    def blocks(f0: Column, f1: Column) -> list[Column]:
-        return [F.shiftrightunsigned(half, 64 - width * (i + 1)).bitwiseAND((1 << width) - 1 if width < 64 else -1)
-                for half in (f0, f1) for i in range(per_half)]
-
-    def tables(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode(F.array(*blocks(F.col("f0"), F.col("f1")))).alias("table", "block"))
-
-    known = tables(prints.groupBy("f0", "f1").agg(F.count("*").alias("copies")))
-    asked = tables(prints.where(queries).select(F.col("f0"), F.col("f1")).distinct())
-    a, k = asked.alias("a"), known.alias("k")
-    differing = F.bit_count(F.col("a.f0").bitwiseXOR(F.col("k.f0"))) + F.bit_count(F.col("a.f1").bitwiseXOR(F.col("k.f1")))
-    equal = zip(blocks(F.col("a.f0"), F.col("a.f1")), blocks(F.col("k.f0"), F.col("k.f1")))
-    first = F.array_position(F.array(*[x == y for x, y in equal]), True) - 1
-    return (
-        a.join(k, (F.col("a.table") == F.col("k.table")) & (F.col("a.block") == F.col("k.block"))
-               & (differing <= radius) & (first == F.col("a.table")))
-        .groupBy(F.col("a.f0").alias("f0"), F.col("a.f1").alias("f1")).agg(F.sum("k.copies").alias("n_similar")))
 
+def count_similar(prints: DataFrame, queries: Column, radius: int) -> DataFrame:
+    """For each fingerprint (f0, f1) of the rows where ``queries`` holds: ``n_similar``, the rows within ``radius`` bits.
 
-def fingerprint_report(docs: DataFrame, queries: Column, radius: int = 3) -> DataFrame:
-    """``fingerprint_documents`` with hexadecimal fingerprints and, for rows where ``queries`` holds, ``n_similar``."""
+    Edited copies differ in too many bits for an index on equal bits to leave out much, so each query is compared with every
+    distinct fingerprint. That takes about a nanosecond a pair. Both sides are dealt into blocks, and a task counts the pairs
+    of two blocks without making rows of them. The count includes the query's own row.
+    """
+    n_prints, n_queries = prints.agg(F.count("*"), F.count_if(queries)).first()
+    parts = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_prints // BLOCK))
+    query_parts = max(1, -(-n_queries // BLOCK))
+
+    def own(n: int) -> Column:
+        return F.pmod(F.xxhash64("f0", "f1"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def compare(asked: pa.Table, known: pa.Table) -> pa.Table:
+        a, k = ([t[c].to_numpy() for c in ("f0", "f1")] for t in (asked, known))
+        copies, counts = known["copies"].to_numpy(), np.zeros(len(asked), np.int64)
+        step = max(1, PAIRS // max(1, len(known)))
+        for low in range(0, len(asked), step):
+            x, y = (half[low : low + step, None] for half in a)
+            near = np.bitwise_count((x ^ k[0]).view("u8")) + np.bitwise_count((y ^ k[1]).view("u8")) <= radius
+            query, other = np.nonzero(near)
+            np.add.at(counts, low + query, copies[other])
+        return asked.select(["f0", "f1"]).append_column("n", pa.array(counts)).filter(pa.array(counts > 0))
+
+    known = prints.groupBy("f0", "f1").agg(F.count("*").alias("copies")).select("*", own(parts).alias("i"), every(query_parts).alias("j"))
+    asked = prints.where(queries).select("f0", "f1").distinct().select("*", every(parts).alias("i"), own(query_parts).alias("j"))
+    found = asked.groupBy("i", "j").cogroup(known.groupBy("i", "j")).applyInArrow(compare, "f0 long, f1 long, n long")
+    return found.groupBy("f0", "f1").agg(F.sum("n").alias("n_similar"))
+
+
+def fingerprint_report(docs: DataFrame, queries: Column, percent: int = 80) -> DataFrame:
+    """``fingerprint_documents`` with hexadecimal fingerprints and, for rows where ``queries`` holds, ``n_similar``.
+
+    That counts the documents, with the row's own, whose fingerprints are as near as those of documents that share
+    ``percent`` of their word runs. Some that share less are near enough by chance.
+    """
     prints = stored(fingerprint_documents(docs))
-    found = count_similar(prints, queries, radius)
+    found = count_similar(prints, queries, reach(percent))
     # Only queries look their count up, so equal fingerprints of other rows are not shuffled to one place.
     asked = prints.where(queries).join(found, ["f0", "f1"])
     rest = prints.where(~F.coalesce(queries, F.lit(False))).withColumn("n_similar", F.lit(None).cast("long"))

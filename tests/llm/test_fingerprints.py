@@ -34,8 +34,9 @@ def test_likeness_follows_shared_text(spark):
     assert fp.fingerprint_documents(documents(spark, texts).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6])
-def test_search_finds_all_within_radius(spark, radius):
+@pytest.mark.parametrize(("radius", "block"), [(0, 1 << 16), (3, 1 << 16), (6, 7), (31, 7)])
+def test_search_finds_all_within_radius(spark, monkeypatch, radius, block):
+    monkeypatch.setattr(fp, "BLOCK", block)
     rng = random.Random(radius)
     prints = [rng.getrandbits(128) for _ in range(20)]
     for value in prints[:20]:
@@ -46,3 +47,15 @@ def test_search_finds_all_within_radius(spark, radius):
     counts = {(r["f0"], r["f1"]): r["n_similar"] for r in found.collect()}
     for i, f0, f1 in rows[::2]:
         assert counts[f0, f1] == sum((prints[i] ^ other).bit_count() <= radius for other in prints)
+
+
+def test_edited_copies_are_similar(spark):
+    texts = [prose(i, 500).replace("\n", "") for i in range(12)]
+    copies = []
+    for i, text in enumerate(texts):
+        words = text.split(" ")
+        for at in range(0, 500, 50 if i % 2 else 125):  # four or ten words, each in up to five word runs
+            words[at] = "changed"
+        copies.append(" ".join(words))
+    report = fp.fingerprint_report(documents(spark, [*texts, *copies]), F.col("doc_id") < 12).orderBy("doc_id").collect()
+    assert [r["n_similar"] for r in report] == [2] * 12 + [None] * 12
