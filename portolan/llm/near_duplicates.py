@@ -88,11 +88,11 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
                     sums[full] = np.stack([np.add.reduceat(mix(runs + np.uint64(i)), starts) for i in (1, 2)], 1)
                     signed[full] = signatures(runs, sizes[full])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(sizes.astype(np.int64)), *(pa.array(sums[:, i].astype(np.int64)) for i in (0, 1)),
+                    [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes.astype(np.int64)), *(pa.array(sums[:, i].astype(np.int64)) for i in (0, 1)),
                      pa.array([row.tobytes() for row in signed], pa.binary())],
-                    ["doc_id", "n_shingles", "h0", "h1", "signature"])
+                    ["doc_id", "text_hash", "n_shingles", "h0", "h1", "signature"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, h0 long, h1 long, signature binary")
+    return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, h0 long, h1 long, signature binary")
 
 
 def _list(classes: DataFrame) -> DataFrame:
@@ -208,21 +208,29 @@ def _compare_outside(groups: DataFrame, texts: DataFrame, width: int, percent: i
         .repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct())
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: ``n_shingles`` (size of its set), ``component_id`` and ``kept``.
+def _body(text: str) -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary")
 
-    Documents are linked where their sets of ``width``-word shingles (A-Z lower-cased; fewer words: all of them as
-    one) share at least ``percent`` of their union. ``component_id`` is the smallest doc_id reachable by links, and that
-    document is ``kept``. Null and empty texts have empty sets and no links. Rows that repeat a doc_id all
-    stay, each judged by its text. Rows without a doc_id are kept and take no part.
+
+def _judged(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicates``, with each row's ``text_hash`` and ``root``, which names its component.
+
+    Different components have the same ``component_id`` where different texts share a doc_id, but never the same root.
     """
     prepare(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _body("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     described = stored(_describe(rows, width))
     by_set = ["n_shingles", "h0", "h1"]
     classes = stored(
         described.where("doc_id is not null and n_shingles > 0")
-        .groupBy(by_set).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
+        .groupBy(by_set).agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("signature").alias("signature"))
+        .select(*by_set, F.col("first.doc_id").alias("node"), "first", "signature"))
+    # A class goes by its first doc_id. Where different texts share that, their classes go by hashes of their sets.
+    clashing = stored(classes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"))
+    clean = clashing.isEmpty()
+    if not clean:
+        node = F.when(F.col("n").isNotNull(), F.shiftright(F.xxhash64(*by_set), 1)).otherwise(F.col("node"))
+        classes = stored(classes.join(clashing, "node", "left").withColumn("node", node).drop("n"))
 
     listed = _list(classes)
     # Most keys name one class only and go at once.
@@ -233,7 +241,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pivots = met.join(places, "node").groupBy("key").agg(F.max(F.struct("places", (-F.col("node")).alias("low"))).alias("hub"))
     met = stored(met.select("key", "node").join(pivots.select("key", (-F.col("hub.low")).alias("pivot")), "key"))
     sketches = stored(_sketches(classes).join(met.select("node").distinct(), "node"))
-    texts = stored(rows.join(sketches.select(F.col("node").alias("doc_id")).distinct(), "doc_id").distinct())
+    firsts = classes.select("node", "first.*").join(sketches.select("node"), "node")
+    texts = stored(rows.join(firsts, ["doc_id", "text_hash"]).select("node", "text").distinct())
 
     stars = met.where("node != pivot").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
     near = (
@@ -252,19 +261,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     if not more.isEmpty():
         roots = components(links.union(more))
 
-    merged = classes.join(roots, "node", "left").select(*by_set, F.coalesce("root", "node").alias("component_id"))
-    return described.drop("signature").join(merged, by_set, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+    merged = classes.join(roots, "node", "left").select(*by_set, F.coalesce("root", "node").alias("root"), "first.doc_id")
+    if clean:
+        merged = merged.withColumn("component_id", F.col("root"))
+    else:
+        merged = merged.join(merged.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+    return described.drop("signature").join(merged.drop("doc_id"), by_set, "left").select(
+        "doc_id", "text_hash", "n_shingles", "root", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: ``n_shingles`` (size of its set), ``component_id`` and ``kept``.
+
+    Documents are linked where their sets of ``width``-word shingles (A-Z lower-cased; fewer words: all of them as
+    one) share at least ``percent`` of their union. ``component_id`` is the smallest doc_id reachable by links, and that
+    document is ``kept``. Null and empty texts have empty sets and no links. Rows that repeat a doc_id all
+    stay, each judged by its text. Rows without a doc_id are kept and take no part.
+    """
+    return _judged(docs, width, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near-duplicates of an earlier one, with their own columns.
 
-    Of the rows that repeat a kept doc_id one stays, that with the first text. Rows without a doc_id all stay.
+    Rows that repeat a doc_id are judged by their own texts; of those that are near-duplicates of each other one stays. Rows
+    without a doc_id all stay.
     """
-    dropped = near_duplicates(docs, width, percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    nested = docs.select(F.col("doc_id").cast("long").alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    kept = nested.where("_id is not null").join(dropped, F.col("_id") == F.col("_dropped"), "left_anti")
-    first = kept.groupBy("_id").agg(F.min_by("_row", F.coalesce(F.col("_row.text"), F.lit(""))).alias("_row"))
-    return first.unionByName(nested.where("_id is null")).select("_row.*")
+    judged = _judged(docs, width, percent).where("kept and doc_id is not null")
+    chosen = judged.groupBy("doc_id", "root").agg(F.min("text_hash").alias("_hash")).select(F.col("doc_id").alias("_id"), "_hash")
+    nested = docs.select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64(_body("text")).alias("_hash"),
+                         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    first = nested.join(chosen, ["_id", "_hash"]).groupBy("_id", "_hash").agg(F.first("_row").alias("_row"))
+    return first.select("_row").unionByName(nested.where("_id is null").select("_row")).select("_row.*")

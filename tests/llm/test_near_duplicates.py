@@ -66,6 +66,18 @@ def test_repeated_missing_and_no_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    a, b, c, d = (prose(i, 80) for i in range(4))
+    near_a, near_d = edited(a, 1, 0), edited(d, 1, 0)
+    rows = [(1, a), (4, near_a), (4, b), (5, c), (5, d), (5, ""), (6, near_d), (7, d), (7, near_d), (3, "x y"), (3, "X  y")]
+    kept = [(r["doc_id"], r["text"]) for r in keep_one_of_each(documents(spark, rows, extra=True)).collect()]
+    assert sorted(k for k in kept if k[0] != 3) == sorted([(1, a), (4, b), (5, c), (5, d), (5, "")])
+    assert [k[0] for k in kept].count(3) == 1
+    found = near_duplicates(documents(spark, rows)).select("doc_id", "component_id", "kept").collect()
+    assert sorted(map(tuple, found)) == sorted(
+        [(1, 1, True), (4, 1, False), (4, 4, True), *[(5, 5, True)] * 3, (6, 5, False), *[(7, 5, False)] * 2, *[(3, 3, True)] * 2])
+
+
 def test_long_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 90)] + [(95, 96), (96, 95), (97, 97)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
