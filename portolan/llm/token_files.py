@@ -2,8 +2,8 @@
 
 Documents are tokenized in ascending doc_id order and written as shards of about a million ids, a row each of a
 Parquet table, so Spark's own commit protects the files. Inside a shard, frequent neighbouring pairs are replaced by
-new symbols, round after round (Re-Pair, with all frequent pairs of a round replaced at once). The shard keeps the
-rules, how many ids each symbol stands for, and the ids before every thousandth symbol, so any range of ids can be
+new symbols, round after round, until no pair pays for a rule (Re-Pair, with the most frequent pairs of a round replaced
+at once). The shard keeps the rules, how many ids each symbol stands for, and the ids before every thousandth symbol, so any range of ids can be
 decoded without the rest.
 """
 
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.tokens import encoded, read_spec
+from portolan.llm.words import mix
 from portolan.session import prepare
 
 SHARD_TOKENS = 1_000_000
-ROUNDS = 6
 #: A rule takes 12 bytes, and each use saves about two.
 LEAST_USES = 12
 BLOCK = 1024
@@ -45,23 +45,32 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     first = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), []
     free = first
-    for _ in range(ROUNDS):
+    while True:
         left, right = symbols[:-1], symbols[1:]
         # Counts by a hash of the pair are never too low, so they leave few positions to count exactly.
         slots = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA6B))) >> np.uint32(12)
         likely = np.flatnonzero(np.bincount(slots, minlength=1 << 20)[slots] >= LEAST_USES)
+        # In a run of one symbol, every second pair counts, from the left.
+        order, same = np.arange(len(likely)), left[likely] == right[likely]
+        goes_on = same & (np.diff(likely, prepend=-2) == 1) & np.append(False, same[:-1])[: len(same)]
+        likely = likely[(order - np.maximum.accumulate(np.where(goes_on, 0, order))) % 2 == 0]
         keys = (left[likely].astype(np.uint64) << np.uint64(32)) | right[likely]
         pairs, uses = np.unique(keys, return_counts=True)
-        chosen = pairs[uses >= max(LEAST_USES, uses.max(initial=0) // 16)]
+        frequent = uses >= max(LEAST_USES, uses.max(initial=0) // 4)
+        chosen, uses = pairs[frequent], uses[frequent]
         if not len(chosen):
             break
         rule = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
         found = chosen[rule] == keys
         at, rule = likely[found], rule[found]
-        # Where chosen pairs overlap, every second one of the run is replaced, from the left.
-        order = np.arange(len(at))
-        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, order, 0))
-        at, rule = at[(order - run) % 2 == 0], rule[(order - run) % 2 == 0]
+        # Where chosen pairs overlap, the more frequent one is replaced, so copies of a text are replaced alike.
+        rank = np.empty(len(chosen), np.int64)
+        rank[np.lexsort((mix(chosen), uses))] = np.arange(len(chosen))
+        more, overlap = np.diff(rank[rule]), np.diff(at) == 1
+        kept = ~(np.append(False, overlap & (more < 0)) | np.append(overlap & (more > 0), False))
+        at, rule = at[kept], rule[kept]
+        pays = np.bincount(rule, minlength=len(chosen)) >= LEAST_USES
+        at, rule, chosen = at[pays[rule]], (np.cumsum(pays) - 1)[rule[pays[rule]]], chosen[pays]
         symbols = symbols.copy()
         symbols[at] = free + rule
         symbols = np.delete(symbols, at + 1)

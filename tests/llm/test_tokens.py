@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -61,6 +61,14 @@ def test_compressed_ids_expand_again(ids, copies):
     assert [len(token_files.expand(np.array([first + i], np.uint32), first, rules)) for i in range(len(rules))] == lengths.tolist()
 
 
+def test_no_frequent_pair_is_left():
+    text = np.random.default_rng(1).integers(0, 5000, 1001).astype(np.uint32)
+    first, rules, symbols = token_files.compress(np.tile(text, 50))
+    assert (token_files.expand(symbols, first, rules) == np.tile(text, 50)).all()
+    assert max(Counter(zip(symbols[::2].tolist(), symbols[1::2].tolist())).values()) < token_files.LEAST_USES
+    assert len(symbols) < 100
+
+
 def test_token_files(spark, library, tmp_root, monkeypatch):
     monkeypatch.setattr(token_files, "SHARD_TOKENS", 3000)  # several shards in each partition
     docs = documents(spark, [*ODD, *STRANGE, *(prose(i, 300) for i in range(40))], extra=True)
