@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.dates import exact_epoch_seconds, whole_epoch_seconds
 from portolan.functions.numeric import money, pct_half_up, round_half_up_quotient
+from portolan.session import materialize
 
 REFRESH_JOB_ID = "731904455210386"
 ETL_USER = "etl-owner@corp.example"
@@ -133,6 +134,19 @@ def _history_versions(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(["table_name", "version"])
 
 
+def _newest_first(rows: DataFrame, *ties: Column) -> DataFrame:
+    """``rows`` with their ``position`` by descending timestamp, numbered day by day.
+
+    Only the counts of days meet in one task.
+    """
+    rows = materialize(rows.withColumn("_day", F.coalesce(F.unix_date(F.to_date("timestamp")), F.lit(-(2**31)))))
+    days = rows.groupBy("_day").agg(F.count("*").alias("n"))
+    newer = days.select("_day", (F.sum("n").over(Window.orderBy(F.col("_day").desc())) - F.col("n")).alias("_newer"))
+    w = Window.partitionBy("_day").orderBy(F.col("timestamp").desc(), *ties)
+    numbered = rows.withColumn("position", F.row_number().over(w)).join(newer, "_day")
+    return numbered.withColumn("position", (F.col("position") + F.col("_newer")).cast("int")).drop("_day", "_newer")
+
+
 def layer_history(history: DataFrame, tables=LAYER_TABLES) -> DataFrame:
     """Write operations of the bronze, silver and gold tables, newest first."""
     names = F.create_map(*[x for layer, table in tables for x in (F.lit(table), F.lit(layer))])
@@ -140,8 +154,7 @@ def layer_history(history: DataFrame, tables=LAYER_TABLES) -> DataFrame:
         _history_versions(history.where(F.col("table_name").isin(*[t for _, t in tables])))
         .select(names[F.col("table_name")].alias("layer"), "version", "operation", "timestamp", "userName")
     )
-    w = Window.orderBy(F.col("timestamp").desc(), F.col("layer").asc(), F.col("version").desc())
-    return rows.withColumn("position", F.row_number().over(w))
+    return _newest_first(rows, F.col("layer").asc(), F.col("version").desc())
 
 
 def table_history_report(history: DataFrame, table: str = "bronze.projects_raw") -> DataFrame:
@@ -149,8 +162,7 @@ def table_history_report(history: DataFrame, table: str = "bronze.projects_raw")
     rows = _history_versions(history.where(F.col("table_name") == F.lit(table))).select(
         "version", "operation", "timestamp", "userName", "operationParameters", "operationMetrics"
     )
-    w = Window.orderBy(F.col("timestamp").desc(), F.col("version").desc())
-    return rows.withColumn("position", F.row_number().over(w))
+    return _newest_first(rows, F.col("version").desc())
 
 
 def recent_billing(billing: DataFrame, since="2026-06-01", n: int = 20,

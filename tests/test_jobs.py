@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portolan.backends.models import HashingEmbedder
-from portolan.operators import answers
+from portolan.operators import answers, audit
 from portolan.plans import answer_jobs, document_jobs, model_jobs, project_jobs, refresh
 from portolan.sources.tables import read_input
 from portolan.streaming import jobs as streams
@@ -199,3 +199,14 @@ def test_importance_names_match_the_vector(spark):
     found = ml.feature_importance(model)
     assert found[0][1] == "commitment_usd"
     assert abs(sum(r[2] for r in found) - 1) < 1e-9
+
+
+def test_history_positions_run_on_over_days(spark):
+    days = [("2026-05-03 10:00:00", 4), ("2026-05-01 09:00:00", 1), ("2026-05-03 10:00:00", 3), (None, 0), ("2026-05-01 23:59:59", 2), ("2026-06-09 00:00:00", 5)]
+    history = spark.createDataFrame([("bronze.projects_raw", v, at) for at, v in days], "table_name string, version long, at string").select(
+        "table_name", "version", F.to_timestamp("at").alias("timestamp"),
+        *[F.lit("x").alias(c) for c in ("operation", "userName", "operationParameters", "operationMetrics")])
+    for found in (audit.layer_history(history), audit.table_history_report(history)):
+        assert [(r["position"], r["version"]) for r in found.orderBy("position").collect()] == [(i + 1, 5 - i) for i in range(6)]
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "row_number() windowspecdefinition(_day" in plan  # no task numbers all rows
