@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.links import components
 from portolan.llm.stored import stored
-from portolan.llm.words import mix, shingles
+from portolan.llm.words import mix, shingles, slices
 from portolan.session import prepare
 
 CHUNKS, SYMBOLS = 12, 6
@@ -31,7 +31,6 @@ CHUNKS, SYMBOLS = 12, 6
 #: and more than this with a probability of a few in a million; at 0.4 it is 36.
 SKETCH_ERRORS = 26
 SKETCH = ["s0", "s1", "s2", "s3"]
-TEXT_BYTES = 2_000_000
 #: Documents of a group that one task compares with as many others.
 BLOCK = 1000
 _MULTIPLIERS = mix(np.arange(1, CHUNKS * SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -65,21 +64,12 @@ def chunk_keys(symbols: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, 1)
 
 
-def _slices(batch: pa.RecordBatch, *texts: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose texts have a bounded size, unless one row alone is larger."""
-    size = sum(np.diff(np.frombuffer(pa.array(batch.column(t), pa.binary()).buffers()[1], np.int32)[
-        batch.column(t).offset : batch.column(t).offset + len(batch) + 1]).astype(np.int64) for t in texts)
-    part = np.cumsum(size) // TEXT_BYTES
-    for low, high in zip(*(lambda s: (s, [*s[1:], len(batch)]))(np.flatnonzero(np.diff(part, prepend=-1)).tolist())):
-        yield batch.slice(low, high - low)
-
-
 def _describe(docs: DataFrame, width: int) -> DataFrame:
     """Set size, set hash and signature of each document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _slices(whole, "text"):
+            for batch in slices(whole, "text"):
                 runs, sizes = shingle_sets(batch.column("text").to_pylist(), width)
                 full = sizes > 0
                 sums, signed = np.zeros((len(batch), 2), np.uint64), np.zeros((len(batch), CHUNKS * SYMBOLS), np.uint16)
@@ -135,7 +125,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _slices(whole, "text_a", "text_b"):
+            for batch in slices(whole, "text_a", "text_b"):
                 n = len(batch)
                 runs, sizes = shingle_sets(batch.column("text_a").to_pylist() + batch.column("text_b").to_pylist(), width)
                 owner = np.repeat(np.arange(2 * n) % n, sizes)
@@ -191,7 +181,7 @@ def _compare_outside(groups: DataFrame, texts: DataFrame, width: int, percent: i
 
         held: list[pa.RecordBatch] = []
         for whole in batches:
-            for batch in _slices(whole, "text") if len(whole) else ():
+            for batch in slices(whole, "text") if len(whole) else ():
                 held.append(batch)
                 rows = pa.Table.from_batches(held)
                 last = [rows[c].to_numpy() == rows[c][-1].as_py() for c in ("pivot", "i", "j")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm import (
     fingerprints, near_duplicates as near, packing, passages, pieces, quality_rules, repeated_lines, site_quality,
-    token_files, url_filter)
+    token_files, url_filter, word_windows)
 from portolan.session import checkpoint_root
 from portolan.sources.tables import read_input
 
@@ -73,6 +73,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_word_windows(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat 50 words or more of an earlier document, and the hash of the rest."""
+    found = word_windows.remove_repeated_windows(read_input(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs; the first of each group is kept."""
     return near.near_duplicates(read_input(spark, root, "documents"), width=2)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 MAX_WORDS = 1_000_000
+#: Bytes of text that a task handles at once.
+TEXT_BYTES = 2_000_000
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                    0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -52,3 +56,13 @@ def shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     for step in range(1, width):
         inside[last[held > 0] - step] = False
     return mix(runs[inside[: len(runs)]]), np.where(held > 0, held - width + 1, 0)
+
+
+def slices(batch: pa.RecordBatch, *texts: str) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts have a bounded size, unless one row alone is larger."""
+    size = sum(np.diff(np.frombuffer(pa.array(batch.column(t), pa.binary()).buffers()[1], np.int32)[
+        batch.column(t).offset : batch.column(t).offset + len(batch) + 1]).astype(np.int64) for t in texts)
+    part = np.cumsum(size) // TEXT_BYTES
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for low, high in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(low, high - low)
