@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm import (
-    fingerprints, near_duplicates as near, packing, passages, pieces, quality_rules, repeated_lines, site_quality,
+    alignment, fingerprints, near_duplicates as near, packing, passages, pieces, quality_rules, repeated_lines, site_quality,
     token_files, url_filter, word_windows)
 from portolan.session import checkpoint_root
 from portolan.sources.tables import read_input
@@ -79,6 +79,12 @@ def repeated_word_windows(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common these overlaps are in all documents."""
+    return alignment.link_statistics(
+        read_input(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs; the first of each group is kept."""
     return near.near_duplicates(read_input(spark, root, "documents"), width=2)
