@@ -5,14 +5,14 @@ among the first few of either, in any common order. Ordering words by rarity mak
 meet. Pairs that the sizes or the places of the shared word rule out are dropped, and the rest compare all their words.
 
 A line goes if any earlier line is that similar, so one such line is enough. Lines are first compared with the earliest
-line under each of their rarest words; only those that stay are then compared with all earlier ones. That keeps the
+line under each of their first words; only those that stay are then compared with all earlier ones. That keeps the
 cost of large families of copies near their size. Lines of up to three words are only similar to lines of the same words,
 which are found without the join. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.llm.passages import first_texts
@@ -24,8 +24,8 @@ PERCENT = 80
 JOINED_WORDS = -(-PERCENT // (100 - PERCENT))
 #: Words are counted in this many slots, a byte each. Sharing a slot only makes a word look more frequent than it is.
 SLOTS = 1 << 20
-#: The rarest words of a line under which it is first compared with one earlier line.
-LEADING = 3
+#: Magnitude up to which a word is rare enough to compare all lines that have it among their first words: below 512 uses.
+RARE = 9
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -40,14 +40,19 @@ def _slot(word_hash: Column) -> Column:
 
 
 def _frequency(texts: DataFrame) -> Column:
-    """A binary literal with the magnitude of each slot's count, from 1."""
+    """The magnitude of each slot's count, from 1, as one binary value of SLOTS bytes.
+
+    A subquery hands it to the tasks. As a literal it would stand in the text of every plan, which the driver keeps.
+    """
     # The outer form spares a filter that would split every text a second time.
     words = texts.select(F.explode_outer(F.split("text", _SPACE)).alias("word")).select(_slot(F.xxhash64("word")).alias("slot"))
     counts = words.union(texts.sparkSession.range(SLOTS)).groupBy("slot").agg(F.length(F.bin(F.count("*"))).alias("size"))
-    block = F.floor(F.col("slot") / 1024).alias("block")
-    sizes = F.transform(F.array_sort(F.collect_list(F.struct("slot", "size"))), lambda s: F.char(s["size"]))
-    blocks = sorted(counts.groupBy(block).agg(F.array_join(sizes, "").alias("sizes")).collect())  # SLOTS bytes in all
-    return F.lit(bytearray("".join(b["sizes"] for b in blocks).encode()))
+
+    def joined(rows: DataFrame, at: str, text: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(at, "size"))), lambda s: text(s["size"])), "").alias("size")
+
+    blocks = counts.groupBy(F.floor(F.col("slot") / 1024).alias("block")).agg(joined(counts, "slot", F.char))
+    return stored(blocks.agg(joined(blocks, "block", lambda size: size).cast("binary").alias("sizes"))).scalar()
 
 
 def _ordered(line: Column, frequency: Column) -> Column:
@@ -60,6 +65,27 @@ def _ordered(line: Column, frequency: Column) -> Column:
     return F.sort_array(F.transform(_words(line), number))
 
 
+def _extra(words: Column) -> Column:
+    """How many words a line may have that a similar one lacks."""
+    return F.floor(F.size(words) * (100 - PERCENT) / 100).cast("int")
+
+
+def _keys(words: Column) -> Column:
+    """What similar lines meet under: ``key``, and the place ``at`` of its first word.
+
+    The first word that two similar lines share is among the first few of either. Rare words are keys of their own. The
+    second word they share is at most one place further on, so a frequent word is split by the words after it.
+    """
+    extra = _extra(words)
+
+    def of(word: Column, at: Column) -> Column:
+        after = F.slice(words, at + 2, extra + 1 - at)
+        return F.when(F.shiftright(word, 56) <= RARE, F.array(F.struct(at.alias("at"), F.hash(word).alias("key")))).otherwise(
+            F.transform(after, lambda other: F.struct(at.alias("at"), F.hash(word, other).alias("key"))))
+
+    return F.flatten(F.transform(F.slice(words, F.lit(1), extra + 1), of))
+
+
 def _bitmap(words: Column, half: int) -> Column:
     """64 bits, with one set for each word of one half of all words."""
     one = F.lit(1).cast("long")
@@ -106,16 +132,14 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
 
     ``texts`` has doc_id (not null, each once or with equal texts) and text (not null).
     """
-    frequency = _frequency(texts)
-    lines = texts.select("doc_id", F.posexplode_outer(
-        F.transform(F.split("text", "\n"), lambda line: _ordered(line, frequency))).alias("number", "words"))
-    size = F.size("words")
-    first_words = F.slice("words", 1, (F.floor(size * (100 - PERCENT) / 100) + 1).cast("int"))
-    # 32 bits name a word well enough to find lines; what they find is compared word by word.
-    names = F.transform(first_words, lambda w: (w.bitwiseAND((1 << 32) - 1) - (1 << 31)).cast("int"))
-    sets = stored(lines.where(size > 0).select(
-        "doc_id", "number", size.alias("n"), F.xxhash64("words").alias("key"),
-        *[_bitmap(F.col("words"), half).alias(name) for half, name in enumerate(("low", "high"))], names.alias("words")))
+    counted = texts.select("doc_id", "text", _frequency(texts).alias("frequency"))
+    ordered = counted.select("doc_id", F.transform(F.split("text", "\n"), lambda line: _ordered(line, F.col("frequency"))).alias("lines"))
+    lines = ordered.select("doc_id", F.posexplode_outer("lines").alias("number", "words"))
+    # 32 bits name a word or two well enough to find lines; what they find is compared word by word.
+    sets = stored(lines.where(F.size("words") > 0).select(
+        "doc_id", "number", F.size("words").alias("n"), F.xxhash64("words").alias("key"),
+        *[_bitmap(F.col("words"), half).alias(name) for half, name in enumerate(("low", "high"))],
+        F.when(F.size("words") >= JOINED_WORDS, _keys(F.col("words"))).alias("keys")))
 
     place = F.struct("doc_id", "number")
     firsts = sets.groupBy("key").agg(F.min(place).alias("first"))
@@ -124,19 +148,19 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
 
     # Most members of a family of near-copies go here, each by one comparison or a few.
     line = F.struct("doc_id", "number", "n", "at", "low", "high").alias("line")
-    leading = distinct.select("*", F.posexplode(F.slice("words", 1, LEADING)).alias("at", "word")).select("word", line)
-    earliest = leading.groupBy("word").agg(F.min("line").alias("first"))
-    pairs = leading.join(earliest, "word").where((F.col("line") > F.col("first")) & _may_match("line", "first"))
+    under_key = distinct.select("doc_id", "number", "n", "low", "high", F.inline("keys")).select("key", line)
+    compared = under_key.withColumn("first", F.min("line").over(Window.partitionBy("key")))
+    pairs = compared.where((F.col("line") > F.col("first")) & _may_match("line", "first"))
     gone = stored(_confirmed(_places(pairs, "first", "line"), texts))
 
     # Whoever stays is compared with all earlier lines under all its first words. Lines that are gone only serve as
     # earlier ones. Their negative size says so, and lets both sides of the join read the same shuffled rows.
     known = distinct.join(gone.select("later.*", F.lit(-1).alias("sign")), ["doc_id", "number"], "left")
     entries = known.withColumn("n", F.col("n") * F.coalesce("sign", F.lit(1))).select(
-        "doc_id", "number", "n", "low", "high", F.posexplode("words").alias("at", "word"))
+        "doc_id", "number", "n", "low", "high", F.inline("keys"))
     x, y = entries.alias("x"), entries.alias("y")
     earlier = F.struct("y.doc_id", "y.number") < F.struct("x.doc_id", "x.number")
-    others = x.join(y, (F.col("x.word") == F.col("y.word")) & earlier & _may_match("x", "y"))
+    others = x.join(y, (F.col("x.key") == F.col("y.key")) & earlier & _may_match("x", "y"))
     more = _confirmed(_places(others, "y", "x"), texts)
     return stored(copies.union(gone).union(more).select("place.*"))
 

@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame
 from portolan.session import checkpoint_root
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 
-    This cuts its lineage, so lost executors cost no recomputation, and later steps read only the columns they need.
+    This cuts its lineage, so lost executors cost no recomputation, and later steps read only the columns they need. What
+    was shuffled for it is removed at once instead of filling the disks until the job ends.
     The tables stay in the folder ``corpus`` there, as results still read them; clear it when a job's results are saved.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/corpus/{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
