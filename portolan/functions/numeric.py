@@ -32,6 +32,12 @@ def money(c: Column) -> Column:
     return c.try_cast(MONEY)
 
 
+def total_money(c: Column) -> Column:
+    """The sum of a money column as a double: exact, unless it holds amounts that only a double can."""
+    exact = F.sum(money(c)).cast("double")
+    return F.when(F.count(c) > F.count(money(c)), F.sum(c)).otherwise(exact)
+
+
 def _integral(c: Column) -> Column:
     return c.cast("decimal(38,0)")
 

@@ -19,8 +19,11 @@ def normalize_whitespace(text: Column) -> Column:
 
 
 def normalize_question(text: Column) -> Column:
-    """Question text for matching repeats: spacing normalised and lower-cased."""
-    return F.lower(normalize_whitespace(text))
+    """Question text for matching repeats: spacing normalised, every character lower-cased on its own.
+
+    ``lower`` alone writes a final sigma and a dotted I by other rules.
+    """
+    return F.lower(F.translate(normalize_whitespace(text), "\u03a3\u0130", "\u03c3i"))
 
 
 def is_blank(text: Column) -> Column:

@@ -10,6 +10,8 @@ rest, so a second run over its own output embeds nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,36 +20,36 @@ from pyspark.sql import types as T
 from portolan.backends.models import JUDGE_INSTRUCTION
 from portolan.functions.judge import judge_scores
 from portolan.functions.text import is_blank
+from portolan.operators.ledger import PARALLEL_CALLS, ask
 from portolan.operators.retrieval import unique_questions
 
 VECTOR = T.ArrayType(T.FloatType())
 KEPT, EMBEDDED = "kept", "embedded"
 
 
-def _text_udf(backend, return_type):
-    """Arrow UDF applying ``backend`` to a batch of texts; failures give nulls."""
+#: Texts that one call embeds. A failed call leaves only these without vectors until the next refresh.
+EMBED_BATCH = 64
+
+
+def _embed_udf(embedder):
+    """Arrow UDF giving a vector for each text. No text is sent twice: those of a failed call get nulls."""
 
     def call(texts: pd.Series) -> pd.Series:
-        values = texts.tolist()
-        try:
-            out = backend(values)
-        except Exception:
-            out = []
-            for v in values:
-                try:
-                    out.extend(backend([v]))
-                except Exception:
-                    out.append(None)
-        if return_type == VECTOR:
-            out = [None if o is None else [float(x) for x in o] for o in out]
+        values, out = texts.tolist(), []
+        for low in range(0, len(values), EMBED_BATCH):
+            part = values[low : low + EMBED_BATCH]
+            try:
+                out += [None if v is None else [float(x) for x in v] for v in embedder(part)]
+            except Exception:
+                out += [None] * len(part)
         return pd.Series(out, dtype=object)
 
-    return F.pandas_udf(call, return_type).asNondeterministic()
+    return F.pandas_udf(call, VECTOR).asNondeterministic()
 
 
 def embed_texts(df: DataFrame, embedder, text_col: str = "text", out_col: str = "embedding") -> DataFrame:
     """Adds one vector per row; each distinct text is embedded once. Vectors come back by a hash of the text."""
-    udf = _text_udf(embedder, VECTOR)
+    udf = _embed_udf(embedder)
     keyed = df.withColumn("_text_key", F.sha2(text_col, 256))
     distinct = keyed.where(F.col(text_col).isNotNull()).groupBy("_text_key").agg(F.first(text_col).alias("_text"))
     vectors = distinct.select("_text_key", udf(F.col("_text")).alias(out_col))
@@ -137,16 +139,11 @@ def with_vectors(chunks: DataFrame, embedder) -> DataFrame:
 
 
 def generate(prompts: DataFrame, generator, key: str = "question_id") -> DataFrame:
-    """One model call per prompt: (key, answer, error)."""
+    """One model call per prompt, several at a time in each task: (key, answer, error)."""
 
     def call(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            try:
-                answer, = generator([text])
-                rows.append((answer, None if answer is not None else "the model gave no answer"))
-            except Exception as exc:  # one failed call is a row with its error
-                rows.append((None, f"{type(exc).__name__}: {exc}"))
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            rows = list(pool.map(lambda text: ask(generator, text), texts))
         return pd.DataFrame(rows, columns=["answer", "error"])
 
     reply = F.pandas_udf(call, "answer string, error string").asNondeterministic()

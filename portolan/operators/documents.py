@@ -12,8 +12,11 @@ long report fans out across rows without leaving the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,6 +141,47 @@ def chunk_text(texts: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OV
     )
 
 
+def stable_chunks(texts: DataFrame, least: int = 500, most: int = 1300, overlap: int = CHUNK_OVERLAP) -> DataFrame:
+    """Normalised text cut where its own characters say so, so that an edit changes only the chunks near it.
+
+    From one cut to the next it is ``least`` to ``most`` characters; of these places the one is taken whose preceding
+    characters have the smallest hash. Text that moves as a whole is therefore cut at the same places again after a few cuts.
+    A chunk's text begins with up to ``overlap`` characters of the one before. ``start`` is the place of its own part. Its id
+    names the document, the text and, where a document repeats a text, the number of the repeat.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, project_id, text in zip(batch["doc_id"], batch["project_id"], batch["text"]):
+                seen: Counter = Counter()
+                edges = _stable_cuts(text, least, most)
+                for i, (start, stop) in enumerate(zip(edges, edges[1:])):
+                    chunk = text[max(0, start - overlap) : stop]
+                    name = hashlib.sha256(chunk.encode()).hexdigest()[:32]
+                    rows.append((f"{doc_id}_{name}" + (f"_{seen[name]}" if seen[name] else ""), doc_id, project_id, i, start, chunk))
+                    seen[name] += 1
+            yield pd.DataFrame(rows, columns=["chunk_id", "doc_id", "project_id", "chunk_index", "start", "text"])
+
+    whole = texts.select("doc_id", "project_id", normalize_whitespace(F.col("text")).alias("text")).where(F.length("text") > 0)
+    return whole.mapInPandas(cut, "chunk_id string, doc_id string, project_id string, chunk_index int, start int, text string")
+
+
+def _stable_cuts(text: str, least: int, most: int, context: int = 24) -> list[int]:
+    """The places, first and last included, at which ``stable_chunks`` cuts."""
+    characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    hashes = np.zeros(len(characters) + 1, np.uint64)  # of the characters before each place
+    for back in range(1, context + 1):
+        hashes[back:] = hashes[back:] * np.uint64(0x9E3779B97F4A7C15) + characters[: len(characters) + 1 - back]
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    edges = [0]
+    while len(text) - edges[-1] > most:
+        low = edges[-1] + least
+        edges.append(low + int(np.argmin(hashes[low : edges[-1] + most + 1] >> np.uint64(8))))
+    return [*edges, len(text)]
+
+
 def chunk_counts(metadata: DataFrame, chunks: DataFrame) -> DataFrame:
     """Chunks per downloaded report, zeros included."""
     per = chunks.groupBy("doc_id").agg(F.count("*").alias("n"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import parse_mixed_date
-from portolan.functions.numeric import money, parse_amount
+from portolan.functions.numeric import parse_amount, total_money
 from portolan.sources import api_pages as pages
 
 SILVER_COLUMNS = (
@@ -171,11 +171,11 @@ def silver_parse_issues(bronze: DataFrame) -> DataFrame:
 def commitments_by_sector(silver: DataFrame) -> DataFrame:
     """Gold: total commitment and project count per (region, primary_sector).
 
-    Null is a value of either key; the sum is exact (fixed-point) and null
+    Null is a value of either key; the sum is exact (fixed-point), except beyond 1e34, and null
     when a group has no commitment.
     """
     return silver.groupBy("region", "primary_sector").agg(
-        F.sum(money(F.col("commitment_usd"))).cast("double").alias("total_commitment_usd"),
+        total_money(F.col("commitment_usd")).alias("total_commitment_usd"),
         F.count("*").alias("project_count"),
     )
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from portolan.backends.models import ExtractiveAnswerer, HashingEmbedder, OverlapJudge
 from portolan.operators import answers, portfolio, retrieval
+from portolan.operators.ledger import CallLedger
 from portolan.plans import document_jobs, project_jobs
-from portolan.session import materialize
+from portolan.session import materialize, state_path
 from portolan.sources.tables import pipeline_tables, read_input
 
 CURRENT_MODEL = "embed-large-v1"
@@ -98,6 +99,15 @@ def generate_answers(spark: SparkSession, root: str, generator=None) -> DataFram
     return answers.generate(prompts, generator or ExtractiveAnswerer())
 
 
+def answer_call_ledger(spark: SparkSession, root: str, generator=None) -> DataFrame:
+    """Every distinct prompt with its reply, asking the model only for those without one.
+
+    The ledger lies beside the jobs' other state, so replies outlive the run, whatever stops it.
+    """
+    ledger = CallLedger(spark, state_path(spark, "model_calls", root))
+    return ledger.replies(document_jobs.build_answer_prompts(spark, root), generator or ExtractiveAnswerer())
+
+
 def rag_answer_questions(spark: SparkSession, root: str, generator=None, embedder=None) -> DataFrame:
     """Answer, sources and passages for every question that isn't blank."""
     return _rag(read_input(spark, root, "questions"), read_input(spark, root, "chunk_embeddings"), _search_embedder(embedder),

@@ -56,6 +56,11 @@ def chunk_reports(spark: SparkSession, root: str) -> DataFrame:
     return pipeline_tables(spark, root).replace(chunks(spark, root), "docs.icr_chunks")
 
 
+def edit_stable_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Report chunks that an edit elsewhere in the report leaves as they are, ids included."""
+    return documents.stable_chunks(texts(spark, root))
+
+
 def chunk_counts(spark: SparkSession, root: str) -> DataFrame:
     meta = metadata(spark, root)
     return documents.chunk_counts(meta, documents.chunk_text(
