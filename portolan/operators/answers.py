@@ -13,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -242,3 +242,19 @@ def citation_audit(model_replies: DataFrame, sources: DataFrame) -> DataFrame:
         "reply_id", "question_id", "run_name", "cited", F.array_except("cited", "sources").alias("unsupported"),
         F.when(F.col("sources").isNotNull(), (F.size("cited") > 0) & (F.size(F.array_except("cited", "sources")) == 0)).alias("grounded"),
     )
+
+
+def evaluation_regressions(model_replies: DataFrame) -> DataFrame:
+    """Changes of each question's scores from one judged evaluation run to the next, and whether either fell.
+
+    The last judge reply of a run counts; runs without both scores for a question are passed over.
+    """
+    judged = model_replies.where(F.col("kind") == "judge")
+    runs = judged.groupBy("run_name").agg(F.min("requested_at").alias("began"))
+    last = judged.groupBy("question_id", "run_name").agg(F.max_by("reply", F.struct("requested_at", "reply_id")).alias("reply"))
+    scored = parse_replies(last).where("relevance is not null and correctness is not null").join(runs, "run_name")
+    by_run = Window.partitionBy("question_id").orderBy("began", "run_name")
+    before = {c: F.lag(c).over(by_run) for c in ("run_name", "relevance", "correctness")}
+    found = scored.select(
+        "question_id", "run_name", before["run_name"].alias("previous_run"), *[(F.col(c) - before[c]).alias(f"{c}_change") for c in ("relevance", "correctness")])
+    return found.where("previous_run is not null").withColumn("regressed", F.least("relevance_change", "correctness_change") < 0)

@@ -14,12 +14,14 @@ in one task.
 from __future__ import annotations
 
 import datetime as _dt
+import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import exact_epoch_seconds, whole_epoch_seconds
 from portolan.functions.numeric import money, pct_half_up, round_half_up_quotient
+from portolan.functions.text import WHITESPACE_CLASS, normalize_whitespace
 from portolan.session import materialize
 
 REFRESH_JOB_ID = "731904455210386"
@@ -295,3 +297,46 @@ def job_billed_usage(billing: DataFrame, job_runs: DataFrame, jobs: DataFrame) -
         F.round("quantity", 4).cast("double").alias("quantity"),
         F.round("unsuccessful", 4).cast("double").alias("unsuccessful_quantity"),
     )
+
+
+def refresh_table_writes(history: DataFrame, task_runs: DataFrame, job_id: str) -> DataFrame:
+    """Every table version with the task run of one job that was going on when it was written; nulls for writes from outside.
+
+    Of several task runs the one that started last counts. Versions and runs meet by the hour, so no version is compared with all runs.
+    """
+    runs = task_runs.where(F.col("job_id") == job_id).groupBy("run_id", "task_key").agg(
+        F.min("period_start_time").alias("began"),
+        F.when(F.count("*") == F.count("period_end_time"), F.max("period_end_time")).alias("ended"))
+    last = history.agg(F.max("timestamp").alias("last"))
+
+    def hour(c: Column) -> Column:
+        return F.floor(F.unix_timestamp(c) / 3600)
+
+    until = F.least(F.coalesce("ended", "last"), F.col("last"))
+    hours = F.sequence(hour(F.col("began")), F.greatest(hour(until), hour(F.col("began"))))
+    going = runs.crossJoin(F.broadcast(last)).select("run_id", "task_key", "began", "ended", F.explode(hours).alias("hour"))
+    at = F.col("timestamp")
+    found = history.select("table_name", "version", "timestamp", hour(at).alias("hour")).join(going, "hour").where(
+        (F.col("began") <= at) & (F.col("ended").isNull() | (at < F.col("ended"))))
+    chosen = found.groupBy("table_name", "version").agg(F.max(F.struct("began", "run_id", "task_key")).alias("r"))
+    return history.join(chosen, ["table_name", "version"], "left").select(
+        "table_name", "version", "timestamp", "userName", "operation", "r.run_id", "r.task_key")
+
+
+def statement_pattern(text: Column) -> Column:
+    """A SQL statement without what varies from run to run: values and lists of them become ``?``, spacing and case are evened out."""
+    name, space = "[A-Za-z0-9_.]", f"{WHITESPACE_CLASS}*+"
+    # Repeated groups have a fixed length, as others would take a stack frame for every value of a long list.
+    text = F.regexp_replace(F.regexp_replace(text, "'[^']*+'", "''"), "(?:'')++", "?")
+    text = F.regexp_replace(text, rf"(?<!{name})[0-9]++(?:\.[0-9]++)?(?!{name})", "?")
+    text = F.regexp_replace(text, rf"(?<=\?){space},{space}(?=\?)", "\x01")
+    text = F.regexp_replace(text, "\\?(?:\x01\\?)++", "?")
+    return F.translate(normalize_whitespace(text), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def statement_patterns(queries: DataFrame) -> DataFrame:
+    """Statements, users, failures and total duration by pattern."""
+    ms = F.col("total_duration_ms")
+    return queries.withColumn("pattern", statement_pattern(F.col("statement_text"))).groupBy("pattern").agg(
+        F.count("*").alias("n_statements"), F.count_distinct("executed_by").alias("n_users"),
+        F.count_if(F.col("execution_status") == "FAILED").alias("n_failed"), F.sum(F.when(ms >= 0, ms)).alias("total_duration_ms"))

@@ -236,3 +236,16 @@ def link_chunks_to_projects(chunks: DataFrame, silver: DataFrame) -> DataFrame:
     return chunks.select("chunk_id", "project_id").join(projects, "project_id", "left").select(
         "chunk_id", "project_id", "primary_sector", "region", "status"
     )
+
+
+def link_chunks_as_embedded(chunks: DataFrame, history: DataFrame) -> DataFrame:
+    """Each chunk with the version of its project that was valid when the chunk was embedded, and whether later ones exist.
+
+    Chunks older than all versions get the first; those of unknown projects get nulls.
+    """
+    at = F.col("embedded_at")
+    valid = ((F.col("valid_from") <= at) | (F.col("version") == 1)) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    versions = history.withColumnRenamed("project_id", "_project")
+    return chunks.select("chunk_id", "project_id", "embedded_at").join(versions, (F.col("project_id") == F.col("_project")) & valid, "left").select(
+        "chunk_id", "project_id", "embedded_at", "version", "primary_sector", "region", "status", "commitment_usd",
+        (~F.col("is_current")).alias("changed_since"))

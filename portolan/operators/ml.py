@@ -22,9 +22,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.session import materialize
+
 HONEST_FEATURES = ("region", "primary_sector", "lending_instrument", "commitment_usd")
 LEAKY_FEATURES = HONEST_FEATURES + ("approval_year", "planned_duration_days", "has_approval_date", "has_closing_date")
 FEATURE_SETS = {"leaky": LEAKY_FEATURES, "honest": HONEST_FEATURES}
@@ -312,3 +315,76 @@ def leakage_screen(features: DataFrame, columns: tuple[str, ...] = SCREENED_FEAT
         "feature", F.col("roc_auc").alias("auc"), sep.alias("separation"),
         F.coalesce(sep > max_auc, F.lit(False)).alias("flagged"),
     )
+
+
+def _numbered(df: DataFrame, part: str, order: str) -> DataFrame:
+    """``df`` with ``number``, each row's place from 0 within its ``part`` by ``order``, without sorting a part in one task."""
+    placed = materialize(df.repartitionByRange(part, order).sortWithinPartitions(part, order).withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_task", F.shiftright("_at", 33))
+    spans = placed.groupBy(part, "_task").agg(F.min("_at").alias("_lowest"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(part).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))  # a row per task
+    starts = spans.select(part, "_task", "_lowest", F.coalesce(before, F.lit(0)).alias("_before"))
+    return placed.join(starts, [part, "_task"]).withColumn("number", F.col("_before") + F.col("_at") - F.col("_lowest")).drop(
+        "_at", "_task", "_lowest", "_before")
+
+
+def text_leakage_screen(rows: DataFrame, key: str, columns: tuple[str, ...], folds: int = 5, max_auc: float = MAX_PLAUSIBLE_AUC) -> DataFrame:
+    """``leakage_screen`` for text columns, each value scored by how often it goes with label 1.
+
+    A row's score comes from the other folds only, so a column of ids doesn't give itself away. Rows are dealt into folds by
+    their place within their label, in the order of ``key``.
+    """
+    numbered = _numbered(rows.select("label", *dict.fromkeys((key, *columns))), "label", key)
+    value = [F.struct(F.lit(c).alias("feature"), F.concat(F.lit("="), F.col(c)).alias("value")) for c in columns]
+    long = materialize(numbered.select("label", (F.col("number") % folds).alias("fold"), F.explode(F.array(*value)).alias("f")).select(
+        "label", "fold", "f.feature", F.coalesce("f.value", F.lit("")).alias("value")))
+    cells = long.groupBy("feature", "value", "fold").agg(F.count("*").alias("n"), F.sum("label").alias("closed"))
+    others = Window.partitionBy("feature", "value")  # at most a row for each fold
+    n, closed = (F.sum(c).over(others) - F.col(c) for c in ("n", "closed"))
+    overall = numbered.agg(F.avg("label").alias("overall"))
+    scores = cells.crossJoin(F.broadcast(overall)).select("feature", "value", "fold", F.when(n > 0, closed / n).otherwise(F.col("overall")).alias("score"))
+    m = ranking_metrics(long.join(scores, ["feature", "value", "fold"]), "label", "score", parts=["feature"])
+    counted = cells.select("feature", "value").distinct().groupBy("feature").agg(F.count("*").alias("n_values"))
+    names = rows.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("feature"))
+    separation = F.greatest(F.col("roc_auc"), 1 - F.col("roc_auc"))
+    return names.join(counted, "feature", "left").join(m, "feature", "left").select(
+        "feature", F.coalesce("n_values", F.lit(0)).alias("n_values"), F.col("roc_auc").alias("auc"), separation.alias("separation"),
+        F.coalesce(separation > max_auc, F.lit(False)).alias("flagged"))
+
+
+def calibrated(tested: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``p_closed``, the chance that scores like ``p_raw`` turned out to have on ``tested`` rows (label, p_raw).
+
+    Isotonic regression: the best fit that never falls as the score rises. Scores between tested ones lie on the straight line between
+    them. Without tested rows nothing is known.
+    """
+    if tested.isEmpty():
+        return rows.withColumn("p_closed", F.lit(None).cast("double"))
+    model = IsotonicRegression(featuresCol="p_raw", labelCol="_label", predictionCol="p_closed").fit(
+        tested.select("p_raw", F.col("label").cast("double").alias("_label")))
+    return model.transform(rows)
+
+
+def feature_effects(model, table: DataFrame, rows: DataFrame, categories: tuple[str, ...], amount: str) -> DataFrame:
+    """Per row and feature, the change in ``p_closed`` that its value makes against the feature's baseline.
+
+    Baselines come from ``table``: the most frequent value of each category (ties: the first), the lower median of ``amount``.
+    """
+    counts = table.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in categories])).alias("f")).groupBy("f").count()
+    typical = {r["feature"]: r["value"] for r in counts.groupBy("f.feature").agg(
+        F.min_by("f.value", F.struct(-F.col("count"), F.col("f.value"))).alias("value")).collect()}
+    typical[amount] = table.agg(F.expr(f"percentile_disc(0.5) within group (order by {amount})")).first()[0]
+    features = [*categories, amount]
+
+    def replaced(feature: str | None) -> Column:
+        values = [F.lit(typical.get(c)).cast(rows.schema[c].dataType).alias(c) if c == feature else F.col(c) for c in features]
+        same = F.col(feature) == F.lit(typical.get(feature)) if feature else F.lit(False)
+        return F.struct(F.lit(feature).cast("string").alias("feature"), same.alias("at_baseline"), *values)
+
+    scored = score(model, rows.select("project_id", F.inline(F.array(*map(replaced, [None, *features])))))
+    own = Window.partitionBy("project_id")
+    found = scored.withColumn("p_own", F.max(F.when(F.col("feature").isNull(), F.col("p_closed"))).over(own)).where("feature is not null")
+    found = found.withColumn("effect", F.col("p_own") - F.col("p_closed"))
+    return found.select(
+        "project_id", "feature", "at_baseline", F.col("p_own").alias("p_closed"), F.col("p_closed").alias("p_baseline"), "effect",
+        F.row_number().over(own.orderBy("effect", "feature")).alias("rank"))

@@ -24,7 +24,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,6 +181,27 @@ def cosine_topk(questions: DataFrame, chunks: DataFrame, q_block: int = 512, c_b
     return _merge(hits)
 
 
+def parse_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
+    """``rows`` with a vector that arrives as text (``[0.5, -1e-3, ...]``) read and scaled to unit length.
+
+    Text that isn't a list of finite numbers gives null. Zeros stay zeros.
+    """
+    numbers = F.rlike(column, F.lit(r"^\s*\[[-+0-9.eE,\s]*\]\s*$"))
+
+    def once(value: Column, use) -> Column:
+        """``use`` of a value that is computed only once, however often it occurs there."""
+        return F.transform(F.array(value), use)[0]
+
+    def scaled(vector: Column) -> Column:
+        length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)) + 1e-9
+        return once(length, lambda n: F.transform(vector, lambda x: (x / n).cast("float")))
+
+    def finite(vector: Column) -> Column:
+        return ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+
+    return rows.withColumn(column, once(F.from_json(column, "array<double>"), lambda v: F.when(numbers & finite(v), scaled(v))))
+
+
 # ------------------------------------------------------------ approximate
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.backends.models import ExtractiveAnswerer, HashingEmbedder, OverlapJudge
-from portolan.operators import answers, portfolio, retrieval
+from portolan.operators import answers, documents, portfolio, retrieval
 from portolan.operators.ledger import CallLedger
 from portolan.plans import document_jobs, project_jobs
 from portolan.session import materialize, state_path
@@ -135,9 +135,8 @@ def evaluate_rag_answers(spark: SparkSession, root: str, generator=None, judge=N
                       generator, judge, embedder)
 
 
-def evaluation(questions: DataFrame, chunks: DataFrame, replies_log: DataFrame, generator=None, judge=None,
-               embedder=None) -> DataFrame:
-    """One row per golden question with its answer, scores, rationale and sources."""
+def _judged(questions: DataFrame, chunks: DataFrame, generator, judge, embedder) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The golden questions, their answers from ``chunks``, and the judge's scores of these."""
     golden = answers.unique_golden(questions)
     # Written before judging, so that the answers judged are the ones returned.
     rag = materialize(_rag(questions.join(golden.select("question_id"), "question_id", "left_semi"),
@@ -145,7 +144,34 @@ def evaluation(questions: DataFrame, chunks: DataFrame, replies_log: DataFrame,
     prompts = answers.judge_prompts(rag.select("question_id", "answer", "sources").where(F.col("answer").isNotNull()),
                                     golden)
     replies = answers.generate(prompts.select("question_id", "prompt"), judge or OverlapJudge())
-    scored = answers.parse_replies(replies.withColumnRenamed("answer", "reply").select("question_id", "reply"))
+    return golden, rag, answers.parse_replies(replies.withColumnRenamed("answer", "reply").select("question_id", "reply"))
+
+
+def chunk_size_ablation(spark: SparkSession, root: str, sizes: tuple[int, ...] = (1500, 800), generator=None, judge=None, embedder=None) -> DataFrame:
+    """Judged answer quality with reports cut into chunks of each size. Tables in use are not touched."""
+    embedder, report = _search_embedder(embedder), None
+    texts = materialize(document_jobs.texts(spark, root))
+    questions = read_input(spark, root, "questions").withColumn("k", F.lit(retrieval.DEFAULT_K))
+    for size in sizes:
+        chunks = materialize(answers.embed_all(documents.chunk_text(texts, size), embedder))
+        golden, _, scored = _judged(questions, chunks, generator, judge, embedder)
+        means = scored.agg(F.count_if(F.col("relevance").isNotNull() & F.col("correctness").isNotNull()).alias("n_scored"),
+                           F.avg("relevance").alias("mean_relevance"), F.avg("correctness").alias("mean_correctness"))
+        row = chunks.agg(F.lit(size).alias("chunk_size"), F.count("*").alias("n_chunks")).crossJoin(
+            golden.agg(F.count("*").alias("n_questions"))).crossJoin(means)
+        report = row if report is None else report.union(row)
+    return report
+
+
+def evaluation_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Answers that are judged worse than in the question's previous evaluation run."""
+    return answers.evaluation_regressions(read_input(spark, root, "model_replies"))
+
+
+def evaluation(questions: DataFrame, chunks: DataFrame, replies_log: DataFrame, generator=None, judge=None,
+               embedder=None) -> DataFrame:
+    """One row per golden question with its answer, scores, rationale and sources."""
+    golden, rag, scored = _judged(questions, chunks, generator, judge, embedder)
     logged = answers.judge_reply_scores(replies_log)
     latest_run = replies_log.where(F.col("kind") == "judge").agg(F.max_by("run_name", "requested_at").alias("run_name"))
     recorded = logged.join(latest_run, "run_name", "left_semi").groupBy("question_id").agg(

@@ -18,6 +18,16 @@ def task_run_durations(spark: SparkSession, root: str) -> DataFrame:
     return audit.task_run_durations(read_input(spark, root, "task_runs"))
 
 
+def refresh_table_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Which task of the weekly refresh wrote each table version, to find changes made outside it."""
+    return audit.refresh_table_writes(read_input(spark, root, "table_history"), read_input(spark, root, "task_runs"), audit.REFRESH_JOB_ID)
+
+
+def statement_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Which kinds of SQL statement take the most time."""
+    return audit.statement_patterns(read_input(spark, root, "query_history"))
+
+
 def job_lookup(spark: SparkSession, root: str) -> DataFrame:
     return audit.job_lookup(read_input(spark, root, "jobs"))
 

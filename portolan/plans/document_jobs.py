@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.operators import documents, projects, retrieval
+from portolan.operators import documents, hybrid, projects, retrieval
 from portolan.plans import project_jobs
 from portolan.sources import api_pages as pages
 from portolan.session import materialize
@@ -81,6 +81,12 @@ def link_chunks_to_projects(spark: SparkSession, root: str) -> DataFrame:
     return documents.link_chunks_to_projects(read_input(spark, root, "chunk_embeddings"), project_jobs.silver(spark, root))
 
 
+def chunk_projects_as_embedded(spark: SparkSession, root: str) -> DataFrame:
+    """Report chunks with their projects as these were when the chunk was embedded."""
+    return documents.link_chunks_as_embedded(
+        read_input(spark, root, "chunk_embeddings"), project_jobs.build_project_history(spark, root))
+
+
 def embedding_dims(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Preview of stored vectors: the n smallest chunk ids with vector length and text."""
     emb = read_input(spark, root, "chunk_embeddings")
@@ -109,6 +115,11 @@ def question_topk_chunks(spark: SparkSession, root: str) -> DataFrame:
     return topk(spark, root)
 
 
+def hybrid_topk_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Passages for every question by words and by meaning together."""
+    return hybrid.hybrid_topk(read_input(spark, root, "questions"), read_input(spark, root, "chunk_embeddings"))
+
+
 def approx_topk_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Approximate top-k (int8 scan, exact re-score) for every eligible question."""
     return retrieval.approx_cosine_topk(

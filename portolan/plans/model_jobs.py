@@ -216,13 +216,41 @@ def score_projects_batch(spark: SparkSession, root: str, params: dict | None = N
     return _scored_open_projects(spark, root, params).select("project_id", "prediction", "p_closed")
 
 
-def _scored_open_projects(spark: SparkSession, root: str, params: dict | None) -> DataFrame:
+def _open_projects(spark: SparkSession, root: str, params: dict | None) -> tuple[ModelRun, DataFrame]:
+    """The honest model's run and the open projects that it can score."""
     silver = materialize(project_jobs.silver(spark, root))
     run = ModelRun(spark, root, "honest", table=materialize(projects.build_features(silver)), **_forest_params(params))
     open_projects = silver.where(
         F.col("status").isin("Active", "Pipeline") & F.col("commitment_usd").isNotNull()
     ).select("project_id", *CATEGORY_COLUMNS, "commitment_usd")
-    return ml.score(run.model, _fill_categories(open_projects))
+    return run, _fill_categories(open_projects)
+
+
+def _scored_open_projects(spark: SparkSession, root: str, params: dict | None) -> DataFrame:
+    run, open_projects = _open_projects(spark, root, params)
+    return ml.score(run.model, open_projects)
+
+
+def calibrate_project_scores(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
+    """Real chances of closing for open projects, read off how the honest model's scores turned out on the test rows."""
+    run, open_projects = _open_projects(spark, root, params)
+    tested = run.scored_test().select("project_id", F.col("label").cast("int").alias("label"), F.col("p_closed").alias("p_raw"))
+    unknown = ml.score(run.model, open_projects).select("project_id", F.lit(None).cast("int").alias("label"), F.col("p_closed").alias("p_raw"))
+    return ml.calibrated(tested, tested.unionByName(unknown))
+
+
+def explain_project_scores(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
+    """How far each feature moves an open project's chance of closing away from that of a typical project."""
+    run, open_projects = _open_projects(spark, root, params)
+    return ml.feature_effects(run.model, run.table, open_projects, CATEGORY_COLUMNS, "commitment_usd")
+
+
+def text_leakage_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Text columns of silver that give the outcome away."""
+    silver = materialize(project_jobs.silver(spark, root))
+    labels = projects.build_features(silver).select("project_id", "label")
+    return ml.text_leakage_screen(silver.join(labels, "project_id"), "project_id", (
+        "project_id", "project_name", "country", "region", "primary_sector", "lending_instrument", "status"))
 
 
 def portfolio_at_risk(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
