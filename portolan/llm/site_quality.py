@@ -82,10 +82,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, site: str = "source", se
     overall = sites.agg(F.sum("total") / F.sum("n")).head()[0] or 0.5
     mean = F.lit(float(overall))
     weight = _strength(sites, mean)
-    known = sites.select("site", ((F.col("total") + weight * mean) / (F.col("n") + weight)).alias("prior"))
+    known = sites.select("site", F.col("n").alias("site_n"), F.col("total").alias("site_total"),
+                         ((F.col("total") + weight * mean) / (F.col("n") + weight)).alias("prior"))
     nested = sections.join(known, "site")
     own = _strength(nested, F.col("prior"))
-    others = (F.col("total") - F.col("p") + own * F.col("prior")) / (F.col("n") - 1 + own)
+    # Each document is judged by the others alone, in its section as in its site.
+    prior = (F.col("site_total") - F.col("p") + weight * mean) / (F.col("site_n") - 1 + weight)
+    others = (F.col("total") - F.col("p") + own * prior) / (F.col("n") - 1 + own)
     judged = scored.join(nested, ["site", "section"]).withColumn("site_quality", others)
     odds = _log_odds(F.col("p")) + _log_odds(F.col("site_quality")) - _log_odds(mean)
     return judged.select("doc_id", F.col("p").alias("text_quality"), "site_quality", (1 / (1 + F.exp(-odds))).alias("quality")).withColumn(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from portolan.llm import site_quality
@@ -30,6 +31,9 @@ def test_held_out_documents(spark):
     assert (held.kept == held.good).mean() > 0.93
     assert held[held.source == "c"].site_quality.mean() < 0.5 < held[held.source == "a"].site_quality.mean()
     assert found.where("quality is null or quality < 0 or quality > 1").count() == 0
+    alone = site_quality.judge_documents(rows.withColumn("source", F.xxhash64("doc_id", "text")).where("doc_id < 400"), rows.select("doc_id", "good"))
+    low, high = alone.agg(F.min("site_quality"), F.max("site_quality")).first()
+    assert high - low < 1e-9  # a site's only document says nothing about its site
     none = site_quality.judge_documents(rows, rows.where("good").select("doc_id", "good"))
     assert none.where("kept").count() == rows.count()
     assert site_quality.judge_documents(rows.limit(0), rows.limit(0)).count() == 0
