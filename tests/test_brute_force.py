@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from portolan.operators import answers, audit, documents, ml, retrieval
 from portolan.operators.hybrid import hybrid_topk
-from portolan.plans import project_jobs
+from portolan.plans import model_jobs, project_jobs
 from portolan.sources.tables import read_input
 
 
@@ -113,3 +113,17 @@ def test_vectors_from_text(spark):
     texts = ["[3, 4.0]", " [ 3e0 ,\n4 ] ", "[0,0]", "[]", "[1,null]", "[NaN]", "[1e999]", "__import__('os')", "[1,2", '["1"]', "[[1]]", None]
     found = [r[0] for r in retrieval.parse_vectors(spark.createDataFrame([(t,) for t in texts], "embedding string").coalesce(1)).collect()]
     assert found[:2] == [[pytest.approx(0.6), pytest.approx(0.8)]] * 2 and found[2:4] == [[0, 0], []] and found[4:] == [None] * 8
+
+
+def test_explained_scores(spark, sf0001):
+    small = {"n_trees": 5, "max_depth": 4}
+    rows = model_jobs.explain_project_scores(spark, sf0001, small).collect()
+    scores = {r["project_id"]: r["p_closed"] for r in model_jobs.score_projects_batch(spark, sf0001, small).collect()}
+    own = defaultdict(list)
+    for r in rows:
+        own[r["project_id"]].append(r)
+        assert r["p_closed"] == scores[r["project_id"]] and r["effect"] == r["p_closed"] - r["p_baseline"]
+        assert r["effect"] == 0 or not r["at_baseline"]
+    assert own.keys() == scores.keys()
+    for features in own.values():
+        assert [r["rank"] for r in sorted(features, key=lambda r: (r["effect"], r["feature"]))] == [1, 2, 3, 4]
