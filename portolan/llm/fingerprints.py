@@ -1,7 +1,11 @@
 """SimHash fingerprints of documents, and the search for fingerprints that differ in few bits.
 
-Every run of five words votes, once for each time it occurs, on each of 128 bits; the majority sets the bit. The share
-of equal bits then estimates the cosine between two documents' counts of word runs.
+Every distinct word of a text votes on each of 128 bits, with a weight of one plus the logarithm of its count; the majority
+sets the bit. The share of equal bits then estimates the cosine between two documents' weighted words.
+
+The search splits fingerprints into six blocks of bits. Two that differ in at most 17 bits have, by pigeonhole, a block
+with at most two errors. So each fingerprint is listed in six tables, sorted by another block in each, and a query
+looks up its own block and all that differ from it in one or two bits.
 """
 
 from __future__ import annotations
@@ -21,28 +25,35 @@ from portolan.llm.words import mix, shingles
 from portolan.session import prepare
 
 BITS = 128
-WIDTH = 5
-#: Runs whose votes are counted at once, and bytes of text that are fingerprinted at once.
+#: Weights are whole numbers, so that a sum doesn't depend on its order; a word that occurs once has this one.
+UNIT = 64
+#: Words whose votes are counted at once, and bytes of text that are fingerprinted at once.
 SLICE, TEXT_BYTES = 50_000, 2_000_000
-#: Fingerprints of each side that one task compares, and pairs that are compared at once.
-BLOCK, PAIRS = 1 << 16, 1 << 17
+#: Bits in which copies with some edits differ at most: of documents that share four fifths of their five-word runs, nearly all.
+RADIUS = 17
+#: The half of the fingerprint, lowest bit and width of the block that each table is sorted by.
+TABLES = [(half, low, width) for half in (0, 1) for low, width in ((0, 22), (22, 21), (43, 21))]
+#: Fingerprints of each side that one task compares, and look-ups or pairs that are held at once.
+BLOCK, PAIRS = 1 << 13, 1 << 20
 
 
 def fingerprints(texts: list[bytes]) -> np.ndarray:
     """A row of two 64-bit halves for each UTF-8 text; texts without words get zeros."""
-    runs, sizes = shingles(texts, WIDTH)
-    votes, ends = np.zeros((len(texts), BITS), np.int64), np.cumsum(sizes)
-    for low in range(0, len(runs), SLICE):
-        part = runs[low : low + SLICE]
+    words, sizes = shingles(texts, 1)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    order = np.lexsort((words, owner))
+    words, owner = words[order], owner[order]
+    new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))[: len(words)])
+    weights = np.rint(UNIT * (1 + np.log(np.diff(np.append(new, len(words)))))).astype(np.int32)
+    words, owner = words[new], owner[new]
+    votes = np.zeros((len(texts), BITS), np.int64)
+    for low in range(0, len(words), SLICE):
+        part, texts_of = words[low : low + SLICE], owner[low : low + SLICE]
         bits = np.unpackbits(np.stack([part, mix(part + np.uint64(1))], 1).view("u1"), axis=1)
-        # Bytes are added eight at a time, in stretches of one text that are too short to overflow a byte.
-        order = np.arange(low, low + len(part))
-        owner = np.searchsorted(ends, order, "right")
-        starts = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (order % 255 == 0))
-        sums = np.add.reduceat(bits.view("u8"), starts, axis=0).view("u1").astype(np.int64)
-        texts_at = np.flatnonzero(np.diff(owner[starts], prepend=-1))
-        votes[owner[starts][texts_at]] += np.add.reduceat(sums, texts_at, axis=0)
-    return np.packbits(2 * votes > sizes[:, None], axis=1).view(">u8").astype(np.uint64)
+        starts = np.flatnonzero(np.diff(texts_of, prepend=-1))
+        votes[texts_of[starts]] += np.add.reduceat(bits * weights[low : low + SLICE, None], starts, axis=0)
+    totals = np.bincount(owner, weights, len(texts))
+    return np.packbits(2 * votes > totals[:, None], axis=1).view(">u8").astype(np.uint64)
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -142,54 +153,94 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         _compare, "doc_id long, n_chars long, edited_sha256 string, f0 long, f1 long, e0 long, e1 long, near_edited double, near_next double")
 
 
-def reach(percent: int) -> int:
-    """Bits within which all but about one in a thousand pairs stay whose sets of word runs share ``percent`` of their union."""
-    share = np.arccos(2 * percent / (100 + percent)) / np.pi  # of differing bits, for the least cosine that such sets can have
-    return int(BITS * share + 3 * np.sqrt(BITS * share * (1 - share)))
-
-
-def count_similar(prints: DataFrame, queries: Column, radius: int) -> DataFrame:
+def _masks(width: int, errors: int) -> np.ndarray:
+    """All numbers of ``width`` bits with at most ``errors`` of them set."""
+    found = [0]
+    for bit in range(width):
+        found += [mask | 1 << bit for mask in found if mask.bit_count() < errors]
+    return np.array(found, np.uint64)
+
+
+def _block(halves: np.ndarray, table: int) -> np.ndarray:
+    half, low, width = TABLES[table]
+    return halves[:, half] >> np.uint64(low) & np.uint64((1 << width) - 1)
+
+
+def _count_pairs(asked: pa.Table, known: pa.Table, radius: int, cell_bits: int) -> pa.Table:
+    """For one cell of one table: how many rows the known fingerprints near each asked one stand for."""
+    errors, table = radius // len(TABLES), known["table"][0].as_py()
+    queries, others = (np.stack([t[c].to_numpy() for c in ("f0", "f1")], 1).view(np.uint64) for t in (asked, known))
+    order = np.argsort(_block(others, table))
+    others, copies = others[order], known["copies"].to_numpy()[order]
+    keys = _block(others, table)
+    rest = TABLES[table][2] - cell_bits  # bits of the block below those that name the cell
+    own = _block(queries, table)
+    there = np.uint64(asked["cell"][0].as_py() << rest) | own & np.uint64((1 << rest) - 1)
+    spent, counts = np.bitwise_count(own ^ there), np.zeros(len(queries), np.int64)
+    for used in range(errors + 1):
+        masks, rows = _masks(rest, errors - used), np.flatnonzero(spent == used)
+        step = max(1, PAIRS // max(len(masks), len(keys)))
+        for at in (rows[low : low + step] for low in range(0, len(rows), step)):
+            wanted = (there[at, None] ^ masks).ravel()
+            first = np.searchsorted(keys, wanted)
+            hits = np.searchsorted(keys, wanted, "right") - first
+            other = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+            query = np.repeat(np.repeat(at, len(masks)), hits)
+            differing = queries[query] ^ others[other]
+            near = np.bitwise_count(differing).sum(1) <= radius
+            for earlier in range(table):  # a pair counts in the first table where it meets
+                near &= np.bitwise_count(_block(differing, earlier)) > errors
+            counts += np.bincount(query[near], copies[other[near]], len(queries)).astype(np.int64)
+    return asked.select(["f0", "f1"]).append_column("n", pa.array(counts)).filter(pa.array(counts > 0))
+
+
+def count_similar(prints: DataFrame, queries: Column, radius: int = RADIUS) -> DataFrame:
     """For each fingerprint (f0, f1) of the rows where ``queries`` holds: ``n_similar``, the rows within ``radius`` bits.
 
-    Edited copies differ in too many bits for an index on equal bits to leave out much, so each query is compared with every
-    distinct fingerprint. That takes about a nanosecond a pair. Both sides are dealt into blocks, and a task counts the pairs
-    of two blocks without making rows of them. The count includes the query's own row.
+    The tables are cut into cells by the first bits of their block, the more the larger the corpus, and a query visits the
+    cells that lie within its errors. Cells that hold many fingerprints, as of a large family of edited copies, are dealt into
+    blocks on both sides. Pairs are counted inside the tasks and never become rows. The count includes the query's own row.
     """
-    n_prints, n_queries = prints.agg(F.count("*"), F.count_if(queries)).first()
-    parts = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_prints // BLOCK))
-    query_parts = max(1, -(-n_queries // BLOCK))
-
-    def own(n: int) -> Column:
-        return F.pmod(F.xxhash64("f0", "f1"), F.lit(n)).cast("int")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    def compare(asked: pa.Table, known: pa.Table) -> pa.Table:
-        a, k = ([t[c].to_numpy() for c in ("f0", "f1")] for t in (asked, known))
-        copies, counts = known["copies"].to_numpy(), np.zeros(len(asked), np.int64)
-        step = max(1, PAIRS // max(1, len(known)))
-        for low in range(0, len(asked), step):
-            x, y = (half[low : low + step, None] for half in a)
-            near = np.bitwise_count((x ^ k[0]).view("u8")) + np.bitwise_count((y ^ k[1]).view("u8")) <= radius
-            query, other = np.nonzero(near)
-            np.add.at(counts, low + query, copies[other])
-        return asked.select(["f0", "f1"]).append_column("n", pa.array(counts)).filter(pa.array(counts > 0))
-
-    known = prints.groupBy("f0", "f1").agg(F.count("*").alias("copies")).select("*", own(parts).alias("i"), every(query_parts).alias("j"))
-    asked = prints.where(queries).select("f0", "f1").distinct().select("*", every(parts).alias("i"), own(query_parts).alias("j"))
-    found = asked.groupBy("i", "j").cogroup(known.groupBy("i", "j")).applyInArrow(compare, "f0 long, f1 long, n long")
+    distinct = stored(prints.groupBy("f0", "f1").agg(
+        F.count("*").alias("copies"), F.max(F.coalesce(queries, F.lit(False))).alias("asked")))
+    cell_bits = min(20, max(6, (distinct.count() // BLOCK).bit_length()))
+    cells = F.array(*[
+        F.shiftrightunsigned(f"f{half}", low + width - cell_bits).bitwiseAND(F.lit((1 << cell_bits) - 1)) for half, low, width in TABLES])
+    listed = distinct.select("f0", "f1", "copies", "asked", F.posexplode(cells).alias("table", "cell"))
+    near = F.explode(F.array(*[F.lit(int(mask)) for mask in _masks(cell_bits, radius // len(TABLES))]))
+    visits = listed.where("asked").select("f0", "f1", "table", "cell", near.alias("mask")).withColumn("cell", F.col("cell").bitwiseXOR(F.col("mask")))
+
+    place = ["table", "cell"]
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    sizes = listed.groupBy(place).agg(blocks.alias("n_known")).join(visits.groupBy(place).agg(blocks.alias("n_asked")), place)
+
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("f0", "f1"), F.col(n)).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    known = listed.join(sizes, place).select("f0", "f1", "copies", *place, own("n_known").alias("i"), every("n_asked").alias("j"))
+    asked = visits.join(sizes, place).select("f0", "f1", *place, every("n_known").alias("i"), own("n_asked").alias("j"))
+    asked = asked.toDF(*asked.columns)  # columns of their own, as both sides come from one table
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({c: pa.array([], pa.int64()) for c in ("f0", "f1", "n")})
+        return _count_pairs(left, right, radius, cell_bits)
+
+    key = [*place, "i", "j"]
+    found = asked.groupBy(key).cogroup(known.groupBy(key)).applyInArrow(compare, "f0 long, f1 long, n long")
     return found.groupBy("f0", "f1").agg(F.sum("n").alias("n_similar"))
 
 
-def fingerprint_report(docs: DataFrame, queries: Column, percent: int = 80) -> DataFrame:
+def fingerprint_report(docs: DataFrame, queries: Column, radius: int = RADIUS) -> DataFrame:
     """``fingerprint_documents`` with hexadecimal fingerprints and, for rows where ``queries`` holds, ``n_similar``.
 
-    That counts the documents, with the row's own, whose fingerprints are as near as those of documents that share
-    ``percent`` of their word runs. Some that share less are near enough by chance.
+    That counts the documents, with the row's own, whose fingerprints differ from its own in at most ``radius`` bits.
     """
     prints = stored(fingerprint_documents(docs))
-    found = count_similar(prints, queries, reach(percent))
+    found = count_similar(prints, queries, radius)
     # Only queries look their count up, so equal fingerprints of other rows are not shuffled to one place.
     asked = prints.where(queries).join(found, ["f0", "f1"])
     rest = prints.where(~F.coalesce(queries, F.lit(False))).withColumn("n_similar", F.lit(None).cast("long"))
