@@ -27,8 +27,8 @@ from portolan.session import prepare
 BITS = 128
 #: Weights are whole numbers, so that a sum doesn't depend on its order; a word that occurs once has this one.
 UNIT = 64
-#: Words whose votes are counted at once, and bytes of text that are fingerprinted at once.
-SLICE, TEXT_BYTES = 50_000, 2_000_000
+#: Words whose votes are counted at once, few enough for the processor's cache, and bytes of text that are fingerprinted at once.
+SLICE, TEXT_BYTES = 2048, 2_000_000
 #: Bits in which copies with some edits differ at most: of documents that share four fifths of their five-word runs, nearly all.
 RADIUS = 17
 #: The half of the fingerprint, lowest bit and width of the block that each table is sorted by.

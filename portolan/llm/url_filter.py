@@ -2,7 +2,7 @@
 
 An entry such as ``example.net/en/`` covers that host and its subdomains where the URL's path starts with the
 entry's path. The entry with the most host labels wins, then the one with the longest path; where an allow and a
-block entry name the same place, block wins.
+block entry name the same place, block wins. Lists too long for a trie in every task are tables, and are joined.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ class UrlTrie:
         self.root: dict = {}
         for number, (entry, verdict) in enumerate(rules, 1):
             if number > MAX_ENTRIES:
-                raise ValueError(f"more than {MAX_ENTRIES} entries; match such a list with a join on host suffixes")
+                raise ValueError(f"more than {MAX_ENTRIES} entries; judge_urls_by_table takes such a list")
             if verdict not in ("allow", "block"):
                 raise ValueError(f"verdict of {entry!r} must be allow or block")
             host, slash, path = entry.partition("/")
@@ -91,3 +91,35 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], url: str = "u
     parts = pages.withColumns({"host": host, "path": path})
     return parts.withColumn("_found", look_up("host", "path")).withColumns(
         {"rule": F.col("_found.rule"), "verdict": F.col("_found.verdict")}).drop("_found")
+
+
+def judge_urls_by_table(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
+    """``judge_urls`` for a list of any length: ``rules`` is a table of ``entry`` and ``verdict`` (allow or block).
+
+    Each distinct URL looks up its host's suffixes together with the leading whole segments of its path, as deep as the list goes.
+    """
+    entry_host = F.substring_index("entry", "/", 1)
+    known = rules.where("entry is not null").select(
+        "entry", F.when(F.col("verdict").isin("allow", "block"), F.col("verdict")).otherwise(
+            F.raise_error(F.concat(F.lit("verdict must be allow or block: "), "entry"))).alias("decision"),
+        F.lower(entry_host).alias("suffix"), F.expr("substr(entry, length(substring_index(entry, '/', 1)) + 1)").alias("start"),
+    ).withColumn("folder", F.regexp_extract("start", "(?s)^.*/", 0))
+    n_labels, n_segments = known.agg(F.max(F.size(F.split("suffix", r"\."))), F.max(F.size(F.split("folder", "/")))).first()
+
+    host, path = host_and_path(F.col(url))
+    parts = pages.withColumns({"host": host, "path": path})
+    labels, segments = F.split("host", r"\."), F.split("path", "/")
+    suffixes = F.transform(
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(n_labels or 1))), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    folders = F.transform(
+        F.sequence(F.lit(0), F.least(F.size(segments), F.lit(n_segments or 1)) - 1),
+        lambda n: F.when(n > 0, F.concat(F.array_join(F.slice(segments, 1, n), "/"), F.lit("/"))).otherwise(""))
+    places = parts.select("host", "path").distinct().select("host", "path", F.explode(suffixes).alias("suffix"), folders.alias("folders"))
+    best = F.max(F.struct(F.length("suffix"), F.length("start"), F.col("decision") == "block", "entry", "decision"))
+    found = (
+        places.select("host", "path", "suffix", F.explode("folders").alias("folder"))
+        .join(known, ["suffix", "folder"]).where(F.startswith("path", "start"))
+        .groupBy("host", "path").agg(best.alias("_found")))
+    columns = [*parts.columns, *(c for c in ("rule", "verdict") if c not in parts.columns)]
+    return parts.join(found, ["host", "path"], "left").withColumns(
+        {"rule": F.col("_found.entry"), "verdict": F.coalesce("_found.decision", F.lit(default))}).select(columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from portolan.llm.url_filter import UrlTrie, judge_urls
+from portolan.llm.url_filter import UrlTrie, judge_urls, judge_urls_by_table
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"), ("a.org/fr/x", "block"),
          ("a.org/fr/x/y/", "allow"), ("a.org/f", "allow"), ("a.org/f", "block")]
@@ -38,3 +38,15 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
     with pytest.raises(ValueError):
         UrlTrie([("a/", "maybe")])
+
+
+def test_table_of_entries_decides_like_the_trie(spark):
+    urls = [f"http://{host}{path}" for host in HOSTS for path in PATHS] + [None, None, "", "http://a.org/fr/x" + "/y" * 3000]
+    pages = spark.createDataFrame([(i, u, "old", "own") for i, u in enumerate(urls)], "page_id long, url string, rule string, folder string")
+    entries = spark.createDataFrame([*RULES, (None, "allow")], "entry string, verdict string")
+    expected = judge_urls(pages, RULES, default="block")
+    found = judge_urls_by_table(pages, entries, default="block")
+    assert found.columns == expected.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    unlisted = judge_urls_by_table(pages, entries.limit(0)).select("rule", "verdict").distinct().collect()
+    assert [tuple(r) for r in unlisted] == [(None, "allow")]
