@@ -140,11 +140,30 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
 
 
+def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same nodes as all pairs where the matrix ``linked`` holds, but only one for each node."""
+    a, b, waiting = [left[:0]], [left[:0]], linked.any(1)
+    while waiting.any():
+        first = int(np.argmax(waiting))
+        rows, columns = np.zeros(len(left), bool), np.zeros(len(right), bool)
+        rows[first], new = True, np.array([first])
+        while len(new):
+            found = linked[new].any(0) & ~columns
+            columns |= found
+            new = np.flatnonzero(linked[:, found].any(1) & ~rows)
+            rows[new] = True
+        members = np.concatenate([left[rows], right[columns]])
+        a.append(np.full(len(members), left[first]))
+        b.append(members)
+        waiting &= ~rows
+    return np.concatenate(a), np.concatenate(b)
+
+
 def _compare_outside(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links a, b between the ``outside`` nodes of each pivot and all its nodes.
+    """Links a, b that join the ``outside`` nodes of each pivot with those of all its nodes that they resemble.
 
-    Both sides are dealt into blocks, and each pair of blocks is one matrix product, so that neither a task nor the
-    number of rows grows with the square of a group.
+    Both sides are dealt into blocks, and each pair of blocks is one matrix product that returns one link for each node, so
+    that neither a task nor the number of rows grows with the square of a group.
     """
     sizes = groups.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if("outside").alias("n_outside")).where("n > 1 and n_outside > 0")
     blocks = {n: F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n", "n_outside")}
@@ -170,8 +189,8 @@ def _compare_outside(groups: DataFrame, texts: DataFrame, width: int, percent: i
                 held = np.zeros((high - low, 5000), np.float32)
                 held[owner[part], member[part] - at] = 1
                 common += held[side] @ held[~side].T
-            x, y = np.nonzero((100 * common >= percent * (size[side][:, None] + size[~side] - common)) & (common > 0))
-            yield nodes[low:high][side][x], nodes[low:high][~side][y]
+            linked = (100 * common >= percent * (size[side][:, None] + size[~side] - common)) & (common > 0)
+            yield spanning_links(linked, nodes[low:high][side], nodes[low:high][~side])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish(rows: pa.Table) -> pa.RecordBatch:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from portolan.llm.links import components
-from portolan.llm.near_duplicates import keep_one_of_each, near_duplicates
+from portolan.llm.near_duplicates import keep_one_of_each, near_duplicates, spanning_links
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -82,3 +83,21 @@ def test_long_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 90)] + [(95, 96), (96, 95), (97, 97)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(101, 161)}, **{i: 1 for i in range(2, 90)}, 96: 95}
+
+
+def test_few_links_join_the_same_nodes():
+    rng = np.random.default_rng(1)
+    for density in (0, 0.01, 0.03, 0.5, 1):
+        left, right = np.arange(0, 40), np.arange(20, 90)  # some nodes stand on both sides
+        linked = rng.random((40, 70)) < density
+
+        def groups(pairs):
+            root = {n: n for n in range(90)}
+            for a, b in pairs:
+                low, high = sorted((root[a], root[b]))
+                root = {n: low if r == high else r for n, r in root.items()}
+            return root
+
+        found = list(zip(*(side.tolist() for side in spanning_links(linked, left, right))))
+        assert groups(found) == groups((left[x], right[y]) for x, y in np.argwhere(linked))
+        assert len(found) <= 40 + 70
