@@ -61,10 +61,13 @@ def missing_reports(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _utf8_pages(files: DataFrame) -> DataFrame:
+    """Text, number of pages and error of each file, all as Spark expressions."""
     text = F.col("content").cast("string")
     readable = F.expr("is_valid_utf8(cast(content as string))")
     form_feeds = F.length(text) - F.length(F.regexp_replace(text, "\f", ""))
     return files.select(
+        "doc_id",
+        "project_id",
         "path",
         F.when(readable, F.translate(text, "\f", "\n")).alias("text"),
         F.when(readable, F.when(F.length(text) == 0, F.lit(0)).otherwise(form_feeds + 1)).cast("int").alias("n_pages"),
@@ -73,6 +76,8 @@ def _utf8_pages(files: DataFrame) -> DataFrame:
 
 
 _EXTRACT_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("project_id", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("n_pages", T.IntegerType()),
@@ -85,9 +90,8 @@ def _plugged_pages(files: DataFrame, extractor: Callable[[bytes], list[str]]) ->
 
     def run(batches):
         for pdf in batches:
-            out = {"path": [], "text": [], "n_pages": [], "error": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
-                out["path"].append(path)
+            out = {"text": [], "n_pages": [], "error": []}
+            for content in pdf["content"]:
                 try:
                     pages = list(extractor(bytes(content)))
                     out["text"].append("\n".join(p or "" for p in pages))
@@ -97,22 +101,20 @@ def _plugged_pages(files: DataFrame, extractor: Callable[[bytes], list[str]]) ->
                     out["text"].append(None)
                     out["n_pages"].append(None)
                     out["error"].append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame(out)
+            yield pdf[["doc_id", "project_id", "path"]].assign(**{name: pd.Series(values, pdf.index, object) for name, values in out.items()})
 
-    return files.select("path", "content").mapInPandas(run, _EXTRACT_SCHEMA)
+    return files.select("doc_id", "project_id", "path", "content").mapInPandas(run, _EXTRACT_SCHEMA)
 
 
 def extract_text(files: DataFrame, metadata: DataFrame,
                  extractor: Callable[[bytes], list[str]] | None = None) -> DataFrame:
     """Text of every downloaded report; an unreadable file gives an error row.
 
-    Files not in the metadata are skipped before any content is decoded.
+    Files not in the metadata are skipped before any content is decoded. File
+    contents take part in one join only.
     """
-    wanted = files.join(metadata.select("path"), "path", "left_semi")
-    pages = _utf8_pages(wanted) if extractor is None else _plugged_pages(wanted, extractor)
-    return metadata.select("doc_id", "project_id", "path").join(pages, "path").select(
-        "doc_id", "project_id", "path", "text", "n_pages", "error"
-    )
+    wanted = metadata.select("doc_id", "project_id", "path").join(files.select("path", "content"), "path")
+    return _utf8_pages(wanted) if extractor is None else _plugged_pages(wanted, extractor)
 
 
 def chunk_text(texts: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:

@@ -11,6 +11,7 @@ instead of appending a copy.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,16 +52,16 @@ class ModelRun:
     """One trained feature set: model, split and held-out metrics."""
 
     def __init__(self, spark: SparkSession, root: str, feature_set: str = "honest",
-                 table: DataFrame | None = None, split: DataFrame | None = None, **params):
-        """``table`` (materialized feature rows) and ``split`` may be shared by
-        several runs over the same inputs; otherwise they are built here."""
+                 table: DataFrame | None = None, **params):
+        """``table`` (materialized feature rows) may be shared by several runs
+        over the same inputs, and so may ``split``; otherwise they are built here."""
         self.spark = spark
         self.root = root
         self.feature_set = feature_set
         self.features = ml.FEATURE_SETS[feature_set]
         self.params = {**ml.FOREST_DEFAULTS, **params}
         self.table = table if table is not None else materialize(project_jobs.features(spark, root))
-        self._split = split
+        self._split: DataFrame | None = None
         self.key = ml.fingerprint(self.table, f"{feature_set}, unseen as zeros", json.dumps(self.params, sort_keys=True))
         self.model_path = state_path(spark, "models", self.key)
         self._model: PipelineModel | None = None
@@ -73,6 +74,10 @@ class ModelRun:
             self._split = materialize(ml.stratified_split(self.table))
         return self._split
 
+    @split.setter
+    def split(self, split: DataFrame) -> None:
+        self._split = split
+
     @property
     def model(self) -> PipelineModel:
         if self._model is None:
@@ -115,7 +120,14 @@ class ModelRun:
         metrics = {k: float(metrics_row[k]) for k in ("n_train", "n_test", "roc_auc", "f1")
                    if metrics_row[k] is not None}
         row = self.spark.createDataFrame([(run_name, self.key, params, metrics)], RUN_SCHEMA)
-        row.write.mode("overwrite").parquet(f"{runs_root(self.spark, self.root)}/{run_name}-{self.key}")
+        row.write.mode("overwrite").parquet(self._record_path(run_name))
+
+    def recorded(self, run_name: str) -> bool:
+        """Whether the runs folder holds this run's whole entry under that name."""
+        return path_exists(self.spark, f"{self._record_path(run_name)}/_SUCCESS")
+
+    def _record_path(self, run_name: str) -> str:
+        return f"{runs_root(self.spark, self.root)}/{run_name}-{self.key}"
 
 
 def runs_root(spark: SparkSession, root: str) -> str:
@@ -150,24 +162,27 @@ def train_outcome_model(spark: SparkSession, root: str, params: dict | None = No
     return metrics.select(F.lit("honest").alias("run_name"), "*")
 
 
-def _ablation(spark: SparkSession, root: str, params: dict | None = None) -> tuple[DataFrame, list[str]]:
-    parts, keys = [], []
-    # Both feature sets train on the same rows and the same split.
+def _ablation_runs(spark: SparkSession, root: str, params: dict | None) -> dict[str, ModelRun]:
+    """The runs of the leakage ablation by name; all share their feature rows. Nothing is trained yet."""
     table = materialize(project_jobs.features(spark, root))
-    split = materialize(ml.stratified_split(table))
-    for name in ("leaky", "honest"):
-        run = ModelRun(spark, root, name, table=table, split=split, **_forest_params(params))
+    return {name: ModelRun(spark, root, name, table=table, **_forest_params(params)) for name in ("leaky", "honest")}
+
+
+def _evaluate(runs: dict[str, ModelRun]) -> DataFrame:
+    """Train the runs on one split, record them and return their metrics."""
+    split = next(iter(runs.values())).split
+    parts = []
+    for name, run in runs.items():
+        run.split = split
         metrics = materialize(run.metrics())
         run.record(name, metrics.first())
-        keys.append(run.key)
         parts.append(metrics.select(F.lit(name).alias("feature_set"), "*"))
-    out = parts[0].unionByName(parts[1])
-    return out.withColumn("flagged", F.col("roc_auc") > ml.MAX_PLAUSIBLE_AUC), keys
+    return reduce(DataFrame.unionByName, parts)
 
 
 def leakage_ablation(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Leaky eight-feature and honest four-feature forests on one split; flags AUC > 0.95."""
-    return _ablation(spark, root, params)[0]
+    return _evaluate(_ablation_runs(spark, root, params)).withColumn("flagged", F.col("roc_auc") > ml.MAX_PLAUSIBLE_AUC)
 
 
 def compare_runs_table(runs: DataFrame, max_auc: float = ml.MAX_PLAUSIBLE_AUC) -> DataFrame:
@@ -189,9 +204,16 @@ def compare_runs_table(runs: DataFrame, max_auc: float = ml.MAX_PLAUSIBLE_AUC) -
 
 
 def compare_runs(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
-    """Compare the runs the leakage ablation recorded and pick the champion."""
-    _, keys = _ablation(spark, root, params)
-    return compare_runs_table(read_runs(spark, root, keys))
+    """Compare the runs the leakage ablation recorded and pick the champion.
+
+    Only runs that have no record for these feature rows and parameters are trained.
+    """
+    runs = _ablation_runs(spark, root, params)
+    missing = {name: run for name, run in runs.items() if not run.recorded(name)}
+    if missing:
+        _evaluate(missing)
+    recorded = read_runs(spark, root, [run.key for run in runs.values()])
+    return compare_runs_table(recorded.where(F.col("run_name").isin(*runs)))
 
 
 def leakage_screen(spark: SparkSession, root: str) -> DataFrame:

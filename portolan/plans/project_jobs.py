@@ -41,9 +41,10 @@ def ingest_project_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest(wh: Warehouse, api_pages: DataFrame) -> DataFrame:
     """Write the raw landing, the page status and the bronze table; returns bronze."""
-    kept = materialize(pages.kept_project_pages(api_pages))
+    scanned = materialize(pages.scan_status(pages.offset_attempts(api_pages)))
+    kept = materialize(pages.kept_project_pages(api_pages, scanned=scanned))
     land_jsonl(pages.raw_project_records(kept), wh, "landing.projects")
-    wh.write(pages.page_fetch_status(api_pages), "bronze.page_fetch_status")
+    wh.write(pages.page_fetch_status(api_pages, scanned), "bronze.page_fetch_status")
     return wh.replace(projects.ingest_bronze(api_pages, kept=kept), "bronze.projects_raw")
 
 

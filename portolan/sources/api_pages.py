@@ -11,10 +11,10 @@ consecutive dead offset, at a page with an empty ``projects`` object, or at an
 offset above ``max_offset`` or not below its page's ``total``; that offset and
 all later ones are dropped.
 
-Scale notes: fetch bodies are never shuffled while deciding which pages to
-keep. Deduplication and the scan rule run on a body-free projection with one
-row per fetch (then per offset, i.e. one row per 200 records). Only the chosen
-page of each kept offset is parsed, inside its scan partition.
+Scale notes: one scan reads the bodies to note each page's total and number of
+records. All decisions (copies, retries, the scan rule) then work on that narrow
+log with one row per fetch, and no body is shuffled for them. Only the kept pages
+are read again, for their records.
 """
 
 from __future__ import annotations
@@ -52,19 +52,27 @@ def _ok() -> Column:
 
 
 def fetch_log(api_pages: DataFrame, endpoint: str | None = None) -> DataFrame:
-    """One body-free row per logged fetch (copies of a fetch count once)."""
+    """One row per logged fetch (copies of a fetch count once), with its page's numeric total and number of records.
+
+    Both are null for a fetch without a page; a page without the records object has 0 records.
+    """
     df = api_pages if endpoint is None else api_pages.where(F.col("endpoint") == endpoint)
-    return (
-        df.select("endpoint", "page_offset", "fetch_id", "fetched_at", _ok().alias("ok"))
-        .dropDuplicates(["fetch_id"])
-    )
+    page = F.from_json(F.when(_ok(), F.col("body")), _PAGE_SCHEMA)
+    parsed = df.select("endpoint", "page_offset", "fetch_id", "fetched_at", _ok().alias("ok"), page.alias("page"))
+    records = F.size(F.when(F.col("endpoint") == PROJECTS, F.col("page.projects")).otherwise(F.col("page.documents")))
+    return parsed.select(
+        "endpoint", "page_offset", "fetch_id", "fetched_at", "ok",
+        F.trim("page.total").try_cast("double").alias("total"),
+        F.when(F.col("ok"), F.greatest(F.coalesce(records, F.lit(0)), F.lit(0))).cast("long").alias("records"),
+    ).dropDuplicates(["fetch_id"])
 
 
 def offset_attempts(api_pages: DataFrame, endpoint: str | None = None) -> DataFrame:
-    """Per (endpoint, offset): attempts, failures, success and the chosen fetch.
+    """Per (endpoint, offset): attempts, failures, success and the chosen fetch with its total and records.
 
     The chosen fetch is the latest successful attempt, ties by highest fetch id.
     """
+    chosen = F.max(F.when(F.col("ok"), F.struct("fetched_at", "fetch_id", "total", "records")))
     return (
         fetch_log(api_pages, endpoint)
         .groupBy("endpoint", "page_offset")
@@ -74,16 +82,15 @@ def offset_attempts(api_pages: DataFrame, endpoint: str | None = None) -> DataFr
             F.max("ok").alias("succeeded"),
             F.min("fetched_at").alias("first_fetched_at"),
             F.max("fetched_at").alias("last_fetched_at"),
-            F.max(F.when(F.col("ok"), F.struct("fetched_at", "fetch_id"))).alias("chosen"),
+            chosen.alias("chosen"),
         )
-        .withColumn("chosen_fetch_id", F.col("chosen.fetch_id"))
-        .withColumn("chosen_fetched_at", F.col("chosen.fetched_at"))
+        .select("*", F.col("chosen.fetch_id").alias("chosen_fetch_id"), "chosen.total", "chosen.records")
         .drop("chosen")
     )
 
 
 def chosen_pages(api_pages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The chosen page row of every successful offset, one row per offset.
+    """The chosen page row of every successful offset in ``attempts``, one row per offset.
 
     A semi-join on the chosen fetch ids keeps the scan partitions (AQE turns it
     into a broadcast when the id list is small enough at run time); logged copies
@@ -98,21 +105,6 @@ def chosen_pages(api_pages: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def page_summaries(pages: DataFrame) -> DataFrame:
-    """Per chosen page: numeric total and the number of records it holds."""
-    parsed = F.from_json("body", _PAGE_SCHEMA)
-    records = F.coalesce(
-        F.size(F.when(F.col("endpoint") == PROJECTS, parsed["projects"]).otherwise(parsed["documents"])),
-        F.lit(0),
-    )
-    return pages.select(
-        "endpoint",
-        "page_offset",
-        F.trim(parsed["total"]).try_cast("double").alias("total"),
-        F.greatest(records, F.lit(0)).cast("long").alias("records"),
-    )
-
-
 # Offsets per range when finding runs of dead offsets (a range is one window
 # partition; the ranges themselves are ordered on a table of four rows each).
 OFFSET_RANGE = 200 * 4096
@@ -154,17 +146,16 @@ def _third_dead(df: DataFrame) -> DataFrame:
     )
 
 
-def scan_status(attempts: DataFrame, summaries: DataFrame, max_offset: int | None = None) -> DataFrame:
+def scan_status(attempts: DataFrame, max_offset: int | None = None) -> DataFrame:
     """Adds ``kept`` under the paged-scan rule (per endpoint).
 
     Runs on one row per logged offset (one row per 200 records, no bodies).
     That table is checkpointed once, because the run test and the stop
     minimum read it in several branches, each of which would otherwise redo
-    the fetch aggregation and the page parse. The stop offset is a
-    per-endpoint minimum, joined back as one row per endpoint.
+    the page parse. The stop offset is a per-endpoint minimum, joined back as
+    one row per endpoint.
     """
-    per_offset = materialize(attempts.join(summaries, ["endpoint", "page_offset"], "left"))
-    df = _third_dead(per_offset)
+    df = _third_dead(materialize(attempts))
     stop = (
         F.col("third_dead")
         | (F.col("succeeded") & (F.col("records") == 0))
@@ -180,12 +171,15 @@ def scan_status(attempts: DataFrame, summaries: DataFrame, max_offset: int | Non
     )
 
 
-def kept_project_pages(api_pages: DataFrame, max_offset: int | None = None) -> DataFrame:
-    """Chosen page rows of the offsets the project scan keeps."""
-    attempts = offset_attempts(api_pages, PROJECTS)
-    pages = chosen_pages(api_pages, attempts)
-    status = scan_status(attempts, page_summaries(pages), max_offset).where("kept")
-    return pages.join(status.select("endpoint", "page_offset"), ["endpoint", "page_offset"], "left_semi")
+def kept_project_pages(api_pages: DataFrame, max_offset: int | None = None, scanned: DataFrame | None = None) -> DataFrame:
+    """Chosen page rows of the offsets the project scan keeps.
+
+    ``scanned`` is the result of ``scan_status`` if the caller has it already; ``max_offset`` is then not applied again.
+    """
+    if scanned is None:
+        scanned = scan_status(offset_attempts(api_pages, PROJECTS), max_offset)
+    projects = F.col("endpoint") == PROJECTS
+    return chosen_pages(api_pages.where(projects), scanned.where(projects & F.col("kept")))
 
 
 def raw_project_records(pages: DataFrame) -> DataFrame:
@@ -221,16 +215,16 @@ def project_records(pages: DataFrame) -> DataFrame:
     return exploded.select("page_offset", "fetched_at", "project_id", *fields)
 
 
-def page_fetch_status(api_pages: DataFrame) -> DataFrame:
+def page_fetch_status(api_pages: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
     """Audit of the paged pull: one row per (endpoint, logged offset).
 
     ``kept`` follows the scan rule for projects (no offset cap) and equals
     ``succeeded`` for the document listing; ``records`` counts the keys of the
-    kept page's object, else 0.
+    kept page's object, else 0. ``scanned`` is the result of ``scan_status``
+    over both endpoints if the caller has it already.
     """
-    attempts = offset_attempts(api_pages)
-    summaries = page_summaries(chosen_pages(api_pages, attempts))
-    scanned = scan_status(attempts, summaries)
+    if scanned is None:
+        scanned = scan_status(offset_attempts(api_pages))
     kept = F.when(F.col("endpoint") == PROJECTS, F.col("kept")).otherwise(F.col("succeeded"))
     return scanned.select(
         "endpoint",

@@ -209,18 +209,24 @@ _HITS = T.StructType([
 ])
 
 
+def _answer_new_questions(batch: DataFrame, batch_id: int, chunks: DataFrame, sink: str, answered: str) -> None:
+    """Write the top-k chunks of the batch's questions that no earlier batch answered.
+
+    ``answered`` holds one id per question, so the hits written so far are never read again. A batch that is run again leaves
+    out its own ids and replaces both of its folders.
+    """
+    spark = batch.sparkSession
+    earlier = _read_sink(spark, answered, T.StructType([T.StructField("question_id", T.LongType()), T.StructField("batch", T.LongType())]))
+    fresh = materialize(retrieval.eligible_questions(batch).join(earlier.where(F.col("batch") != batch_id), "question_id", "left_anti"))
+    fresh.select("question_id").write.mode("overwrite").parquet(f"{answered}/batch={batch_id}")
+    retrieval.cosine_topk(fresh, chunks).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+
 def stream_question_retrieval(spark: SparkSession, root: str) -> DataFrame:
     """Top-k chunks for questions as they arrive; a question id is answered once."""
     stream, path = _stream(spark, root, "questions")
-    checkpoint, sink = _dirs(spark, "question_retrieval", path)
+    checkpoint, sink = _dirs(spark, "question_retrieval_by_id", path)
+    answered = f"{sink}-answered"
     chunks = retrieval.candidate_chunks(read_input(spark, root, "chunk_embeddings"))
-
-    def answer(batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = retrieval.eligible_questions(batch)
-        earlier = _read_sink(spark, sink, T.StructType(_HITS.fields + [T.StructField("batch", T.LongType())]))
-        done = earlier.where(F.col("batch") != batch_id).select("question_id").distinct()
-        fresh = fresh.join(done, "question_id", "left_anti")
-        return retrieval.cosine_topk(fresh, chunks)
-
-    _run_batches(stream, checkpoint, sink, answer)
+    _start(stream, checkpoint, lambda batch, batch_id: _answer_new_questions(batch, batch_id, chunks, sink, answered))
     return _read_sink(spark, sink, _HITS)
