@@ -28,7 +28,7 @@ BITS = 128
 #: Weights are whole numbers, so that a sum doesn't depend on its order; a word that occurs once has this one.
 UNIT = 64
 #: Words whose votes are counted at once, few enough for the processor's cache, and bytes of text that are fingerprinted at once.
-SLICE, TEXT_BYTES = 2048, 2_000_000
+SLICE, TEXT_BYTES = 4096, 2_000_000
 #: Bits in which copies with some edits differ at most: of documents that share four fifths of their five-word runs, nearly all.
 RADIUS = 17
 #: The half of the fingerprint, lowest bit and width of the block that each table is sorted by.
@@ -44,14 +44,20 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
     order = np.lexsort((words, owner))
     words, owner = words[order], owner[order]
     new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))[: len(words)])
-    weights = np.rint(UNIT * (1 + np.log(np.diff(np.append(new, len(words)))))).astype(np.int32)
+    weights = np.rint(UNIT * (1 + np.log(np.diff(np.append(new, len(words)))))).astype(np.int64)
     words, owner = words[new], owner[new]
+    order = np.lexsort((weights, owner))
+    words, owner, weights = words[order], owner[order], weights[order]
     votes = np.zeros((len(texts), BITS), np.int64)
     for low in range(0, len(words), SLICE):
-        part, texts_of = words[low : low + SLICE], owner[low : low + SLICE]
-        bits = np.unpackbits(np.stack([part, mix(part + np.uint64(1))], 1).view("u1"), axis=1)
-        starts = np.flatnonzero(np.diff(texts_of, prepend=-1))
-        votes[texts_of[starts]] += np.add.reduceat(bits * weights[low : low + SLICE, None], starts, axis=0)
+        part, texts_of, weight = (x[low : low + SLICE] for x in (words, owner, weights))
+        # One byte for each bit: adding 64-bit numbers counts eight bits at once, for up to 255 words of one text and weight.
+        bits = np.unpackbits(np.stack([part, mix(part + np.uint64(1))], 1).view("u1"), axis=1).view(np.uint64)
+        runs = np.flatnonzero((np.diff(texts_of, prepend=-1) != 0) | (np.diff(weight, prepend=-1) != 0))
+        starts = np.union1d(runs, np.arange(0, len(part), 255))
+        counts = np.add.reduceat(bits, starts, axis=0).view("u1")
+        firsts = np.flatnonzero(np.diff(texts_of[starts], prepend=-1))
+        votes[texts_of[starts][firsts]] += np.add.reduceat(counts * weight[starts, None], firsts, axis=0)
     totals = np.bincount(owner, weights, len(texts))
     return np.packbits(2 * votes > totals[:, None], axis=1).view(">u8").astype(np.uint64)
 
