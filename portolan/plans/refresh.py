@@ -50,21 +50,22 @@ def _merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def upsert_silver(spark: SparkSession, api_pages: DataFrame, table_root: str) -> DataFrame:
-    """Merge the kept pages that silver lacks into it, in one job; returns silver.
+    """Merge the kept pages that silver lacks into it, in one job; returns silver. Only their records are read.
 
     Latest fetch wins, then highest offset. The merged table is written as a new version, then the ids of its pages are. A stop
     in between only means that the next run merges those pages again, which changes nothing.
     """
     wh = Warehouse(spark, table_root)
-    kept = materialize(pages.kept_project_pages(api_pages))
+    kept = materialize(pages.scan_status(pages.offset_attempts(api_pages, pages.PROJECTS)).where("kept"))
     new, current = kept, None
     if wh.exists("silver.projects"):
         current = wh.read("silver.projects")
         if wh.exists("silver.merged_pages"):
-            new = kept.join(wh.read("silver.merged_pages"), "fetch_id", "left_anti")
+            new = kept.join(wh.read("silver.merged_pages").toDF("chosen_fetch_id"), "chosen_fetch_id", "left_anti")
     if current is None or not new.isEmpty():
-        wh.write(_merge(current, projects.type_records(pages.project_records(new), *_MERGE_KEYS)), "silver.projects")
-        wh.write(kept.select("fetch_id").distinct(), "silver.merged_pages")
+        records = pages.project_records(pages.chosen_pages(api_pages, new))
+        wh.write(_merge(current, projects.type_records(records, *_MERGE_KEYS)), "silver.projects")
+        wh.write(kept.select(F.col("chosen_fetch_id").alias("fetch_id")), "silver.merged_pages")
     return wh.read("silver.projects").select(*projects.SILVER_COLUMNS)
 
 

@@ -42,6 +42,17 @@ def test_retry_then_success_and_copies(spark):
     assert sorted(r["project_id"] for r in bronze.collect()) == ["P1", "P2", "P3"]
 
 
+def test_records_and_total_are_those_of_the_latest_success(spark):
+    rows = [(1, "projects", 0, 1, t(0), 200, None, page(0, ["P1", "P2"], total="0")),
+            (2, "projects", 0, 2, t(5), 200, None, page(0, ["P3"], total=" 900 ")),
+            (3, "projects", 0, 3, t(9), 500, "HTTP 500", None),
+            (4, "projects", 200, 1, t(6), 200, None, "no JSON"),
+            (5, "documents", 0, 1, t(7), 200, None, json.dumps({"total": 2, "documents": {"D1": {}, "D2": {}}}))]
+    status = {(r["endpoint"], r["page_offset"]): (r["kept"], r["records"]) for r in api_pages.page_fetch_status(log(spark, rows)).collect()}
+    assert status == {("projects", 0): (True, 1), ("projects", 200): (False, 0), ("documents", 0): (True, 2)}
+    assert [r["project_id"] for r in projects.ingest_bronze(log(spark, rows)).collect()] == ["P3"]
+
+
 def test_dead_page_skipped_three_dead_stop(spark):
     rows = [(1, "projects", 0, 1, t(0), 200, None, page(0, ["P1"]))]
     rows += [(2, "projects", 200, 1, t(1), None, "timeout", None)]          # one dead page: skipped

@@ -67,12 +67,27 @@ def test_streams_match_batch_and_restart(spark, sf001):
     assert hits.exceptAll(batch).count() == 0 and batch.exceptAll(hits).count() == 0
 
 
-def test_model_laws(spark, sf001):
+def test_questions_that_arrive_later_are_answered_once(spark, sf0001, tmp_path):
+    root, questions = str(tmp_path), read_input(spark, sf0001, "questions")
+    read_input(spark, sf0001, "chunk_embeddings").write.parquet(f"{root}/chunk_embeddings.parquet")
+    questions.where("question_id % 2 = 0").write.parquet(f"{root}/questions.parquet")
+    first = streams.stream_question_retrieval(spark, root).collect()
+    assert first and all(r["question_id"] % 2 == 0 for r in first)
+    questions.write.mode("append").parquet(f"{root}/questions.parquet")  # the even ones a second time
+    hits = sorted(streams.stream_question_retrieval(spark, root).collect())
+    expected = sorted(document_jobs.question_topk_chunks(spark, sf0001).collect())
+    assert [r[:4] for r in hits] == [r[:4] for r in expected]
+    assert [r["score"] for r in hits] == pytest.approx([r["score"] for r in expected], abs=1e-12)  # sums of other batches round differently
+
+
+def test_model_laws(spark, sf001, monkeypatch):
     params = {"n_trees": 20, "max_depth": 6}
     ablation = {r["feature_set"]: r for r in model_jobs.leakage_ablation(spark, sf001, params).collect()}
     assert ablation["leaky"]["roc_auc"] >= 0.99 and ablation["leaky"]["flagged"]
     assert not ablation["honest"]["flagged"]
-    runs = {r["run_name"]: r for r in model_jobs.compare_runs(spark, sf001, params).collect()}
+    with monkeypatch.context() as recorded:
+        recorded.delattr(model_jobs.ModelRun, "metrics")  # recorded runs are compared without evaluating them again
+        runs = {r["run_name"]: r for r in model_jobs.compare_runs(spark, sf001, params).collect()}
     assert runs["honest"]["is_champion"] and not runs["leaky"]["is_champion"]
     scores = model_jobs.score_projects_batch(spark, sf001, params)
     assert scores.where((F.col("p_closed") < 0) | (F.col("p_closed") > 1)).count() == 0
