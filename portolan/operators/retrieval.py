@@ -1,44 +1,36 @@
 """Cosine top-k retrieval of report chunks for whole tables of questions.
 
 Exact search scores every (question, chunk) pair, but never materialises the
-pairs as rows. Questions and chunks are cut into blocks: questions by hash of
-their id, chunks by hash of their vector (so identical vectors share a block
-and get bit-identical scores, which keeps exact ties ordered by chunk id).
-Every question block meets every chunk block through an equi-join key on the
-block grid (``cogroup``), each cell is a dense NumPy product in double
-precision, and a cell emits only each question's best k. A final
-per-question window keeps the k best of those.
-
-Block sizes are set from row counts so a cell holds a bounded number of
-vectors whatever the table sizes; nothing is broadcast and no group grows
-with the data.
-
-The approximate variant scans int8-quantised vectors (a quarter of the bytes
-of float32 through the shuffle and the product), keeps a widened candidate
-list per question, and re-scores the candidates exactly.
+pairs as rows: both tables are packed into blocks (see ``pairs``), and each
+pair of blocks is a dense NumPy product. The product is in single precision
+and only finds the candidates; these, and all others that rounding might have
+hidden, are then scored in double precision, each pair by itself, so equal
+vectors get equal scores and exact ties are ordered by chunk id. A final
+per-question window merges what the tasks found.
+
+Blocks hold a bounded number of vectors whatever the table sizes; nothing is
+broadcast and no group grows with the data.
+
+The approximate variant finds a widened list of candidates per question from
+int8-quantised vectors instead, and scores those exactly.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from portolan.functions.text import is_blank
+from portolan.operators.pairs import SHARES, block_count, over_pairs, packed, places
 
 DEFAULT_K = 5
 
-HITS_SCHEMA = T.StructType([
-    T.StructField("question_id", T.LongType()),
-    T.StructField("k", T.IntegerType()),
-    T.StructField("chunk_id", T.StringType()),
-    T.StructField("project_id", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-])
+HITS = "question_id long, k int, chunk_id string, project_id string, score double"
 
 
 def unique_questions(questions: DataFrame) -> DataFrame:
@@ -61,90 +53,65 @@ def candidate_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.where(F.col("embedding").isNotNull()).select("chunk_id", "project_id", "embedding")
 
 
-def _stack(values) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in values])
-
-
-def _best_k(scores: np.ndarray, ks: np.ndarray, ids: np.ndarray):
-    """Per row, the k highest scores with ties by id; yields (row, col) index pairs."""
-    n_cols = scores.shape[1]
-    kmax = int(min(ks.max(), n_cols))
-    if kmax <= 0:
-        return
-    if kmax < n_cols:
-        part = np.argpartition(-scores, kmax - 1, axis=1)[:, :kmax]
-        thresh = np.take_along_axis(scores, part, axis=1).min(axis=1)
-    else:
-        thresh = np.full(scores.shape[0], -np.inf)
-    for i in range(scores.shape[0]):
-        row = scores[i]
-        cols = np.nonzero(row >= thresh[i])[0]
-        order = sorted(cols, key=lambda j: (-row[j], ids[j]))
-        for j in order[: int(ks[i])]:
-            yield i, j
-
-
-def _score_cell(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact cosine best-k of one (question block, chunk block) cell."""
-    empty = pd.DataFrame({f.name: pd.Series(dtype=object) for f in HITS_SCHEMA.fields})
-    if qdf.empty or cdf.empty:
-        return empty
-    out = []
-    qdims = qdf["embedding"].map(len).to_numpy()
-    cdims = cdf["embedding"].map(len).to_numpy()
-    for dim in np.intersect1d(np.unique(qdims), np.unique(cdims)):
-        qs = qdf[qdims == dim]
-        cs = cdf[cdims == dim]
-        Q = _stack(qs["embedding"])
-        C = _stack(cs["embedding"])
-        qn = np.sqrt((Q * Q).sum(axis=1))
-        cn = np.sqrt((C * C).sum(axis=1))
-        qk, ck = qn > 0, cn > 0
-        qs, Q, qn = qs[qk], Q[qk], qn[qk]
-        cs, C, cn = cs[ck], C[ck], cn[ck]
-        if len(qs) == 0 or len(cs) == 0:
+def _vectors(rows: pd.DataFrame, dim: int) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The rows with a vector of ``dim`` numbers that has a direction, their vectors and the lengths of these."""
+    rows = rows[rows["embedding"].map(len) == dim]
+    vectors = np.stack(rows["embedding"]).astype(np.float64)
+    lengths = np.sqrt((vectors * vectors).sum(axis=1))
+    usable = (lengths > 0) & np.isfinite(lengths)
+    return rows[usable], vectors[usable], lengths[usable]
+
+
+def _first_copies(vectors: np.ndarray, n: int) -> np.ndarray:
+    """Places of the vectors, without those that ``n`` equal ones precede."""
+    seen, out = Counter(), []
+    for i, vector in enumerate(vectors):
+        key = vector.tobytes()
+        seen[key] += 1
+        if seen[key] <= n:
+            out.append(i)
+    return np.array(out, int)
+
+
+def _close(q: np.ndarray, c: np.ndarray, k: int) -> np.ndarray:
+    """Which of the unit vectors ``c`` may be among the ``k`` nearest of each ``q``, whatever single precision rounds away."""
+    scores = q.astype(np.float32) @ c.astype(np.float32).T
+    least = np.partition(scores, -k, axis=1)[:, -k]
+    return scores >= least[:, None] - q.shape[1] * 2.0**-22
+
+
+def _close_codes(q: np.ndarray, c: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` nearest of ``c`` for each ``q`` by vectors rounded to 8 bits, with ties."""
+    q, c = (np.rint(v * (127 / np.abs(v).max(axis=1, keepdims=True))).astype(np.int8).astype(np.float32) for v in (q, c))
+    scores = q @ (c / np.sqrt((c * c).sum(axis=1, keepdims=True))).T
+    return scores >= np.partition(scores, -k, axis=1)[:, -k][:, None]
+
+
+def _nearest(questions: pd.DataFrame, chunks: pd.DataFrame, close=_close, widen: int = 1) -> pd.DataFrame:
+    """The k nearest chunks of each question, and perhaps more, with exact cosines. Chunks come in the order of their ids."""
+    found = []
+    for dim in set(questions["embedding"].map(len)) & set(chunks["embedding"].map(len)) - {0}:
+        (qs, q, q_lengths), (cs, c, c_lengths) = _vectors(questions, dim), _vectors(chunks, dim)
+        most = int(qs["k"].max()) if len(qs) else 0
+        if most <= 0 or not len(cs):
             continue
-        # Score each distinct vector once, so equal vectors get equal scores.
-        uniq, inverse = np.unique(C, axis=0, return_inverse=True)
-        inverse = inverse.reshape(-1)
-        un = np.sqrt((uniq * uniq).sum(axis=1))
-        scores = ((Q @ uniq.T) / np.outer(qn, un))[:, inverse]
-        ids = cs["chunk_id"].to_numpy()
-        projects = cs["project_id"].to_numpy()
-        qids = qs["question_id"].to_numpy()
-        ks = qs["k"].to_numpy()
-        for i, j in _best_k(scores, ks, ids):
-            out.append((int(qids[i]), int(ks[i]), ids[j], projects[j], float(scores[i, j])))
-    if not out:
-        return empty
-    return pd.DataFrame(out, columns=[f.name for f in HITS_SCHEMA.fields])
-
-
-def _blocks(n_rows: int, per_block: int) -> int:
-    return max(1, math.ceil(n_rows / per_block))
-
-
-def block_count(n_questions: int, per_block: int = 512) -> int:
-    """Question blocks for a question table whose size the caller already knows."""
-    return _blocks(n_questions, per_block)
-
-
-def _grid(questions: DataFrame, chunks: DataFrame, q_block: int, c_block: int,
-          q_blocks: int | None, c_blocks: int | None):
-    """Replicate questions across chunk blocks and chunks across question blocks."""
-    qb = q_blocks or _blocks(questions.count(), q_block)
-    cb = c_blocks or _blocks(chunks.count(), c_block)
-    q = questions.select(
-        "*",
-        F.pmod(F.xxhash64("question_id"), F.lit(qb)).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb"),
-    )
-    c = chunks.select(
-        "*",
-        F.pmod(F.xxhash64("embedding"), F.lit(cb)).alias("cb"),
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"),
-    )
-    return q, c
+        first = _first_copies(c, most)
+        cs, c, c_lengths = cs.iloc[first], c[first], c_lengths[first]
+        units = c / c_lengths[:, None]
+        for low in range(0, len(q), 256):
+            part = slice(low, low + 256)
+            i, j = np.nonzero(close(q[part] / q_lengths[part, None], units, min(most * widen, len(c))))
+            i += low
+            # Row by row, so that a pair's score depends on nothing but its two vectors.
+            dots = [(q[i[at : at + 2048]] * c[j[at : at + 2048]]).sum(axis=1) for at in range(0, len(i), 2048)]
+            found.append(pd.DataFrame({
+                "question_id": qs["question_id"].to_numpy()[i], "k": qs["k"].to_numpy()[i], "chunk_id": cs["chunk_id"].to_numpy()[j],
+                "project_id": cs["project_id"].to_numpy()[j], "score": np.concatenate(dots) / (q_lengths[i] * c_lengths[j])}))
+    return pd.concat(found, ignore_index=True) if found else pd.DataFrame()
+
+
+def _best(hits: pd.DataFrame) -> pd.DataFrame:
+    return hits[places(hits, "score") < hits["k"]]
 
 
 def _merge(hits: DataFrame) -> DataFrame:
@@ -156,7 +123,7 @@ def _merge(hits: DataFrame) -> DataFrame:
     )
 
 
-def cosine_topk(questions: DataFrame, chunks: DataFrame, q_block: int = 512, c_block: int = 8192,
+def cosine_topk(questions: DataFrame, chunks: DataFrame, q_block: int = 2048, c_block: int = 4096,
                 q_blocks: int | None = None, c_blocks: int | None = None, scope: str | None = None) -> DataFrame:
     """Exact cosine top-k chunks per question.
 
@@ -166,19 +133,18 @@ def cosine_topk(questions: DataFrame, chunks: DataFrame, q_block: int = 512, c_b
     vectors and vectors of another length never match.
 
     With ``scope`` (a column of both inputs), a question is scored only
-    against chunks of the same scope value: the scope is part of the block
-    key, so out-of-scope pairs are never formed. Block counts come from the
+    against chunks of the same scope value: blocks hold one scope each, so
+    out-of-scope pairs are never formed. Block counts come from the
     whole tables, so a scope holding most of the chunks is still cut into
     bounded cells.
     """
-    q, c = _grid(questions, chunks, q_block, c_block, q_blocks, c_blocks)
-    keys = ["qb", "cb"] if scope is None else [scope, "qb", "cb"]
-    hits = (
-        q.groupBy(*keys)
-        .cogroup(c.groupBy(*keys))
-        .applyInPandas(lambda a, b: _score_cell(a, b), HITS_SCHEMA)
-    )
-    return _merge(hits)
+    return _search(questions, chunks, _nearest, q_blocks or block_count(questions, q_block), c_blocks or block_count(chunks, c_block), scope)
+
+
+def _search(questions: DataFrame, chunks: DataFrame, nearest, q_blocks: int, c_blocks: int, scope: str | None = None) -> DataFrame:
+    q = packed(questions, "question_id", q_blocks, "questions", q_blocks, scope)
+    c = packed(chunks, "chunk_id", c_blocks, "chunks", min(c_blocks, SHARES), scope)
+    return _merge(over_pairs(q, c, nearest, _best, HITS, scope is not None))
 
 
 def parse_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
@@ -205,80 +171,13 @@ def parse_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
 # ------------------------------------------------------------ approximate
 
 
-def _quantize(values) -> tuple[np.ndarray, np.ndarray]:
-    """Symmetric per-vector int8 quantisation: v ~ codes * scale."""
-    M = _stack(values)
-    peak = np.abs(M).max(axis=1)
-    scale = np.where(peak > 0, peak / 127.0, 1.0)
-    codes = np.rint(M / scale[:, None]).astype(np.int8)
-    return codes, scale
-
-
-def _approx_cell(qdf: pd.DataFrame, cdf: pd.DataFrame, widen: int) -> pd.DataFrame:
-    """Candidate chunks of one cell by int8 scores (k * widen per question)."""
-    empty = pd.DataFrame({f.name: pd.Series(dtype=object) for f in HITS_SCHEMA.fields})
-    if qdf.empty or cdf.empty:
-        return empty
-    out = []
-    qdims = qdf["embedding"].map(len).to_numpy()
-    cdims = cdf["embedding"].map(len).to_numpy()
-    for dim in np.intersect1d(np.unique(qdims), np.unique(cdims)):
-        qs, cs = qdf[qdims == dim], cdf[cdims == dim]
-        Qc, _ = _quantize(qs["embedding"])
-        Cc, cscale = _quantize(cs["embedding"])
-        cnorm = np.sqrt((Cc.astype(np.float32) ** 2).sum(axis=1)) * cscale
-        keep = cnorm > 0
-        if not keep.any():
-            continue
-        cs, Cc, cscale, cnorm = cs[keep], Cc[keep], cscale[keep], cnorm[keep]
-        qnorm = np.sqrt((Qc.astype(np.float32) ** 2).sum(axis=1))
-        approx = (Qc.astype(np.float32) @ Cc.astype(np.float32).T) * (cscale / cnorm)[None, :].astype(np.float32)
-        approx = approx / np.where(qnorm > 0, qnorm, 1.0)[:, None]
-        ids = cs["chunk_id"].to_numpy()
-        projects = cs["project_id"].to_numpy()
-        ks = qs["k"].to_numpy() * widen
-        qids = qs["question_id"].to_numpy()
-        base = qs["k"].to_numpy()
-        for i, j in _best_k(approx.astype(np.float64), ks, ids):
-            if qnorm[i] > 0:
-                out.append((int(qids[i]), int(base[i]), ids[j], projects[j], float(approx[i, j])))
-    if not out:
-        return empty
-    return pd.DataFrame(out, columns=[f.name for f in HITS_SCHEMA.fields])
-
-
-def _exact_cosine(a: str, b: str):
-    dot = F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: x.cast("double") * y.cast("double")),
-                      F.lit(0.0), lambda acc, x: acc + x)
-    na = F.sqrt(F.aggregate(F.col(a), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    nb = F.sqrt(F.aggregate(F.col(b), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.when((na > 0) & (nb > 0), dot / (na * nb))
-
-
-def approx_cosine_topk(questions: DataFrame, chunks: DataFrame, widen: int = 4,
-                       q_block: int = 1024, c_block: int = 32768,
-                       q_blocks: int | None = None, c_blocks: int | None = None) -> DataFrame:
+def approx_cosine_topk(questions: DataFrame, chunks: DataFrame, widen: int = 4, q_block: int = 2048, c_block: int = 4096) -> DataFrame:
     """Approximate top-k: int8 scan for k * widen candidates, exact re-score.
 
     Returned scores are true double-precision cosines of the returned chunks;
     only the neighbour set is approximate.
     """
-    q, c = _grid(questions, chunks, q_block, c_block, q_blocks, c_blocks)
-    cand = (
-        q.groupBy("qb", "cb")
-        .cogroup(c.groupBy("qb", "cb"))
-        .applyInPandas(lambda a, b: _approx_cell(a, b, widen), HITS_SCHEMA)
-        .select("question_id", "k", "chunk_id")
-        .dropDuplicates(["question_id", "chunk_id"])
-    )
-    rescored = (
-        cand.join(questions.select("question_id", F.col("embedding").alias("qv")), "question_id")
-        .join(chunks.select("chunk_id", "project_id", F.col("embedding").alias("cv")), "chunk_id")
-        .where(F.size("qv") == F.size("cv"))
-        .select("question_id", "k", "chunk_id", "project_id", _exact_cosine("qv", "cv").alias("score"))
-        .where(F.col("score").isNotNull() & ~F.isnan("score"))
-    )
-    return _merge(rescored)
+    return _search(questions, chunks, partial(_nearest, close=_close_codes, widen=widen), block_count(questions, q_block), block_count(chunks, c_block))
 
 
 # ------------------------------------------------------------ passages

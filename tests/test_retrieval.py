@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from portolan.operators import retrieval
+from portolan.operators import hybrid, retrieval
 
 
 def brute_force(questions, chunks):
@@ -66,3 +66,25 @@ def test_scoped_topk_matches_brute_force_per_scope(spark):
             expected = brute_force([(qid, k, q)], [(c, p, v) for c, p, v, s in chunks if s == sc])
             assert got.get(qid, []) == expected[qid]
         assert len(got[3]) == 10 and 4 not in got
+
+
+def test_pairs_of_blocks_do_not_copy_the_tables(spark):
+    """Rows are shuffled once, not once for every block that they meet."""
+    vector = "transform(sequence(1, 8), i -> cast(hash(id, i) as float))"
+    questions = spark.range(30).selectExpr("id as question_id", "'which roads were built' as question", "5 as k", f"{vector} as embedding")
+    chunks = spark.range(50).selectExpr("cast(id as string) as chunk_id", "'P1' as project_id", "'roads were built' as text", f"{vector} as embedding")
+    for hits in (retrieval.cosine_topk(questions, chunks.drop("text"), q_blocks=3, c_blocks=4), hybrid.hybrid_topk(questions, chunks)):
+        plan = hits._jdf.queryExecution().toString()
+        assert "CartesianProduct" in plan and "explode" not in plan
+        assert hits.count() == 150
+
+
+def test_copies_of_a_vector_in_several_blocks_tie(spark):
+    """One vector under many ids: the smallest ids win, whichever blocks they are in."""
+    rng = np.random.default_rng(3)
+    same, others = rng.normal(size=33).astype(np.float32).tolist(), rng.normal(size=(40, 33)).astype(np.float32).tolist()
+    chunks = [(f"s{i:03}", "P", same) for i in range(60)] + [(f"o{i:03}", "P", v) for i, v in enumerate(others)]
+    cdf = spark.createDataFrame(chunks, "chunk_id string, project_id string, embedding array<float>")
+    qdf = spark.createDataFrame([(i, 7, v) for i, v in enumerate([same, *others[:5]])], "question_id long, k int, embedding array<float>")
+    hits = retrieval.cosine_topk(qdf, cdf, q_blocks=2, c_blocks=11).where("question_id = 0").orderBy("rank").collect()
+    assert [h["chunk_id"] for h in hits] == [f"s{i:03}" for i in range(7)] and len({h["score"] for h in hits}) == 1
