@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from portolan.llm import packing, pieces, token_files
+from portolan.llm import packing, pieces, token_files, tokens
 from portolan.llm.queries import tokenizer_file
 from portolan.llm.tokens import WordEncoder
 from tests.llm.rows import ODD, documents, prose
@@ -37,6 +38,18 @@ def test_word_encoder_equals_library(library):
         assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_tables_stay_small_within_a_batch(library, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_WORDS", 100)
+    monkeypatch.setattr(tokens, "MAX_PIECES", 100)
+    spec = open(WORD_FILE).read()
+    monkeypatch.setattr(tokens, "_ENCODERS", {hash(spec): WordEncoder(spec)})
+    words, texts = tokens.encoder(spec), [f"{prose(i % 9, 40)} {prose(100 + i, 40)}" for i in range(60)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "text": texts})
+    for (_, ids), text in zip(tokens.encoded(iter([batch]), spec, 1), texts):
+        assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
+        assert max(len(t) + len(t.older) for t in (words.word_ids, words.piece_ids)) < 500
+
+
 def test_pieces_equal_library_and_come_back(spark):
     path = tokenizer_file("piece_bpe_32k.model")
     docs = documents(spark, [*ODD, *STRANGE], extra=True)
