@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from portolan.llm import repeated_lines
 from portolan.llm.repeated_lines import drop_repeated_lines
 from tests.llm.rows import ODD, documents, prose
 
@@ -53,3 +54,13 @@ def test_repeated_missing_and_no_rows(spark):
     rest = [("1", line, 0), ("1", line, 0), ("None", line, 0), ("3", "None", 0), ("4", "", 0)]
     assert found in (sorted([*rest, one, ("2", twice[1], 0)]), sorted([*rest, both, ("2", twice[0], 0)]))
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_unrelated_long_lines_are_told_apart_early(spark, monkeypatch):
+    rng, compared, confirm = random.Random(2), [], repeated_lines._confirmed
+    monkeypatch.setattr(repeated_lines, "_confirmed", lambda pairs, texts: compared.append(pairs.count()) or confirm(pairs, texts))
+    lines = [rng.sample(range(900), 220) for _ in range(120)]
+    lines.append([*lines[7][:200], *range(1000, 1020)])
+    found = drop_repeated_lines(documents(spark, [" ".join(map(str, line)) for line in lines]))
+    assert [r["doc_id"] for r in found.where("n_removed_lines = 1").collect()] == [120]
+    assert 1 <= sum(compared) < 20
