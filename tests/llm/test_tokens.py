@@ -38,6 +38,23 @@ def test_word_encoder_equals_library(library):
         assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_new_words_of_a_text_are_encoded_together(library):
+    words, calls = WordEncoder(open(WORD_FILE).read()), []
+
+    class Counted:
+        normalizer = library.normalizer
+
+        def encode(self, text, **options):
+            calls.append(text)
+            return library.encode(text, **options)
+
+    words.tokenizer = Counted()
+    for text in [prose(1, 500), "Épée, x2 façade's", "ΟΔΟΣ Σας"]:
+        calls.clear()
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(calls) == 1
+
+
 def test_tables_stay_small_within_a_batch(library, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_WORDS", 100)
     monkeypatch.setattr(tokens, "MAX_PIECES", 100)
