@@ -99,6 +99,16 @@ def test_no_frequent_pair_is_left():
     assert len(symbols) < 100
 
 
+def test_later_rounds_only_count_pairs_that_may_be_frequent(monkeypatch):
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, minlength=0: counted.append(len(x)) or count(x, minlength=minlength))
+    rng = np.random.default_rng(2)
+    ids = np.concatenate([rng.integers(0, 40_000, 50_000), np.tile(rng.integers(0, 40_000, 64), 40)]).astype(np.uint32)
+    first, rules, symbols = token_files.compress(ids)
+    assert (token_files.expand(symbols, first, rules) == ids).all() and len(rules) > 60
+    assert sum(counted) < 1.5 * len(ids)
+
+
 def test_token_files(spark, library, tmp_root, monkeypatch):
     monkeypatch.setattr(token_files, "SHARD_TOKENS", 3000)  # several shards in each partition
     docs = documents(spark, [*ODD, *STRANGE, *(prose(i, 300) for i in range(40))], extra=True)
