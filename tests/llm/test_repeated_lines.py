@@ -64,3 +64,18 @@ def test_unrelated_long_lines_are_told_apart_early(spark, monkeypatch):
     found = drop_repeated_lines(documents(spark, [" ".join(map(str, line)) for line in lines]))
     assert [r["doc_id"] for r in found.where("n_removed_lines = 1").collect()] == [120]
     assert 1 <= sum(compared) < 20
+
+
+def test_lines_of_frequent_words_meet_a_few_times(spark, monkeypatch):
+    rng, met, places = random.Random(3), [], repeated_lines._places
+    monkeypatch.setattr(repeated_lines, "_places", lambda pairs, *sides: met.append(pairs.count()) or places(pairs, *sides))
+    monkeypatch.setattr(repeated_lines, "RARE", 0)
+    line = [f"word{i}" for i in range(60)]
+    changed = []
+    for k in range(12):  # each like the line, but not like one another
+        places_changed = rng.sample(range(60), 5)
+        changed.append(" ".join(f"new{k}x{i}" if i in places_changed else word for i, word in enumerate(line)))
+    rows = list(enumerate([*changed[:6], " ".join(line), *changed[6:]]))
+    found = drop_repeated_lines(documents(spark, rows))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == brute(rows)
+    assert 6 <= met[1] < 60
